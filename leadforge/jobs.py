@@ -289,3 +289,42 @@ def territory_reach_estimate(spark: SparkSession, path: str) -> DataFrame:
 def title_threshold_sensitivity(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     return reports.title_threshold_sensitivity(t.contacts, t.companies, t.region_plan)
+
+
+def paged_territory_leads(spark: SparkSession, path: str) -> DataFrame:
+    from leadforge.plans import paged
+
+    return paged.paged_territory_leads(*_inputs(spark, path))
+
+
+# -- streams ----------------------------------------------------------------------------------
+
+
+def intent_alert_stream(spark: SparkSession, path: str) -> DataFrame:
+    from leadforge.streaming import jobs as streams
+
+    return streams.intent_alert_stream(spark, path)
+
+
+def contact_details_stream_merge(spark: SparkSession, path: str) -> DataFrame:
+    from leadforge.streaming import jobs as streams
+
+    return streams.contact_details_stream_merge(spark, path)
+
+
+def response_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
+    from leadforge.streaming import jobs as streams
+
+    return streams.response_stream_ingest(spark, path)
+
+
+def daily_signal_counts_stream(spark: SparkSession, path: str) -> DataFrame:
+    from leadforge.streaming import jobs as streams
+
+    return streams.daily_signal_counts_stream(spark, path)
+
+
+def request_stream_leads(spark: SparkSession, path: str) -> DataFrame:
+    from leadforge.streaming import jobs as streams
+
+    return streams.request_stream_leads(spark, path)

@@ -175,9 +175,15 @@ def _qualified_people(tables, criteria: Criteria, kept: DataFrame) -> DataFrame:
     )
 
 
-def request_leads(tables, kept: DataFrame, criteria: Criteria = DEFAULT) -> DataFrame:
-    """At most one lead per request: its best-titled qualifying match, ties to the lowest id."""
-    reqs = normalized_requests(tables.request_list, criteria.radius_miles)
+def request_leads(
+    tables, kept: DataFrame, criteria: Criteria = DEFAULT, requests: DataFrame | None = None
+) -> DataFrame:
+    """At most one lead per request: its best-titled qualifying match, ties to the lowest id.
+
+    ``requests`` defaults to the request_list table; a streaming job passes each micro-batch.
+    """
+    source = requests if requests is not None else tables.request_list
+    reqs = normalized_requests(source, criteria.radius_miles)
     qual = _qualified_people(tables, criteria, kept)
     people = directory(tables.contacts, tables.companies).join(qual, "contact_id")
 
