@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadforge.functions.sqltext import split_sql, zip_sql
 from leadforge.functions.text import split_list
 from leadforge.functions.zips import normalize_zip
 from leadforge.params import DEFAULT, TARGET, Criteria
@@ -159,3 +160,36 @@ def targets_for(targets: DataFrame, pull: str | None) -> DataFrame:
 
 def default_targets(tables, criteria: Criteria = DEFAULT) -> DataFrame:
     return campaign_targets(tables.region_plan, tables.branches, criteria.budget)
+
+
+# Plain-SQL statements of the allocation queries (DuckDB dialect, input tables as views).
+BRANCH_BUDGETS_SQL = """
+WITH t AS (SELECT coalesce(sum(headcount), 0) AS total FROM branches)
+SELECT branch_id, region_id, headcount,
+       CASE WHEN total > 0 THEN CAST(headcount AS DOUBLE) / total END AS share,
+       CASE WHEN total > 0 THEN CAST(headcount AS DOUBLE) * 2000 / total END AS budget
+FROM branches, t
+"""
+
+CAMPAIGN_TARGETS_SQL = f"""
+WITH t AS (SELECT coalesce(sum(headcount), 0) AS total FROM branches),
+pulls AS (
+  SELECT region_id, CASE WHEN arg_min(pull_type, plan_row) = 'MHA' THEN 'territory' ELSE 'intent' END AS pull
+  FROM region_plan GROUP BY region_id
+),
+rows AS (
+  SELECT p.region_id, b.branch_id, p.plan_row, pulls.pull, {zip_sql('b.zip')} AS zip, p.industry,
+         {split_sql('p.industry_codes')} AS industry_codes, {split_sql('p.titles')} AS titles, p.per_site,
+         (CAST(p.pct * 10000 AS BIGINT) * coalesce(b.headcount, 0) * 2000) // (1000000 * t.total) AS quota
+  FROM region_plan p JOIN pulls USING (region_id) JOIN branches b ON b.region_id = p.region_id, t
+  WHERE t.total > 0
+)
+SELECT * FROM rows WHERE quota > 0
+"""
+
+REGION_QUOTA_SUMMARY_SQL = f"""
+WITH targets AS ({CAMPAIGN_TARGETS_SQL})
+SELECT region_id, industry, any_value(pull) AS pull, count(*) AS targets,
+       count(DISTINCT branch_id) AS branches, sum(quota)::BIGINT AS quota
+FROM targets GROUP BY region_id, industry
+"""

@@ -107,3 +107,21 @@ def enrichment_coverage(contacts: DataFrame, details: DataFrame) -> DataFrame:
         F.col("enriched").cast("long").alias("enriched"),
         (F.col("enriched") / F.col("contacts")).cast("double").alias("coverage"),
     )
+
+
+# Plain-SQL statements of the enrichment reports (DuckDB dialect, input tables as views).
+STALE_CONTACT_DETAILS_SQL = """
+WITH cur AS (SELECT contact_id, arg_max(last_updated_date, fetched_at) AS last_updated_date, max(fetched_at) AS fetched_at
+             FROM contact_details GROUP BY contact_id)
+SELECT contact_id, last_updated_date, fetched_at,
+       CAST(floor((epoch_us(fetched_at) - epoch_us(last_updated_date)) / 86400000000.0) AS INTEGER) AS age_days
+FROM cur WHERE epoch_us(fetched_at) - epoch_us(last_updated_date) > 365 * 86400 * 1000000::BIGINT
+"""
+
+ENRICHMENT_COVERAGE_SQL = """
+WITH p AS (SELECT DISTINCT company_id, contact_id FROM contacts WHERE company_id IS NOT NULL),
+d AS (SELECT DISTINCT contact_id FROM contact_details)
+SELECT p.company_id, count(*) AS contacts, count(d.contact_id) AS enriched,
+       CAST(count(d.contact_id) AS DOUBLE) / count(*) AS coverage
+FROM p LEFT JOIN d USING (contact_id) GROUP BY p.company_id
+"""

@@ -14,6 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadforge.functions.sqltext import miles_sql, zip_sql
 from leadforge.functions.zips import MILES_PER_DEGREE, haversine_miles, normalize_zip
 from leadforge.params import DEFAULT
 
@@ -150,3 +151,14 @@ def nearest_branch_by_company(
     return active.join(nearest, "zip").select(
         "company_id", "branch_id", "miles", (F.col("miles") <= radius).alias("within_radius")
     )
+
+
+# Plain-SQL statement of the branch radius list (DuckDB dialect, input tables as views).
+BRANCH_NEARBY_ZIPS_SQL = f"""
+WITH b AS (
+  SELECT b.branch_id, c.lat, c.lon FROM branches b JOIN zip_centroids c ON c.zip = {zip_sql('b.zip')}
+)
+SELECT b.branch_id, z.zip, {miles_sql('b.lat', 'b.lon', 'z.lat', 'z.lon')} AS miles
+FROM b, zip_centroids z
+WHERE {miles_sql('b.lat', 'b.lon', 'z.lat', 'z.lon')} <= 50
+"""

@@ -129,3 +129,25 @@ def territory_candidates(
 ) -> DataFrame:
     """Every eligible contact in a target's industries and radius, before title and reach tests."""
     return radius_industry_matches(eligible, targets, nearby)
+
+
+# Plain-SQL statements of the search filters (DuckDB dialect, input tables as views).
+ELIGIBLE_CONTACTS_SQL = """
+WITH c AS (
+  SELECT DISTINCT contact_id, company_id, job_title, has_email, has_mobile, person_zip FROM contacts
+  WHERE lower(trim(department)) = 'operations' AND lower(trim(country)) = 'us'
+    AND lower(trim(management_level)) IN ('manager', 'director', 'vp level exec') AND accuracy >= 85
+)
+SELECT c.contact_id, c.company_id, c.job_title, c.has_email, c.has_mobile, c.person_zip, co.hq_zip, co.industry_code
+FROM c JOIN companies co USING (company_id) WHERE co.revenue >= 1000000
+"""
+
+QUALIFIED_SIGNALS_SQL = """
+WITH s AS (
+  SELECT DISTINCT signal_id, company_id, topic, signal_score, audience_strength, signal_date FROM intent_signals
+  WHERE lower(trim(topic)) IN ('integrated pest management', 'rodent exclusion services')
+    AND upper(trim(audience_strength)) IN ('A', 'B') AND signal_score >= 80
+    AND signal_date BETWEEN DATE '2022-08-21' AND DATE '2022-10-31'
+)
+SELECT s.*, co.hq_zip, co.industry_code FROM s JOIN companies co USING (company_id) WHERE co.country = 'US'
+"""

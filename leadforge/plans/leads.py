@@ -228,6 +228,7 @@ def lead_details(leads: DataFrame, details: DataFrame) -> DataFrame:
         "contact_id",
         *fields[:-2],
         F.col("company.name").alias("company_name"),
+        # Nested values travel as JSON text, exactly as the CSV delivery writes them.
         F.when(F.col("external_urls").isNotNull(), F.to_json("external_urls")).alias("external_urls"),
     )
     cols = [*TARGET, "pull", "company_id", "contact_id", "title_score", "pick_rank", "street", "zip"]

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadforge.functions.sqltext import zip_sql
 from leadforge.functions.text import list_item, name_key
 from leadforge.functions.zips import normalize_zip
 from leadforge.operators.details import latest_details
@@ -323,3 +324,56 @@ def company_id_lookup(queries: DataFrame, companies: DataFrame) -> DataFrame:
         F.coalesce("kw_id", "name_id").alias("company_id"),
         F.when(F.col("kw_id").isNotNull(), "keyword").when(F.col("name_id").isNotNull(), "name").otherwise("none").alias("tier"),
     )
+
+
+# Plain-SQL statements of the reports (DuckDB dialect, input tables as views).
+ZIP_NORMALIZATION_SQL = f"""
+WITH raw AS (
+  SELECT zip AS raw FROM branches UNION SELECT hq_zip FROM companies UNION SELECT person_zip FROM contacts
+  UNION SELECT zip FROM contact_details UNION SELECT service_zip FROM customer_accounts
+  UNION SELECT billing_zip FROM customer_accounts UNION SELECT zip FROM prospects UNION SELECT zip FROM request_list
+), n AS (SELECT raw, {zip_sql('raw')} AS zip FROM raw WHERE raw IS NOT NULL)
+SELECT raw, zip, zip IN (SELECT zip FROM zip_centroids) AND zip IS NOT NULL AS has_centroid FROM n
+"""
+
+DUPLICATE_CONTACT_EMAILS_SQL = """
+WITH e AS (SELECT DISTINCT lower(trim(email)) AS email, contact_id FROM contacts
+           WHERE email IS NOT NULL AND lower(trim(email)) <> '')
+SELECT email, count(*) AS contacts, list_sort(list(contact_id)) AS ids FROM e GROUP BY email HAVING count(*) >= 2
+"""
+
+LATE_SIGNAL_ARRIVALS_SQL = """
+WITH s AS (SELECT DISTINCT signal_id, signal_date, received_at FROM intent_signals)
+SELECT date_trunc('week', signal_date)::DATE AS week, count(*) AS signals,
+       count(*) FILTER (WHERE received_at >= CAST(signal_date + INTERVAL 3 DAY AS TIMESTAMP)) AS late,
+       CAST(count(*) FILTER (WHERE received_at >= CAST(signal_date + INTERVAL 3 DAY AS TIMESTAMP)) AS DOUBLE) / count(*) AS late_share,
+       CAST(max(date_diff('day', signal_date, CAST(received_at AS DATE))) AS INTEGER) AS max_delay_days
+FROM s GROUP BY 1
+"""
+
+SIGNAL_TOPIC_WEEKLY_SQL = """
+WITH s AS (SELECT DISTINCT signal_id, company_id, topic, signal_score, audience_strength, signal_date FROM intent_signals)
+SELECT date_trunc('week', signal_date)::DATE AS week, lower(trim(topic)) AS topic, count(*) AS signals,
+       count(DISTINCT company_id) AS companies, avg(signal_score)::DOUBLE AS avg_score,
+       count(*) FILTER (WHERE upper(trim(audience_strength)) IN ('A', 'B')) AS strong
+FROM s GROUP BY 1, 2
+"""
+
+COMPANY_ID_LOOKUP_SQL = """
+WITH q AS (
+  SELECT query_id, lower(trim(company_name)) AS key,
+         nullif(trim(list_extract(string_split(industry, ','), 2)), '') AS kw
+  FROM company_queries
+), a AS (
+  SELECT company_id, lower(trim(company_name)) AS key, industry_code FROM companies
+  WHERE NOT is_defunct AND country = 'US'
+), m AS (
+  SELECT q.query_id,
+         min(a.company_id) FILTER (WHERE q.kw IS NOT NULL AND contains(lower(a.industry_code), lower(q.kw))) AS kw_id,
+         min(a.company_id) AS name_id
+  FROM q LEFT JOIN a USING (key) GROUP BY q.query_id
+)
+SELECT query_id, coalesce(kw_id, name_id) AS company_id,
+       CASE WHEN kw_id IS NOT NULL THEN 'keyword' WHEN name_id IS NOT NULL THEN 'name' ELSE 'none' END AS tier
+FROM m
+"""
