@@ -16,7 +16,6 @@ from leadforge.functions.text import blank_to_null, name_key, split_list
 from leadforge.functions.zips import normalize_zip
 from leadforge.operators.geo import zips_within
 from leadforge.operators.search import eligible_contacts
-from leadforge.operators.selection import top_n_per_group
 from leadforge.operators.titles import score_pairs, with_best_title_score
 from leadforge.params import DEFAULT, Criteria
 
@@ -223,9 +222,19 @@ def request_leads(
         .select("request_id", "contact_id", "company_id", "title_score", "street", "zip")
     )
 
-    picked = top_n_per_group(
-        keyed, ["request_id"], [F.col("title_score").desc(), F.col("contact_id").asc()], 1, "__r", "contact_id"
-    ).select("request_id", "contact_id", "company_id", "title_score", "street", "zip")
+    # One pick per request: an aggregate of the best (score, id) struct combines map-side, so a
+    # request matching a huge share of the directory never lands whole in one task.
+    best = keyed.groupBy("request_id").agg(
+        F.min(F.struct((-F.col("title_score")).alias("neg"), "contact_id", "company_id", "street", "zip")).alias("b")
+    )
+    picked = best.select(
+        "request_id",
+        F.col("b.contact_id").alias("contact_id"),
+        F.col("b.company_id").alias("company_id"),
+        (-F.col("b.neg")).alias("title_score"),
+        F.col("b.street").alias("street"),
+        F.col("b.zip").alias("zip"),
+    )
     return picked.unionByName(open_leads).select(
         "request_id", "contact_id", "company_id", F.col("title_score").cast("int").alias("title_score"), "street", "zip"
     )
