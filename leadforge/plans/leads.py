@@ -42,9 +42,11 @@ class CampaignInputs:
 
     @classmethod
     def build(cls, tables, criteria: Criteria = DEFAULT) -> "CampaignInputs":
+        """Compute the shared tables once. Each is read by many branches of the downstream plans,
+        so it is written to the checkpoint folder instead of being re-planned per use."""
         return cls(
-            targets=campaign_targets(tables.region_plan, tables.branches, criteria.budget),
-            nearby=branch_nearby_zips(tables.branches, tables.zip_centroids, criteria.radius_miles),
+            targets=materialize(campaign_targets(tables.region_plan, tables.branches, criteria.budget)),
+            nearby=materialize(branch_nearby_zips(tables.branches, tables.zip_centroids, criteria.radius_miles)),
             kept=materialize(
                 contact_suppression(
                     tables.contact_details, tables.customer_accounts, tables.prospects, criteria.address_threshold
@@ -59,9 +61,13 @@ def _reachable(df: DataFrame) -> DataFrame:
 
 
 def _titled(cands: DataFrame, targets: DataFrame, criteria: Criteria) -> DataFrame:
-    """Attach the target's titles, per_site and quota and keep title_score >= threshold."""
+    """Attach the target's titles, per_site and quota and keep title_score >= threshold.
+
+    The candidates are written once before scoring: the score is computed on their distinct
+    (job title, title list) keys and joined back, so they are read twice.
+    """
     t = F.broadcast(targets.select(*TARGET, "pull", "titles", "per_site", "quota"))
-    with_t = cands.join(t, TARGET)
+    with_t = materialize(cands.join(t, TARGET))
     return with_best_title_score(with_t, "job_title", "titles", "title_score").where(
         F.col("title_score") >= criteria.title_threshold
     )

@@ -21,6 +21,7 @@ from leadforge.operators.selection import top_n_per_group
 from leadforge.operators.titles import with_best_title_score
 from leadforge.params import TARGET
 from leadforge.plans.leads import CampaignInputs
+from leadforge.session import materialize
 
 OUTPUT = T.StructType(
     [
@@ -83,7 +84,7 @@ def paged_territory_leads(tables, inputs: CampaignInputs) -> DataFrame:
     cands = radius_industry_matches(eligible, targets, inputs.nearby, carry=["job_title", "has_email", "has_mobile"])
     limit = c.page_size * c.max_pages
     hits = top_n_per_group(cands, TARGET, [F.col("contact_id").asc()], limit, "__hit", "contact_id").drop("__hit")
-    hits = hits.join(F.broadcast(targets.select(*TARGET, "titles", "quota")), TARGET)
+    hits = materialize(hits.join(F.broadcast(targets.select(*TARGET, "titles", "quota")), TARGET))
     hits = with_best_title_score(hits, "job_title", "titles", "title_score")
     usable = inputs.kept.select("contact_id").withColumn("usable", F.lit(True))
     hits = hits.join(usable, "contact_id", "left").select(

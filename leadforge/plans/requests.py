@@ -18,6 +18,7 @@ from leadforge.operators.geo import zips_within
 from leadforge.operators.search import eligible_contacts
 from leadforge.operators.titles import score_pairs, with_best_title_score
 from leadforge.params import DEFAULT, Criteria
+from leadforge.session import materialize
 
 KEYS = ["email", "phone", "name", "company", "zip", "industry"]
 
@@ -182,9 +183,10 @@ def request_leads(
     ``requests`` defaults to the request_list table; a streaming job passes each micro-batch.
     """
     source = requests if requests is not None else tables.request_list
-    reqs = normalized_requests(source, criteria.radius_miles)
+    # Both sides are read by several branches of the plan below; write each once.
+    reqs = materialize(normalized_requests(source, criteria.radius_miles))
     qual = _qualified_people(tables, criteria, kept)
-    people = directory(tables.contacts, tables.companies).join(qual, "contact_id")
+    people = materialize(directory(tables.contacts, tables.companies).join(qual, "contact_id"))
 
     keyed = keyed_matches(reqs, people, tables.zip_centroids).select(
         "request_id",
@@ -195,7 +197,9 @@ def request_leads(
         F.col("d_zip").alias("zip"),
         F.col("r_titles").alias("titles"),
     )
-    keyed = with_best_title_score(keyed, "job_title", "titles").where(F.col("title_score") >= criteria.title_threshold)
+    keyed = with_best_title_score(materialize(keyed), "job_title", "titles").where(
+        F.col("title_score") >= criteria.title_threshold
+    )
 
     # Title-only requests: score the job-title vocabulary, not every contact.
     open_reqs = reqs.where(F.col("primary").isNull()).select("request_id", F.col("r_titles").alias("titles"))
