@@ -328,3 +328,12 @@ def request_stream_leads(spark: SparkSession, path: str) -> DataFrame:
     from leadforge.streaming import jobs as streams
 
     return streams.request_stream_leads(spark, path)
+
+
+def near_miss_titles(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return reports.near_miss_titles(t.contacts, t.region_plan)
+
+
+def suppression_rate_by_branch(spark: SparkSession, path: str) -> DataFrame:
+    return reports.suppression_rate_by_branch(_t(spark, path))

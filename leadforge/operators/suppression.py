@@ -133,17 +133,35 @@ def address_match_pairs(
 
 
 def contact_suppression(
-    details: DataFrame, customers: DataFrame, prospects: DataFrame, threshold: int = DEFAULT.address_threshold
+    details: DataFrame,
+    customers: DataFrame | None,
+    prospects: DataFrame | None,
+    threshold: int = DEFAULT.address_threshold,
+    lists: DataFrame | None = None,
 ) -> DataFrame:
     """Enriched contacts (latest record) whose address matches no customer or prospect address.
 
     The prospect pass and both customer passes always run: they are one union of address lists.
+    ``lists`` may instead be a written ``suppression_addresses`` table (source, source_id,
+    street, zip), so the cleaned list is built once and shared by every suppression run.
     """
     addresses = contact_addresses(details)
-    hit = address_match_pairs(details, customers, prospects, threshold).select("contact_id").distinct()
+    if lists is None:
+        hit = address_match_pairs(details, customers, prospects, threshold).select("contact_id").distinct()
+    else:
+        left = addresses.select("contact_id", F.col("street").alias("l_street"), F.col("zip").alias("l_zip"))
+        right = lists.select(F.col("street").alias("r_street"), F.col("zip").alias("r_zip")).distinct()
+        hit = match_addresses(left, right, threshold).select("contact_id").distinct()
     return addresses.join(hit, "contact_id", "left_anti").select("contact_id", "street", "zip", "fetched_at")
 
 
+def write_suppression_addresses(customers: DataFrame, prospects: DataFrame, path: str) -> DataFrame:
+    """Write the clean address list as a Parquet table and return it read back from there."""
+    spark = customers.sparkSession
+    suppression_addresses(customers, prospects).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def suppression_lists_for_zips(details: DataFrame, customers: DataFrame, prospects: DataFrame) -> DataFrame:
     """Only the customer and prospect rows whose ZIPs occur among the enriched contacts' ZIPs."""
     zips = details.select(normalize_zip("zip").alias("z")).where(F.col("z").isNotNull()).distinct()

@@ -377,3 +377,49 @@ SELECT query_id, coalesce(kw_id, name_id) AS company_id,
        CASE WHEN kw_id IS NOT NULL THEN 'keyword' WHEN name_id IS NOT NULL THEN 'name' ELSE 'none' END AS tier
 FROM m
 """
+
+
+def near_miss_titles(contacts: DataFrame, plan: DataFrame, low: int = 65, threshold: int = DEFAULT.title_threshold) -> DataFrame:
+    """Directory job titles that score just below the acceptance threshold against a wanted
+    title (``low <= score < threshold``), with how many contacts carry them: candidates for
+    extending the wanted title lists."""
+    scores = title_match_scores(contacts, plan).where((F.col("score") >= low) & (F.col("score") < threshold))
+    counts = contacts.where(F.col("job_title").isNotNull()).groupBy("job_title").agg(
+        F.countDistinct("contact_id").alias("contacts")
+    )
+    return scores.join(counts, "job_title").select(
+        "title", "job_title", F.col("score").cast("int").alias("score"), F.col("contacts").cast("long").alias("contacts")
+    )
+
+
+def suppression_rate_by_branch(tables, criteria: Criteria = DEFAULT) -> DataFrame:
+    """Per branch: enriched contacts whose latest address ZIP is within the radius, how many of
+    them suppression removes, split by the list that caught them, and the removed share."""
+    from leadforge.operators.suppression import address_match_pairs, contact_addresses
+
+    near = branch_nearby_zips(tables.branches, tables.zip_centroids, criteria.radius_miles)
+    addr = contact_addresses(tables.contact_details).select("contact_id", "zip").where(F.col("zip").isNotNull())
+    pairs = address_match_pairs(
+        tables.contact_details, tables.customer_accounts, tables.prospects, criteria.address_threshold
+    ).groupBy("contact_id").agg(
+        F.max((F.col("list") == "prospect").cast("int")).alias("p"),
+        F.max((F.col("list") == "service").cast("int")).alias("s"),
+        F.max((F.col("list") == "billing").cast("int")).alias("b"),
+    )
+    per = (
+        addr.join(F.broadcast(near.select("branch_id", "zip")), "zip")
+        .join(pairs, "contact_id", "left")
+        .groupBy("branch_id")
+        .agg(
+            F.count(F.lit(1)).alias("enriched"),
+            F.count("p").alias("suppressed"),
+            F.sum(F.coalesce("p", F.lit(0))).alias("by_prospect"),
+            F.sum(F.coalesce("s", F.lit(0))).alias("by_service"),
+            F.sum(F.coalesce("b", F.lit(0))).alias("by_billing"),
+        )
+    )
+    return per.select(
+        "branch_id",
+        *[F.col(c).cast("long").alias(c) for c in ["enriched", "suppressed", "by_prospect", "by_service", "by_billing"]],
+        (F.col("suppressed") / F.col("enriched")).cast("double").alias("share"),
+    )

@@ -137,3 +137,15 @@ def test_csv_delivery_round_trip(spark, small):
     assert spark_rows(back) == spark_rows(as_text)
     empty = os.path.join(os.path.dirname(out), "none")
     assert not write_csv(df.limit(0), empty) and not os.path.exists(empty)
+
+
+def test_written_address_list_gives_same_suppression(spark, small):
+    from leadforge.operators.suppression import write_suppression_addresses
+    from leadforge.sources.tables import Tables
+
+    t = Tables(spark, small)
+    path = os.path.join(tempfile.mkdtemp(prefix="leadforge-list-test-"), "addresses")
+    lists = write_suppression_addresses(t.customer_accounts, t.prospects, path)
+    via_table = contact_suppression(t.contact_details, None, None, lists=lists)
+    direct = contact_suppression(t.contact_details, t.customer_accounts, t.prospects)
+    assert spark_rows(via_table) == spark_rows(direct)
