@@ -74,7 +74,7 @@ def qualified_signals(
 
 def target_zip_codes(targets: DataFrame, nearby: DataFrame) -> DataFrame:
     """(target, zip, code): each ZIP within the target's branch radius crossed with its industry
-    codes, lower-cased. Bounded by branches x plan rows x nearby ZIPs, all reference data."""
+    codes, lower-cased. Its size is branches x plan rows x nearby ZIPs x codes."""
     return (
         targets.select(*TARGET, F.explode(F.array_distinct(F.transform("industry_codes", F.lower))).alias("code"))
         .join(nearby.select("branch_id", "zip"), "branch_id")
@@ -106,7 +106,9 @@ def radius_industry_matches(
             )
         ).alias("s"),
     ).select("contact_id", "company_id", *carry, "code", "s.side", "s.zip").where(F.col("zip").isNotNull() & F.col("code").isNotNull())
-    hits = sides.join(F.broadcast(tz), ["zip", "code"])
+    # No broadcast hint: this table grows with branches x plan rows x nearby ZIPs. AQE
+    # broadcasts it from its measured size when small and splits hot (zip, code) keys otherwise.
+    hits = sides.join(tz, ["zip", "code"])
     by = hits.groupBy(*TARGET, "contact_id").agg(
         F.first("company_id").alias("company_id"),
         *[F.first(c).alias(c) for c in carry],

@@ -116,7 +116,7 @@ def intent_companies(tables, inputs: CampaignInputs) -> DataFrame:
         normalize_zip("hq_zip").alias("zip"),
         F.lower("industry_code").alias("code"),
     )
-    located = sig.join(F.broadcast(target_zip_codes(targets, inputs.nearby)), ["zip", "code"])
+    located = sig.join(target_zip_codes(targets, inputs.nearby), ["zip", "code"])
     top = top_n_per_group(
         located,
         TARGET,

@@ -149,3 +149,21 @@ def test_written_address_list_gives_same_suppression(spark, small):
     via_table = contact_suppression(t.contact_details, None, None, lists=lists)
     direct = contact_suppression(t.contact_details, t.customer_accounts, t.prospects)
     assert spark_rows(via_table) == spark_rows(direct)
+
+
+def test_month_delivery_is_replaced_on_rerun(spark, small):
+    from leadforge.plans import leads as L
+    from leadforge.sources.files import deliver_campaign
+    from leadforge.sources.tables import Tables
+
+    t = Tables(spark, small)
+    inputs = L.CampaignInputs.build(t)
+    campaign = L.monthly_lead_campaign(t, inputs)
+    root = tempfile.mkdtemp(prefix="leadforge-delivery-test-")
+    for _ in range(2):
+        folder = deliver_campaign(L.lead_details(campaign, t.contact_details), L.fill_report(inputs.targets, campaign), root, "2022-11")
+    n = campaign.count()
+    fill = spark.read.csv(os.path.join(folder, "fill_report"), header=True)
+    assert fill.count() == inputs.targets.count()
+    if n:
+        assert spark.read.csv(os.path.join(folder, "leads"), header=True).count() == n
