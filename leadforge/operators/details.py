@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadforge.functions.sqltext import zip_sql
 from leadforge.functions.zips import normalize_zip
 
 DETAIL_FIELDS = [
@@ -125,3 +126,25 @@ SELECT p.company_id, count(*) AS contacts, count(d.contact_id) AS enriched,
        CAST(count(d.contact_id) AS DOUBLE) / count(*) AS coverage
 FROM p LEFT JOIN d USING (contact_id) GROUP BY p.company_id
 """
+
+CURRENT_CONTACT_DETAILS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY contact_id ORDER BY fetched_at DESC) AS rn,
+         min(fetched_at) OVER (PARTITION BY contact_id) AS first_fetched_at
+  FROM contact_details
+), v AS (SELECT contact_id, count(DISTINCT fetched_at) AS versions FROM contact_details GROUP BY contact_id)
+SELECT r.contact_id, fetched_at, first_fetched_at, versions, last_updated_date, first_name, last_name, email, phone,
+       mobile_phone, street, city, state, ZIPNORM AS zip, job_title, management_level, contact_accuracy_score,
+       company.id AS company_id
+FROM r JOIN v USING (contact_id) WHERE rn = 1
+""".replace("ZIPNORM", zip_sql("r.zip"))
+
+CONTACT_DETAIL_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT contact_id, fetched_at, street, job_title FROM contact_details),
+f AS (SELECT *, row_number() OVER (PARTITION BY contact_id ORDER BY fetched_at) AS a,
+             row_number() OVER (PARTITION BY contact_id ORDER BY fetched_at DESC) AS z,
+             count(*) OVER (PARTITION BY contact_id) AS versions FROM d)
+SELECT x.contact_id, x.fetched_at AS first_fetched_at, y.fetched_at AS last_fetched_at, x.versions,
+       x.street IS DISTINCT FROM y.street AS street_changed, x.job_title IS DISTINCT FROM y.job_title AS title_changed
+FROM f x JOIN f y ON x.contact_id = y.contact_id AND x.a = 1 AND y.z = 1 WHERE x.versions >= 2
+"""

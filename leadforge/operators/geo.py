@@ -162,3 +162,24 @@ SELECT b.branch_id, z.zip, {miles_sql('b.lat', 'b.lon', 'z.lat', 'z.lon')} AS mi
 FROM b, zip_centroids z
 WHERE {miles_sql('b.lat', 'b.lon', 'z.lat', 'z.lon')} <= 50
 """
+
+BRANCH_OVERLAP_SQL = f"""
+WITH near AS ({BRANCH_NEARBY_ZIPS_SQL}),
+c AS (SELECT b.branch_id, z.lat, z.lon FROM branches b JOIN zip_centroids z ON z.zip = {zip_sql('b.zip')})
+SELECT a.branch_id AS branch_a, b.branch_id AS branch_b, count(*) AS shared_zips,
+       any_value({miles_sql('ca.lat', 'ca.lon', 'cb.lat', 'cb.lon')}) AS miles
+FROM near a JOIN near b ON a.zip = b.zip AND a.branch_id < b.branch_id
+JOIN c ca ON ca.branch_id = a.branch_id JOIN c cb ON cb.branch_id = b.branch_id
+GROUP BY 1, 2
+"""
+
+NEAREST_BRANCH_BY_COMPANY_SQL = f"""
+WITH co AS (
+  SELECT c.company_id, z.lat, z.lon FROM companies c JOIN zip_centroids z ON z.zip = {zip_sql('c.hq_zip')}
+  WHERE NOT c.is_defunct AND c.country = 'US'
+), br AS (SELECT b.branch_id, z.lat, z.lon FROM branches b JOIN zip_centroids z ON z.zip = {zip_sql('b.zip')}),
+d AS (
+  SELECT co.company_id, br.branch_id, {miles_sql('co.lat', 'co.lon', 'br.lat', 'br.lon')} AS miles FROM co, br
+), r AS (SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY miles, branch_id) AS rn FROM d)
+SELECT company_id, branch_id, miles, miles <= 50 AS within_radius FROM r WHERE rn = 1
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadforge.functions.sqltext import zip_sql
 from leadforge.functions.zips import normalize_zip
 from leadforge.params import DEFAULT, TARGET, Criteria
 
@@ -153,3 +154,46 @@ WITH s AS (
 )
 SELECT s.*, co.hq_zip, co.industry_code FROM s JOIN companies co USING (company_id) WHERE co.country = 'US'
 """
+
+
+def _target_zip_codes_sql(targets: str, nearby: str) -> str:
+    return f"""
+SELECT DISTINCT t.region_id, t.branch_id, t.plan_row, lower(t.code) AS code, n.zip
+FROM (SELECT region_id, branch_id, plan_row, pull, unnest(industry_codes) AS code FROM {targets}) t
+JOIN {nearby} n ON n.branch_id = t.branch_id"""
+
+
+def territory_candidates_sql(targets_sql: str, nearby_sql: str) -> str:
+    """Plain-SQL statement of ``territory_candidates`` given the targets and radius statements."""
+    return f"""
+WITH targets AS ({targets_sql}), near AS ({nearby_sql}), el AS ({ELIGIBLE_CONTACTS_SQL}),
+tz AS ({_target_zip_codes_sql('targets', 'near')}),
+sides AS (
+  SELECT contact_id, company_id, lower(trim(industry_code)) AS code, {zip_sql('person_zip')} AS zip, 'person' AS side FROM el
+  UNION ALL
+  SELECT contact_id, company_id, lower(trim(industry_code)) AS code, {zip_sql('hq_zip')} AS zip, 'hq' AS side FROM el
+)
+SELECT tz.region_id, tz.branch_id, tz.plan_row, s.contact_id, any_value(s.company_id) AS company_id,
+       CASE WHEN bool_or(s.side = 'person') AND bool_or(s.side = 'hq') THEN 'both'
+            WHEN bool_or(s.side = 'person') THEN 'person' ELSE 'hq' END AS in_range_by
+FROM sides s JOIN tz ON tz.zip = s.zip AND tz.code = s.code
+GROUP BY 1, 2, 3, 4
+"""
+
+
+def intent_companies_sql(targets_sql: str, nearby_sql: str, max_signals: int = 250) -> str:
+    """Plain-SQL statement of ``intent_companies`` given the targets and radius statements."""
+    return f"""
+WITH targets AS ({targets_sql}), near AS ({nearby_sql}), q AS ({QUALIFIED_SIGNALS_SQL}),
+tz AS ({_target_zip_codes_sql("(SELECT * FROM targets WHERE pull = 'intent')", 'near')}),
+located AS (
+  SELECT tz.region_id, tz.branch_id, tz.plan_row, q.signal_id, q.company_id, q.signal_score
+  FROM q JOIN tz ON tz.zip = {zip_sql('q.hq_zip')} AND tz.code = lower(trim(q.industry_code))
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY region_id, branch_id, plan_row ORDER BY signal_score DESC, signal_id) AS rn
+  FROM located
+)
+SELECT region_id, branch_id, plan_row, company_id, count(*) AS signals, max(signal_score) AS best_score
+FROM ranked WHERE rn <= {max_signals} GROUP BY 1, 2, 3, 4
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadforge.functions.text import first_token, score_tokens
+from leadforge.functions.sqltext import zip_sql
 from leadforge.functions.zips import normalize_zip
 from leadforge.operators.details import latest_details
 from leadforge.operators.geo import branch_nearby_zips
@@ -220,3 +221,21 @@ def customer_penetration_by_branch(
         F.col("customers").cast("long").alias("customers"),
         (F.col("customers") / F.col("companies")).cast("double").alias("share"),
     )
+
+SUPPRESSION_LISTS_FOR_ZIPS_SQL = f"""
+WITH z AS (SELECT DISTINCT {zip_sql('zip')} AS z FROM contact_details WHERE {zip_sql('zip')} IS NOT NULL)
+SELECT 'prospect' AS source, prospect_id AS source_id FROM prospects WHERE {zip_sql('zip')} IN (SELECT z FROM z)
+UNION
+SELECT 'customer', account_id FROM customer_accounts
+WHERE {zip_sql('service_zip')} IN (SELECT z FROM z) OR {zip_sql('billing_zip')} IN (SELECT z FROM z)
+"""
+
+SUPPRESSION_ADDRESSES_SQL = f"""
+WITH a AS (
+  SELECT 'prospect' AS source, prospect_id AS source_id, trim(street) AS street, {zip_sql('zip')} AS zip FROM prospects
+  UNION ALL SELECT 'service', account_id, trim(service_street), {zip_sql('service_zip')} FROM customer_accounts
+  UNION ALL SELECT 'billing', account_id, trim(billing_street), {zip_sql('billing_zip')} FROM customer_accounts
+)
+SELECT source, source_id, street, zip, regexp_extract(street, '^(\\S+)', 1) AS first_token
+FROM a WHERE street <> '' AND zip IS NOT NULL
+"""

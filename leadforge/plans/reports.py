@@ -423,3 +423,28 @@ def suppression_rate_by_branch(tables, criteria: Criteria = DEFAULT) -> DataFram
         *[F.col(c).cast("long").alias(c) for c in ["enriched", "suppressed", "by_prospect", "by_service", "by_billing"]],
         (F.col("suppressed") / F.col("enriched")).cast("double").alias("share"),
     )
+
+COMPANY_NAME_COLLISIONS_SQL = """
+SELECT lower(trim(company_name)) AS name, count(DISTINCT company_id) AS companies,
+       list_sort(list(DISTINCT company_id)) AS ids,
+       list_sort(list(DISTINCT industry_code) FILTER (WHERE industry_code IS NOT NULL)) AS industries
+FROM companies WHERE NOT is_defunct AND country = 'US' GROUP BY 1 HAVING count(DISTINCT company_id) >= 2
+"""
+
+REFERENCE_CHECKS_SQL = """
+WITH latest AS (
+  SELECT contact_id, company.id AS detail_company,
+         row_number() OVER (PARTITION BY contact_id ORDER BY fetched_at DESC) AS rn FROM contact_details
+)
+SELECT 'contact_company_null' AS "check", count(DISTINCT contact_id) AS failures FROM contacts WHERE company_id IS NULL
+UNION ALL SELECT 'contact_company_missing', count(DISTINCT contact_id) FROM contacts
+  WHERE company_id IS NOT NULL AND company_id NOT IN (SELECT company_id FROM companies)
+UNION ALL SELECT 'signal_company_missing', count(DISTINCT signal_id) FROM intent_signals
+  WHERE company_id NOT IN (SELECT company_id FROM companies)
+UNION ALL SELECT 'detail_contact_missing', count(DISTINCT contact_id) FROM contact_details
+  WHERE contact_id NOT IN (SELECT contact_id FROM contacts)
+UNION ALL SELECT 'detail_company_mismatch', count(DISTINCT c.contact_id) FROM contacts c JOIN latest l
+  ON l.contact_id = c.contact_id AND l.rn = 1
+  WHERE c.company_id IS NOT NULL AND (l.detail_company IS NULL OR l.detail_company <> c.company_id)
+UNION ALL SELECT 'contact_repeats', count(*) FROM (SELECT contact_id FROM contacts GROUP BY 1 HAVING count(*) > 1)
+"""

@@ -7,11 +7,24 @@ is defined beside its query's code and collected here.
 from __future__ import annotations
 
 from leadforge.operators.allocation import BRANCH_BUDGETS_SQL, CAMPAIGN_TARGETS_SQL, REGION_QUOTA_SUMMARY_SQL
-from leadforge.operators.details import ENRICHMENT_COVERAGE_SQL, STALE_CONTACT_DETAILS_SQL
-from leadforge.operators.geo import BRANCH_NEARBY_ZIPS_SQL
-from leadforge.operators.search import ELIGIBLE_CONTACTS_SQL, QUALIFIED_SIGNALS_SQL
+from leadforge.operators.details import (
+    CONTACT_DETAIL_CHANGES_SQL,
+    CURRENT_CONTACT_DETAILS_SQL,
+    ENRICHMENT_COVERAGE_SQL,
+    STALE_CONTACT_DETAILS_SQL,
+)
+from leadforge.operators.geo import BRANCH_NEARBY_ZIPS_SQL, BRANCH_OVERLAP_SQL, NEAREST_BRANCH_BY_COMPANY_SQL
+from leadforge.operators.search import (
+    ELIGIBLE_CONTACTS_SQL,
+    QUALIFIED_SIGNALS_SQL,
+    intent_companies_sql,
+    territory_candidates_sql,
+)
+from leadforge.operators.suppression import SUPPRESSION_ADDRESSES_SQL, SUPPRESSION_LISTS_FOR_ZIPS_SQL
 from leadforge.plans.reports import (
     COMPANY_ID_LOOKUP_SQL,
+    COMPANY_NAME_COLLISIONS_SQL,
+    REFERENCE_CHECKS_SQL,
     DUPLICATE_CONTACT_EMAILS_SQL,
     LATE_SIGNAL_ARRIVALS_SQL,
     SIGNAL_TOPIC_WEEKLY_SQL,
@@ -32,4 +45,14 @@ STATEMENTS: dict[str, str] = {
     "late_signal_arrivals": LATE_SIGNAL_ARRIVALS_SQL,
     "signal_topic_weekly": SIGNAL_TOPIC_WEEKLY_SQL,
     "company_id_lookup": COMPANY_ID_LOOKUP_SQL,
+    "territory_candidates": territory_candidates_sql(CAMPAIGN_TARGETS_SQL, BRANCH_NEARBY_ZIPS_SQL),
+    "intent_companies": intent_companies_sql(CAMPAIGN_TARGETS_SQL, BRANCH_NEARBY_ZIPS_SQL),
+    "branch_overlap": BRANCH_OVERLAP_SQL,
+    "nearest_branch_by_company": NEAREST_BRANCH_BY_COMPANY_SQL,
+    "current_contact_details": CURRENT_CONTACT_DETAILS_SQL,
+    "contact_detail_changes": CONTACT_DETAIL_CHANGES_SQL,
+    "suppression_lists_for_zips": SUPPRESSION_LISTS_FOR_ZIPS_SQL,
+    "suppression_addresses": SUPPRESSION_ADDRESSES_SQL,
+    "company_name_collisions": COMPANY_NAME_COLLISIONS_SQL,
+    "reference_checks": REFERENCE_CHECKS_SQL,
 }

@@ -35,5 +35,6 @@ def duck_rows(folder: str, sql: str, columns: list[str]) -> list[tuple]:
     for f in os.listdir(folder):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
-    res = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})").fetchall()
+    cols = ", ".join(f'"{c}"' for c in columns)
+    res = con.execute(f"SELECT {cols} FROM ({sql})").fetchall()
     return sorted((tuple(norm_value(x) for x in r) for r in res), key=repr)
