@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 import brute
 from leadforge import jobs
 from plain_score import token_set_score
@@ -48,3 +50,25 @@ def test_quantiles_within_rank_tolerance(spark, small):
             # rank error of the sketch is at most n / 10000, so small groups get the exact
             # nearest-rank value and larger ones a value within 1% of the wanted rank
             assert v == scores[max(0, math.ceil(q * n) - 1)] or any(abs(k / n - q) <= 0.01 for k in ranks)
+
+
+def test_building_blocks(spark, small):
+    from leadforge.operators import building_blocks as B
+    from leadforge.operators.suppression import contact_suppression
+    from leadforge.sources.tables import Tables
+
+    t = Tables(spark, small)
+    both = {r.contact_id for r in contact_suppression(t.contact_details, t.customer_accounts, t.prospects).collect()}
+    only_p = {r.contact_id for r in B.suppress_prospects(t.contact_details, t.prospects).collect()}
+    only_c = {r.contact_id for r in B.suppress_customers(t.contact_details, t.customer_accounts).collect()}
+    assert both == only_p & only_c
+    c = t.contacts.dropDuplicates(["contact_id"])
+    row = c.where("email IS NOT NULL").first()
+    assert row.contact_id in {r.contact_id for r in B.search_contacts(c, email=" " + row.email.upper()).collect()}
+    assert B.combine(c.select("contact_id"), c.select("contact_id", "email")).count() == 2 * c.count()
+    tried = c.select(F.lit(1).alias("k"), "contact_id", "company_id").limit(3)
+    cands = c.select(F.lit(1).alias("k"), "contact_id", "company_id")
+    left = B.runners_up(cands, tried, tried.limit(1), ["k"])
+    assert left.join(tried, "contact_id").count() == 0
+    df = spark.createDataFrame([('{"id": 12, "name": "x"}',), ("not json",)], "c string")
+    assert [r.i for r in df.select(B.company_id_of("c").alias("i")).collect()] == [12, None]
