@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadforge.functions.text import first_token, score_tokens
-from leadforge.functions.sqltext import zip_sql
+from leadforge.functions.sqltext import first_token_sql, scored_pairs_sql, zip_sql
 from leadforge.functions.zips import normalize_zip
 from leadforge.operators.details import latest_details
 from leadforge.operators.geo import branch_nearby_zips
@@ -239,3 +239,48 @@ WITH a AS (
 SELECT source, source_id, street, zip, regexp_extract(street, '^(\\S+)', 1) AS first_token
 FROM a WHERE street <> '' AND zip IS NOT NULL
 """
+
+_LATEST_ADDRESSES_SQL = f"""
+SELECT contact_id, street, {zip_sql('zip')} AS zip, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY contact_id ORDER BY fetched_at DESC) AS rn FROM contact_details
+) WHERE rn = 1
+"""
+
+_LIST_ADDRESSES_SQL = f"""
+SELECT 'prospect' AS list, prospect_id AS list_id, street, {zip_sql('zip')} AS zip FROM prospects
+UNION ALL SELECT 'service', account_id, service_street, {zip_sql('service_zip')} FROM customer_accounts
+UNION ALL SELECT 'billing', account_id, billing_street, {zip_sql('billing_zip')} FROM customer_accounts
+"""
+
+
+def _matched_pairs_sql(left: str, right: str, left_cols: str, right_cols: str) -> str:
+    return f"""
+WITH l AS ({left}), r AS ({right}),
+pairs AS (
+  SELECT {left_cols}, {right_cols}, l.street AS a, r.street AS b, l.zip AS zip
+  FROM l JOIN r ON l.zip = r.zip AND {first_token_sql('l.street')} = {first_token_sql('r.street')}
+  WHERE l.zip IS NOT NULL
+),
+sc AS ({scored_pairs_sql("SELECT a, b FROM pairs")})
+SELECT pairs.*, sc.score FROM pairs JOIN sc ON sc.a = pairs.a AND sc.b = pairs.b WHERE sc.score >= 75
+"""
+
+
+ADDRESS_MATCH_PAIRS_SQL = f"""
+SELECT contact_id, list, list_id, a AS contact_street, b AS list_street, zip, score
+FROM ({_matched_pairs_sql(_LATEST_ADDRESSES_SQL, _LIST_ADDRESSES_SQL, 'l.contact_id', 'r.list, r.list_id')})
+"""
+
+APPROXIMATE_ADDRESS_MATCHES_SQL = f"SELECT contact_id, list, list_id, score FROM ({ADDRESS_MATCH_PAIRS_SQL})"
+
+CONTACT_SUPPRESSION_SQL = f"""
+SELECT contact_id, street, zip, fetched_at FROM ({_LATEST_ADDRESSES_SQL})
+WHERE contact_id NOT IN (SELECT contact_id FROM ({ADDRESS_MATCH_PAIRS_SQL}))
+"""
+
+PROSPECT_CUSTOMER_OVERLAP_SQL = f"""
+SELECT prospect_id, account_id, address, score FROM ({_matched_pairs_sql(
+    f"SELECT prospect_id, street, {zip_sql('zip')} AS zip FROM prospects",
+    "SELECT list_id AS account_id, list AS address, street, zip FROM (" + _LIST_ADDRESSES_SQL + ") WHERE list <> 'prospect'",
+    'l.prospect_id', 'r.account_id, r.address')})
+"""

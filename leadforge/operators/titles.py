@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadforge.functions.sqltext import scored_pairs_sql, split_sql
 from leadforge.functions.text import split_list, with_token_set_score
 
 
@@ -57,3 +58,12 @@ def with_best_title_score(df: DataFrame, title_col: str, wanted_col: str, out: s
         .withColumn(out, F.coalesce(F.col("__best"), F.lit(0)).cast("int"))
         .drop("__best")
     )
+
+
+# Plain-SQL statement (DuckDB dialect, input tables as views).
+TITLE_MATCH_SCORES_SQL = f"""
+WITH jt AS (SELECT DISTINCT job_title FROM contacts WHERE job_title IS NOT NULL),
+wt AS (SELECT DISTINCT unnest({split_sql('titles')}) AS title FROM region_plan),
+sc AS ({scored_pairs_sql("SELECT job_title AS a, title AS b FROM jt, wt")})
+SELECT a AS job_title, b AS title, score FROM sc
+"""

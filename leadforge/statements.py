@@ -20,7 +20,15 @@ from leadforge.operators.search import (
     intent_companies_sql,
     territory_candidates_sql,
 )
-from leadforge.operators.suppression import SUPPRESSION_ADDRESSES_SQL, SUPPRESSION_LISTS_FOR_ZIPS_SQL
+from leadforge.operators.suppression import (
+    ADDRESS_MATCH_PAIRS_SQL,
+    APPROXIMATE_ADDRESS_MATCHES_SQL,
+    CONTACT_SUPPRESSION_SQL,
+    PROSPECT_CUSTOMER_OVERLAP_SQL,
+    SUPPRESSION_ADDRESSES_SQL,
+    SUPPRESSION_LISTS_FOR_ZIPS_SQL,
+)
+from leadforge.operators.titles import TITLE_MATCH_SCORES_SQL
 from leadforge.plans.reports import (
     COMPANY_ID_LOOKUP_SQL,
     COMPANY_NAME_COLLISIONS_SQL,
@@ -55,4 +63,9 @@ STATEMENTS: dict[str, str] = {
     "suppression_addresses": SUPPRESSION_ADDRESSES_SQL,
     "company_name_collisions": COMPANY_NAME_COLLISIONS_SQL,
     "reference_checks": REFERENCE_CHECKS_SQL,
+    "title_match_scores": TITLE_MATCH_SCORES_SQL,
+    "address_match_pairs": ADDRESS_MATCH_PAIRS_SQL,
+    "approximate_address_matches": APPROXIMATE_ADDRESS_MATCHES_SQL,
+    "contact_suppression": CONTACT_SUPPRESSION_SQL,
+    "prospect_customer_overlap": PROSPECT_CUSTOMER_OVERLAP_SQL,
 }
