@@ -135,16 +135,21 @@ def territory_candidates(
 
 
 # Plain-SQL statements of the search filters (DuckDB dialect, input tables as views).
-ELIGIBLE_CONTACTS_SQL = """
+def eligible_contacts_sql(revenue_floor: bool = True) -> str:
+    floor = "WHERE co.revenue >= 1000000" if revenue_floor else ""
+    return f"""
 WITH c AS (
   SELECT DISTINCT contact_id, company_id, job_title, has_email, has_mobile, person_zip FROM contacts
   WHERE lower(trim(department)) = 'operations' AND lower(trim(country)) = 'us'
     AND lower(trim(management_level)) IN ('manager', 'director', 'vp level exec') AND accuracy >= 85
 )
 SELECT c.contact_id, c.company_id, c.job_title, c.has_email, c.has_mobile, c.person_zip, co.hq_zip, co.industry_code
-FROM c JOIN companies co USING (company_id) WHERE co.revenue >= 1000000
+FROM c JOIN companies co USING (company_id) {floor}
 """
 
+
+ELIGIBLE_CONTACTS_SQL = eligible_contacts_sql(True)
+
 QUALIFIED_SIGNALS_SQL = """
 WITH s AS (
   SELECT DISTINCT signal_id, company_id, topic, signal_score, audience_strength, signal_date FROM intent_signals
@@ -163,10 +168,11 @@ FROM (SELECT region_id, branch_id, plan_row, pull, unnest(industry_codes) AS cod
 JOIN {nearby} n ON n.branch_id = t.branch_id"""
 
 
-def territory_candidates_sql(targets_sql: str, nearby_sql: str) -> str:
-    """Plain-SQL statement of ``territory_candidates`` given the targets and radius statements."""
+def territory_candidates_sql(targets_sql: str, nearby_sql: str, people_sql: str | None = None) -> str:
+    """Plain-SQL statement of ``territory_candidates`` given the targets and radius statements
+    (``people_sql`` replaces the eligible contacts, e.g. without the revenue floor)."""
     return f"""
-WITH targets AS ({targets_sql}), near AS ({nearby_sql}), el AS ({ELIGIBLE_CONTACTS_SQL}),
+WITH targets AS ({targets_sql}), near AS ({nearby_sql}), el AS ({people_sql or ELIGIBLE_CONTACTS_SQL}),
 tz AS ({_target_zip_codes_sql('targets', 'near')}),
 sides AS (
   SELECT contact_id, company_id, lower(trim(industry_code)) AS code, {zip_sql('person_zip')} AS zip, 'person' AS side FROM el

@@ -239,3 +239,100 @@ def lead_details(leads: DataFrame, details: DataFrame) -> DataFrame:
     )
     cols = [*TARGET, "pull", "company_id", "contact_id", "title_score", "pick_rank", "street", "zip"]
     return leads.select(*cols).join(d, "contact_id", "left").select(*cols, *fields[:-2], "company_name", "external_urls")
+
+
+def _selected_leads_sql(candidates: str) -> str:
+    """SQL of the shared lead selection over a candidate query with target keys, contact_id,
+    company_id, job_title, has_email and has_mobile (DuckDB dialect)."""
+    from leadforge.functions.sqltext import scored_pairs_sql
+    from leadforge.operators.allocation import CAMPAIGN_TARGETS_SQL
+    from leadforge.operators.suppression import CONTACT_SUPPRESSION_SQL
+
+    key = "region_id, branch_id, plan_row"
+    return f"""
+WITH targets AS ({CAMPAIGN_TARGETS_SQL}), kept AS ({CONTACT_SUPPRESSION_SQL}),
+c AS (SELECT * FROM ({candidates}) WHERE coalesce(has_email, false) OR coalesce(has_mobile, false)),
+tt AS (SELECT {key}, unnest(titles) AS title FROM targets),
+pairs AS (SELECT DISTINCT c.job_title AS a, tt.title AS b FROM c JOIN tt USING ({key}) WHERE c.job_title IS NOT NULL),
+sc AS ({scored_pairs_sql("SELECT a, b FROM pairs")}),
+best AS (
+  SELECT c.region_id, c.branch_id, c.plan_row, c.contact_id, max(sc.score) AS title_score
+  FROM c JOIN tt USING ({key}) JOIN sc ON sc.a = c.job_title AND sc.b = tt.title GROUP BY 1, 2, 3, 4
+),
+q AS (
+  SELECT c.region_id, c.branch_id, c.plan_row, c.company_id, c.contact_id, best.title_score, k.street, k.zip,
+         t.per_site, t.quota
+  FROM c JOIN best USING ({key}, contact_id) JOIN kept k USING (contact_id) JOIN targets t USING ({key})
+  WHERE best.title_score >= 75
+),
+r1 AS (SELECT *, row_number() OVER (PARTITION BY {key}, company_id ORDER BY title_score DESC, contact_id) AS company_rank FROM q),
+r2 AS (
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY company_rank, title_score DESC, contact_id) AS pick_rank
+  FROM r1 WHERE company_rank <= per_site
+)
+SELECT region_id, branch_id, plan_row, company_id, contact_id, title_score, pick_rank, street, zip
+FROM r2 WHERE pick_rank <= quota
+"""
+
+
+def territory_leads_sql() -> str:
+    """Plain-SQL statement of ``territory_leads`` (DuckDB dialect, input tables as views)."""
+    from leadforge.operators.allocation import CAMPAIGN_TARGETS_SQL
+    from leadforge.operators.geo import BRANCH_NEARBY_ZIPS_SQL
+    from leadforge.operators.search import ELIGIBLE_CONTACTS_SQL, territory_candidates_sql
+
+    cands = f"""
+WITH tc AS ({territory_candidates_sql(CAMPAIGN_TARGETS_SQL, BRANCH_NEARBY_ZIPS_SQL)}),
+t AS ({CAMPAIGN_TARGETS_SQL}), el AS ({ELIGIBLE_CONTACTS_SQL})
+SELECT tc.region_id, tc.branch_id, tc.plan_row, tc.contact_id, tc.company_id, el.job_title, el.has_email, el.has_mobile
+FROM tc JOIN t USING (region_id, branch_id, plan_row) JOIN el USING (contact_id) WHERE t.pull = 'territory'
+"""
+    return _selected_leads_sql(cands)
+
+
+def intent_leads_sql() -> str:
+    """Plain-SQL statement of ``intent_leads`` (DuckDB dialect, input tables as views)."""
+    from leadforge.operators.allocation import CAMPAIGN_TARGETS_SQL
+    from leadforge.operators.geo import BRANCH_NEARBY_ZIPS_SQL
+    from leadforge.operators.search import eligible_contacts_sql, intent_companies_sql, territory_candidates_sql
+
+    people = eligible_contacts_sql(revenue_floor=False)
+    cands = f"""
+WITH tc AS ({territory_candidates_sql(CAMPAIGN_TARGETS_SQL, BRANCH_NEARBY_ZIPS_SQL, people)}),
+t AS ({CAMPAIGN_TARGETS_SQL}), el AS ({people}),
+ic AS ({intent_companies_sql(CAMPAIGN_TARGETS_SQL, BRANCH_NEARBY_ZIPS_SQL)})
+SELECT tc.region_id, tc.branch_id, tc.plan_row, tc.contact_id, tc.company_id, el.job_title, el.has_email, el.has_mobile
+FROM tc JOIN t USING (region_id, branch_id, plan_row) JOIN el USING (contact_id)
+JOIN ic ON ic.region_id = tc.region_id AND ic.branch_id = tc.branch_id AND ic.plan_row = tc.plan_row
+       AND ic.company_id = tc.company_id
+WHERE t.pull = 'intent'
+"""
+    return _selected_leads_sql(cands)
+
+
+def monthly_lead_campaign_sql() -> str:
+    cols = "region_id, branch_id, plan_row, pull, company_id, contact_id, title_score, pick_rank, street, zip"
+    return f"""
+SELECT {cols} FROM (SELECT *, 'territory' AS pull FROM ({territory_leads_sql()}))
+UNION ALL
+SELECT {cols} FROM (SELECT *, 'intent' AS pull FROM ({intent_leads_sql()}))
+"""
+
+
+def fill_report_sql() -> str:
+    from leadforge.operators.allocation import CAMPAIGN_TARGETS_SQL
+
+    return f"""
+WITH t AS ({CAMPAIGN_TARGETS_SQL}), l AS ({monthly_lead_campaign_sql()}),
+d AS (SELECT region_id, branch_id, plan_row, count(*) AS delivered FROM l GROUP BY 1, 2, 3)
+SELECT t.region_id, t.branch_id, t.plan_row, t.pull, t.quota AS requested, coalesce(d.delivered, 0) AS delivered,
+       t.quota - coalesce(d.delivered, 0) AS shortfall
+FROM t LEFT JOIN d USING (region_id, branch_id, plan_row)
+"""
+
+
+def cross_target_leads_sql() -> str:
+    return f"""
+SELECT contact_id, count(DISTINCT (branch_id, plan_row)) AS targets, list_sort(list(DISTINCT branch_id)) AS branches
+FROM ({monthly_lead_campaign_sql()}) GROUP BY contact_id HAVING count(DISTINCT (branch_id, plan_row)) >= 2
+"""

@@ -29,6 +29,13 @@ from leadforge.operators.suppression import (
     SUPPRESSION_LISTS_FOR_ZIPS_SQL,
 )
 from leadforge.operators.titles import TITLE_MATCH_SCORES_SQL
+from leadforge.plans.leads import (
+    cross_target_leads_sql,
+    fill_report_sql,
+    intent_leads_sql,
+    monthly_lead_campaign_sql,
+    territory_leads_sql,
+)
 from leadforge.plans.reports import (
     COMPANY_ID_LOOKUP_SQL,
     COMPANY_NAME_COLLISIONS_SQL,
@@ -68,4 +75,9 @@ STATEMENTS: dict[str, str] = {
     "approximate_address_matches": APPROXIMATE_ADDRESS_MATCHES_SQL,
     "contact_suppression": CONTACT_SUPPRESSION_SQL,
     "prospect_customer_overlap": PROSPECT_CUSTOMER_OVERLAP_SQL,
+    "territory_leads": territory_leads_sql(),
+    "intent_leads": intent_leads_sql(),
+    "monthly_lead_campaign": monthly_lead_campaign_sql(),
+    "fill_report": fill_report_sql(),
+    "cross_target_leads": cross_target_leads_sql(),
 }
