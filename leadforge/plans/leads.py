@@ -241,14 +241,18 @@ def lead_details(leads: DataFrame, details: DataFrame) -> DataFrame:
     return leads.select(*cols).join(d, "contact_id", "left").select(*cols, *fields[:-2], "company_name", "external_urls")
 
 
-def _selected_leads_sql(candidates: str) -> str:
-    """SQL of the shared lead selection over a candidate query with target keys, contact_id,
-    company_id, job_title, has_email and has_mobile (DuckDB dialect)."""
+def _scored_candidates_sql(candidates: str, suppressed: bool = True) -> str:
+    """SQL of the candidate tests shared by the pulls, over a candidate query with target keys,
+    contact_id, company_id, job_title, has_email and has_mobile: reachable, title_score at least
+    75 and, with ``suppressed``, a surviving enrichment record (street and zip from it).
+    Returns target keys, company_id, contact_id, title_score, street, zip, per_site, quota."""
     from leadforge.functions.sqltext import scored_pairs_sql
     from leadforge.operators.allocation import CAMPAIGN_TARGETS_SQL
     from leadforge.operators.suppression import CONTACT_SUPPRESSION_SQL
 
     key = "region_id, branch_id, plan_row"
+    kept_join = "JOIN kept k USING (contact_id)" if suppressed else ""
+    kept_cols = "k.street, k.zip" if suppressed else "NULL AS street, NULL AS zip"
     return f"""
 WITH targets AS ({CAMPAIGN_TARGETS_SQL}), kept AS ({CONTACT_SUPPRESSION_SQL}),
 c AS (SELECT * FROM ({candidates}) WHERE coalesce(has_email, false) OR coalesce(has_mobile, false)),
@@ -258,13 +262,19 @@ sc AS ({scored_pairs_sql("SELECT a, b FROM pairs")}),
 best AS (
   SELECT c.region_id, c.branch_id, c.plan_row, c.contact_id, max(sc.score) AS title_score
   FROM c JOIN tt USING ({key}) JOIN sc ON sc.a = c.job_title AND sc.b = tt.title GROUP BY 1, 2, 3, 4
-),
-q AS (
-  SELECT c.region_id, c.branch_id, c.plan_row, c.company_id, c.contact_id, best.title_score, k.street, k.zip,
-         t.per_site, t.quota
-  FROM c JOIN best USING ({key}, contact_id) JOIN kept k USING (contact_id) JOIN targets t USING ({key})
-  WHERE best.title_score >= 75
-),
+)
+SELECT c.region_id, c.branch_id, c.plan_row, c.company_id, c.contact_id, best.title_score, {kept_cols},
+       t.per_site, t.quota
+FROM c JOIN best USING ({key}, contact_id) {kept_join} JOIN targets t USING ({key})
+WHERE best.title_score >= 75
+"""
+
+
+def _selected_leads_sql(candidates: str) -> str:
+    """SQL of the shared lead selection: best per_site per company, first quota per target."""
+    key = "region_id, branch_id, plan_row"
+    return f"""
+WITH q AS ({_scored_candidates_sql(candidates)}),
 r1 AS (SELECT *, row_number() OVER (PARTITION BY {key}, company_id ORDER BY title_score DESC, contact_id) AS company_rank FROM q),
 r2 AS (
   SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY company_rank, title_score DESC, contact_id) AS pick_rank
@@ -275,29 +285,27 @@ FROM r2 WHERE pick_rank <= quota
 """
 
 
-def territory_leads_sql() -> str:
-    """Plain-SQL statement of ``territory_leads`` (DuckDB dialect, input tables as views)."""
+def _territory_candidates_rows_sql(pull: str | None) -> str:
     from leadforge.operators.allocation import CAMPAIGN_TARGETS_SQL
     from leadforge.operators.geo import BRANCH_NEARBY_ZIPS_SQL
     from leadforge.operators.search import ELIGIBLE_CONTACTS_SQL, territory_candidates_sql
 
-    cands = f"""
+    where = f"WHERE t.pull = '{pull}'" if pull else ""
+    return f"""
 WITH tc AS ({territory_candidates_sql(CAMPAIGN_TARGETS_SQL, BRANCH_NEARBY_ZIPS_SQL)}),
 t AS ({CAMPAIGN_TARGETS_SQL}), el AS ({ELIGIBLE_CONTACTS_SQL})
 SELECT tc.region_id, tc.branch_id, tc.plan_row, tc.contact_id, tc.company_id, el.job_title, el.has_email, el.has_mobile
-FROM tc JOIN t USING (region_id, branch_id, plan_row) JOIN el USING (contact_id) WHERE t.pull = 'territory'
+FROM tc JOIN t USING (region_id, branch_id, plan_row) JOIN el USING (contact_id) {where}
 """
-    return _selected_leads_sql(cands)
 
 
-def intent_leads_sql() -> str:
-    """Plain-SQL statement of ``intent_leads`` (DuckDB dialect, input tables as views)."""
+def _intent_candidates_rows_sql() -> str:
     from leadforge.operators.allocation import CAMPAIGN_TARGETS_SQL
     from leadforge.operators.geo import BRANCH_NEARBY_ZIPS_SQL
     from leadforge.operators.search import eligible_contacts_sql, intent_companies_sql, territory_candidates_sql
 
     people = eligible_contacts_sql(revenue_floor=False)
-    cands = f"""
+    return f"""
 WITH tc AS ({territory_candidates_sql(CAMPAIGN_TARGETS_SQL, BRANCH_NEARBY_ZIPS_SQL, people)}),
 t AS ({CAMPAIGN_TARGETS_SQL}), el AS ({people}),
 ic AS ({intent_companies_sql(CAMPAIGN_TARGETS_SQL, BRANCH_NEARBY_ZIPS_SQL)})
@@ -307,7 +315,50 @@ JOIN ic ON ic.region_id = tc.region_id AND ic.branch_id = tc.branch_id AND ic.pl
        AND ic.company_id = tc.company_id
 WHERE t.pull = 'intent'
 """
-    return _selected_leads_sql(cands)
+
+
+def territory_leads_sql() -> str:
+    """Plain-SQL statement of ``territory_leads`` (DuckDB dialect, input tables as views)."""
+    return _selected_leads_sql(_territory_candidates_rows_sql("territory"))
+
+
+def intent_leads_sql() -> str:
+    """Plain-SQL statement of ``intent_leads`` (DuckDB dialect, input tables as views)."""
+    return _selected_leads_sql(_intent_candidates_rows_sql())
+
+
+def intent_company_contacts_sql() -> str:
+    return f"SELECT region_id, branch_id, plan_row, company_id, contact_id FROM ({_intent_candidates_rows_sql()})"
+
+
+def best_contacts_per_company_sql() -> str:
+    key = "region_id, branch_id, plan_row"
+    return f"""
+WITH q AS ({_scored_candidates_sql(_territory_candidates_rows_sql(None), suppressed=False)}),
+r AS (SELECT *, row_number() OVER (PARTITION BY {key}, company_id ORDER BY title_score DESC, contact_id) AS company_rank FROM q)
+SELECT region_id, branch_id, plan_row, company_id, contact_id, title_score, company_rank FROM r WHERE company_rank <= per_site
+"""
+
+
+def territory_supply_sql() -> str:
+    from leadforge.operators.allocation import CAMPAIGN_TARGETS_SQL
+
+    return f"""
+WITH q AS (
+  SELECT * FROM ({_scored_candidates_sql(_territory_candidates_rows_sql("territory"))})
+  UNION ALL
+  SELECT * FROM ({_scored_candidates_sql(_intent_candidates_rows_sql())})
+),
+pc AS (SELECT region_id, branch_id, plan_row, company_id, count(DISTINCT contact_id) AS n, any_value(per_site) AS per_site
+       FROM q GROUP BY 1, 2, 3, 4),
+pt AS (SELECT region_id, branch_id, plan_row, sum(n) AS candidates, count(*) AS companies,
+              sum(least(n, per_site)) AS capacity FROM pc GROUP BY 1, 2, 3),
+t AS ({CAMPAIGN_TARGETS_SQL})
+SELECT t.region_id, t.branch_id, t.plan_row, t.pull, t.quota, coalesce(candidates, 0)::BIGINT AS candidates,
+       coalesce(companies, 0)::BIGINT AS companies, coalesce(capacity, 0)::BIGINT AS capacity,
+       coalesce(capacity, 0) >= t.quota AS feasible
+FROM t LEFT JOIN pt USING (region_id, branch_id, plan_row)
+"""
 
 
 def monthly_lead_campaign_sql() -> str:

@@ -30,6 +30,9 @@ from leadforge.operators.suppression import (
 )
 from leadforge.operators.titles import TITLE_MATCH_SCORES_SQL
 from leadforge.plans.leads import (
+    best_contacts_per_company_sql,
+    intent_company_contacts_sql,
+    territory_supply_sql,
     cross_target_leads_sql,
     fill_report_sql,
     intent_leads_sql,
@@ -80,4 +83,7 @@ STATEMENTS: dict[str, str] = {
     "monthly_lead_campaign": monthly_lead_campaign_sql(),
     "fill_report": fill_report_sql(),
     "cross_target_leads": cross_target_leads_sql(),
+    "intent_company_contacts": intent_company_contacts_sql(),
+    "best_contacts_per_company": best_contacts_per_company_sql(),
+    "territory_supply": territory_supply_sql(),
 }
