@@ -284,3 +284,20 @@ SELECT prospect_id, account_id, address, score FROM ({_matched_pairs_sql(
     "SELECT list_id AS account_id, list AS address, street, zip FROM (" + _LIST_ADDRESSES_SQL + ") WHERE list <> 'prospect'",
     'l.prospect_id', 'r.account_id, r.address')})
 """
+
+
+def customer_penetration_by_branch_sql() -> str:
+    from leadforge.operators.geo import BRANCH_NEARBY_ZIPS_SQL
+
+    active = f"SELECT company_id, hq_street AS street, {zip_sql('hq_zip')} AS zip FROM companies WHERE NOT is_defunct AND country = 'US'"
+    service = f"SELECT DISTINCT service_street AS street, {zip_sql('service_zip')} AS zip FROM customer_accounts"
+    return f"""
+WITH a AS ({active}),
+cust AS (SELECT DISTINCT company_id FROM ({_matched_pairs_sql(active, service, 'l.company_id', 'r.street AS r_street')})),
+n AS (SELECT nb.branch_id, a.company_id FROM a JOIN ({BRANCH_NEARBY_ZIPS_SQL}) nb ON nb.zip = a.zip)
+SELECT branch_id, count(DISTINCT company_id) AS companies,
+       count(DISTINCT company_id) FILTER (WHERE company_id IN (SELECT company_id FROM cust)) AS customers,
+       CAST(count(DISTINCT company_id) FILTER (WHERE company_id IN (SELECT company_id FROM cust)) AS DOUBLE)
+         / count(DISTINCT company_id) AS share
+FROM n GROUP BY 1
+"""

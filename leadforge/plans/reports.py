@@ -448,3 +448,85 @@ UNION ALL SELECT 'detail_company_mismatch', count(DISTINCT c.contact_id) FROM co
   WHERE c.company_id IS NOT NULL AND (l.detail_company IS NULL OR l.detail_company <> c.company_id)
 UNION ALL SELECT 'contact_repeats', count(*) FROM (SELECT contact_id FROM contacts GROUP BY 1 HAVING count(*) > 1)
 """
+
+
+def _nearby_active_companies_sql() -> str:
+    from leadforge.operators.geo import BRANCH_NEARBY_ZIPS_SQL
+
+    return f"""
+SELECT n.branch_id, c.company_id, c.industry_code FROM companies c
+JOIN ({BRANCH_NEARBY_ZIPS_SQL}) n ON n.zip = {zip_sql('c.hq_zip')}
+WHERE NOT c.is_defunct AND c.country = 'US'
+"""
+
+
+def job_title_counts_sql() -> str:
+    from leadforge.operators.titles import TITLE_MATCH_SCORES_SQL
+
+    clean = "nullif(lower(trim(regexp_replace(job_title, '\\s+', ' ', 'g'))), '')"
+    return f"""
+WITH c AS (SELECT DISTINCT contact_id, job_title, {clean} AS clean_title FROM contacts),
+s AS (SELECT job_title, max(score) AS s FROM ({TITLE_MATCH_SCORES_SQL}) GROUP BY 1),
+n AS (SELECT clean_title, count(DISTINCT contact_id) AS contacts FROM c GROUP BY 1),
+b AS (SELECT c.clean_title, max(s.s) AS best FROM (SELECT DISTINCT job_title, clean_title FROM c) c
+      LEFT JOIN s USING (job_title) GROUP BY 1)
+SELECT n.clean_title, n.contacts, CAST(coalesce(b.best, 0) AS INTEGER) AS best_score
+FROM n LEFT JOIN b ON b.clean_title IS NOT DISTINCT FROM n.clean_title
+"""
+
+
+def company_contact_counts_sql() -> str:
+    from leadforge.operators.search import ELIGIBLE_CONTACTS_SQL
+
+    return f"""
+WITH c AS (SELECT DISTINCT company_id, contact_id, coalesce(has_email, false) OR coalesce(has_mobile, false) AS reach
+           FROM contacts WHERE company_id IS NOT NULL),
+per AS (SELECT company_id, count(DISTINCT contact_id) AS contacts, count(DISTINCT contact_id) FILTER (WHERE reach) AS reachable
+        FROM c GROUP BY 1),
+el AS (SELECT company_id, count(*) AS eligible FROM ({ELIGIBLE_CONTACTS_SQL}) GROUP BY 1)
+SELECT per.company_id, co.company_name, per.contacts, per.reachable, coalesce(el.eligible, 0) AS eligible
+FROM per LEFT JOIN el USING (company_id) LEFT JOIN companies co USING (company_id)
+"""
+
+
+def branch_industry_mix_sql() -> str:
+    from leadforge.operators.search import ELIGIBLE_CONTACTS_SQL
+
+    return f"""
+WITH comp AS ({_nearby_active_companies_sql()}),
+el AS (SELECT company_id, count(*) AS n FROM ({ELIGIBLE_CONTACTS_SQL}) GROUP BY 1)
+SELECT branch_id, industry_code, count(*) AS companies, sum(coalesce(el.n, 0))::BIGINT AS eligible
+FROM comp LEFT JOIN el USING (company_id) GROUP BY 1, 2
+"""
+
+
+def branch_intent_heat_sql() -> str:
+    from leadforge.operators.geo import BRANCH_NEARBY_ZIPS_SQL
+
+    return f"""
+WITH s AS (
+  SELECT DISTINCT s.signal_id, s.company_id, s.signal_score, lower(trim(s.topic)) AS topic, co.hq_zip
+  FROM intent_signals s JOIN companies co USING (company_id)
+  WHERE upper(trim(s.audience_strength)) IN ('A', 'B') AND s.signal_score >= 80
+    AND s.signal_date BETWEEN DATE '2022-08-21' AND DATE '2022-10-31' AND co.country = 'US'
+)
+SELECT n.branch_id, s.topic, count(DISTINCT s.signal_id) AS signals, count(DISTINCT s.company_id) AS companies,
+       avg(s.signal_score)::DOUBLE AS avg_score
+FROM s JOIN ({BRANCH_NEARBY_ZIPS_SQL}) n ON n.zip = {zip_sql('s.hq_zip')} GROUP BY 1, 2
+"""
+
+
+def title_threshold_sensitivity_sql() -> str:
+    from leadforge.functions.sqltext import scored_pairs_sql, split_sql
+    from leadforge.operators.search import ELIGIBLE_CONTACTS_SQL
+
+    return f"""
+WITH el AS ({ELIGIBLE_CONTACTS_SQL}),
+jt AS (SELECT job_title, count(*) AS n FROM el WHERE job_title IS NOT NULL GROUP BY 1),
+wt AS (SELECT DISTINCT unnest({split_sql('titles')}) AS title FROM region_plan),
+sc AS ({scored_pairs_sql("SELECT job_title AS a, title AS b FROM jt, wt")}),
+th AS (SELECT unnest([{", ".join(str(t) for t in THRESHOLDS)}]) AS threshold)
+SELECT wt.title, th.threshold, coalesce(sum(jt.n) FILTER (WHERE sc.score >= th.threshold), 0)::BIGINT AS contacts
+FROM wt CROSS JOIN th LEFT JOIN sc ON sc.b = wt.title LEFT JOIN jt ON jt.job_title = sc.a
+GROUP BY 1, 2
+"""

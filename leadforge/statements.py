@@ -27,6 +27,7 @@ from leadforge.operators.suppression import (
     PROSPECT_CUSTOMER_OVERLAP_SQL,
     SUPPRESSION_ADDRESSES_SQL,
     SUPPRESSION_LISTS_FOR_ZIPS_SQL,
+    customer_penetration_by_branch_sql,
 )
 from leadforge.operators.titles import TITLE_MATCH_SCORES_SQL
 from leadforge.plans.leads import (
@@ -40,6 +41,11 @@ from leadforge.plans.leads import (
     territory_leads_sql,
 )
 from leadforge.plans.reports import (
+    branch_industry_mix_sql,
+    branch_intent_heat_sql,
+    company_contact_counts_sql,
+    job_title_counts_sql,
+    title_threshold_sensitivity_sql,
     COMPANY_ID_LOOKUP_SQL,
     COMPANY_NAME_COLLISIONS_SQL,
     REFERENCE_CHECKS_SQL,
@@ -86,4 +92,10 @@ STATEMENTS: dict[str, str] = {
     "intent_company_contacts": intent_company_contacts_sql(),
     "best_contacts_per_company": best_contacts_per_company_sql(),
     "territory_supply": territory_supply_sql(),
+    "job_title_counts": job_title_counts_sql(),
+    "company_contact_counts": company_contact_counts_sql(),
+    "branch_industry_mix": branch_industry_mix_sql(),
+    "branch_intent_heat": branch_intent_heat_sql(),
+    "title_threshold_sensitivity": title_threshold_sensitivity_sql(),
+    "customer_penetration_by_branch": customer_penetration_by_branch_sql(),
 }
