@@ -387,3 +387,14 @@ def cross_target_leads_sql() -> str:
 SELECT contact_id, count(DISTINCT (branch_id, plan_row)) AS targets, list_sort(list(DISTINCT branch_id)) AS branches
 FROM ({monthly_lead_campaign_sql()}) GROUP BY contact_id HAVING count(DISTINCT (branch_id, plan_row)) >= 2
 """
+
+
+def lead_file_export_sql() -> str:
+    return f"""
+WITH l AS ({monthly_lead_campaign_sql()}),
+d AS (SELECT *, row_number() OVER (PARTITION BY contact_id ORDER BY fetched_at DESC) AS rn FROM contact_details)
+SELECT l.region_id, l.branch_id, l.plan_row, l.pull, l.company_id, l.contact_id, l.title_score, l.pick_rank, l.street,
+       l.zip, d.first_name, d.last_name, d.email, d.phone, d.mobile_phone, d.job_title, d.city, d.state,
+       d.contact_accuracy_score, d.company.name AS company_name, CAST(to_json(d.external_urls) AS VARCHAR) AS external_urls
+FROM l LEFT JOIN d ON d.contact_id = l.contact_id AND d.rn = 1
+"""

@@ -530,3 +530,30 @@ SELECT wt.title, th.threshold, coalesce(sum(jt.n) FILTER (WHERE sc.score >= th.t
 FROM wt CROSS JOIN th LEFT JOIN sc ON sc.b = wt.title LEFT JOIN jt ON jt.job_title = sc.a
 GROUP BY 1, 2
 """
+
+
+def near_miss_titles_sql(low: int = 65, threshold: int = DEFAULT.title_threshold) -> str:
+    from leadforge.operators.titles import TITLE_MATCH_SCORES_SQL
+
+    return f"""
+WITH s AS (SELECT * FROM ({TITLE_MATCH_SCORES_SQL}) WHERE score >= {low} AND score < {threshold}),
+n AS (SELECT job_title, count(DISTINCT contact_id) AS contacts FROM contacts WHERE job_title IS NOT NULL GROUP BY 1)
+SELECT s.title, s.job_title, s.score, n.contacts FROM s JOIN n USING (job_title)
+"""
+
+
+def suppression_rate_by_branch_sql() -> str:
+    from leadforge.operators.geo import BRANCH_NEARBY_ZIPS_SQL
+    from leadforge.operators.suppression import ADDRESS_MATCH_PAIRS_SQL, _LATEST_ADDRESSES_SQL
+
+    return f"""
+WITH a AS (SELECT contact_id, zip FROM ({_LATEST_ADDRESSES_SQL}) WHERE zip IS NOT NULL),
+m AS (SELECT contact_id, max((list = 'prospect')::INT) AS p, max((list = 'service')::INT) AS s,
+             max((list = 'billing')::INT) AS b FROM ({ADDRESS_MATCH_PAIRS_SQL}) GROUP BY 1),
+j AS (SELECT n.branch_id, a.contact_id, m.p, m.s, m.b FROM a JOIN ({BRANCH_NEARBY_ZIPS_SQL}) n USING (zip)
+      LEFT JOIN m USING (contact_id))
+SELECT branch_id, count(*) AS enriched, count(p) AS suppressed, sum(coalesce(p, 0))::BIGINT AS by_prospect,
+       sum(coalesce(s, 0))::BIGINT AS by_service, sum(coalesce(b, 0))::BIGINT AS by_billing,
+       CAST(count(p) AS DOUBLE) / count(*) AS share
+FROM j GROUP BY 1
+"""

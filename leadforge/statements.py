@@ -30,7 +30,10 @@ from leadforge.operators.suppression import (
     customer_penetration_by_branch_sql,
 )
 from leadforge.operators.titles import TITLE_MATCH_SCORES_SQL
+from leadforge.operators.details import CURRENT_CONTACT_DETAILS_SQL as _CURRENT
+from leadforge.streaming.jobs import DAILY_SIGNAL_COUNTS_STREAM_SQL, INTENT_ALERT_STREAM_SQL
 from leadforge.plans.leads import (
+    lead_file_export_sql,
     best_contacts_per_company_sql,
     intent_company_contacts_sql,
     territory_supply_sql,
@@ -41,6 +44,8 @@ from leadforge.plans.leads import (
     territory_leads_sql,
 )
 from leadforge.plans.reports import (
+    near_miss_titles_sql,
+    suppression_rate_by_branch_sql,
     branch_industry_mix_sql,
     branch_intent_heat_sql,
     company_contact_counts_sql,
@@ -98,4 +103,10 @@ STATEMENTS: dict[str, str] = {
     "branch_intent_heat": branch_intent_heat_sql(),
     "title_threshold_sensitivity": title_threshold_sensitivity_sql(),
     "customer_penetration_by_branch": customer_penetration_by_branch_sql(),
+    "intent_alert_stream": INTENT_ALERT_STREAM_SQL,
+    "daily_signal_counts_stream": DAILY_SIGNAL_COUNTS_STREAM_SQL,
+    "contact_details_stream_merge": f"SELECT contact_id, fetched_at, versions, street, zip, job_title, email FROM ({_CURRENT})",
+    "near_miss_titles": near_miss_titles_sql(),
+    "suppression_rate_by_branch": suppression_rate_by_branch_sql(),
+    "lead_file_export": lead_file_export_sql(),
 }

@@ -274,3 +274,23 @@ def request_stream_leads(spark: SparkSession, base: str) -> DataFrame:
         "request_id bigint, contact_id bigint, company_id bigint, title_score int, street string, zip string"
     )
     return log.read(spark, "leads", schema).drop("batch_id")
+
+
+# Plain-SQL statements of the final tables of full runs (DuckDB dialect, input tables as views).
+INTENT_ALERT_STREAM_SQL = """
+WITH s AS (
+  SELECT DISTINCT s.signal_id, s.company_id, lower(trim(s.topic)) AS topic, s.received_at
+  FROM intent_signals s JOIN companies c USING (company_id)
+  WHERE lower(trim(s.topic)) IN ('integrated pest management', 'rodent exclusion services')
+    AND upper(trim(s.audience_strength)) IN ('A', 'B') AND s.signal_score >= 80
+    AND s.signal_date BETWEEN DATE '2022-08-21' AND DATE '2022-10-31' AND c.country = 'US'
+), r AS (SELECT *, row_number() OVER (PARTITION BY company_id, topic ORDER BY received_at, signal_id) AS rn,
+                count(*) OVER (PARTITION BY company_id, topic) AS signals FROM s)
+SELECT company_id, topic, signal_id AS first_signal_id, received_at AS first_received_at, signals FROM r WHERE rn = 1
+"""
+
+DAILY_SIGNAL_COUNTS_STREAM_SQL = """
+WITH s AS (SELECT DISTINCT signal_id, signal_date, lower(trim(topic)) AS topic, company_id, signal_score FROM intent_signals)
+SELECT signal_date, topic, count(*) AS signals, count(DISTINCT company_id) AS companies, max(signal_score) AS max_score
+FROM s GROUP BY 1, 2
+"""
