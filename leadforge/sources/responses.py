@@ -214,3 +214,60 @@ def arrival_order_picks(responses: DataFrame, contacts: DataFrame) -> DataFrame:
         F.col("p.job_title").alias("job_title"),
         F.col("hits_in_company").cast("long").alias("hits_in_company"),
     ).join(directory, "contact_id", "left")
+
+
+# Plain-SQL statements (DuckDB dialect with its JSON functions, input tables as views).
+def _elements_sql(endpoint: str, array_path: str, extra: str = "") -> str:
+    return f"""
+SELECT response_id, fetched_at, body {extra}, idx AS position, '{array_path}[' || idx || ']' AS p
+FROM (
+  SELECT *, unnest(range(CAST(json_array_length(body, '{array_path}') AS BIGINT))) AS idx FROM api_responses
+  WHERE endpoint = '{endpoint}' AND status_code = 200 AND json_valid(body) AND json_type(body, '{array_path}') = 'ARRAY'
+)
+"""
+
+
+SEARCH_PAGE_HITS_SQL = f"""
+SELECT response_id, CAST(position AS INTEGER) AS position,
+       TRY_CAST(json_extract_string(body, p || '.id') AS BIGINT) AS contact_id,
+       json_extract_string(body, p || '.jobTitle') AS job_title,
+       TRY_CAST(json_extract_string(body, p || '.hasEmail') AS BOOLEAN) AS has_email,
+       TRY_CAST(json_extract_string(body, p || '.hasMobilePhone') AS BOOLEAN) AS has_mobile,
+       TRY_CAST(json_extract_string(body, p || '.contactAccuracyScore') AS INTEGER) AS accuracy,
+       TRY_CAST(json_extract_string(body, p || '.company.id') AS BIGINT) AS company_id,
+       json_extract_string(body, p || '.company.name') AS company_name, fetched_at
+FROM ({_elements_sql('search/contact', '$.data')})
+"""
+
+INTENT_PAGE_SIGNALS_SQL = f"""
+SELECT response_id, CAST(position AS INTEGER) AS position,
+       TRY_CAST(json_extract_string(body, p || '.company.id') AS BIGINT) AS company_id,
+       json_extract_string(body, p || '.company.name') AS company_name,
+       json_extract_string(body, p || '.topic') AS topic,
+       TRY_CAST(json_extract_string(body, p || '.signalScore') AS INTEGER) AS signal_score,
+       json_extract_string(body, p || '.audienceStrength') AS audience_strength,
+       CASE WHEN regexp_full_match(json_extract_string(body, p || '.signalDate'), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+            THEN TRY_CAST(json_extract_string(body, p || '.signalDate') AS DATE) END AS signal_date,
+       fetched_at
+FROM ({_elements_sql('search/intent', '$.data')})
+"""
+
+ENRICHMENT_RECORDS_SQL = f"""
+SELECT response_id, CAST(position AS INTEGER) AS position,
+       TRY_CAST(json_extract_string(body, '$.data.result[0].input.personid') AS BIGINT) AS requested_id,
+       TRY_CAST(json_extract_string(body, p || '.id') AS BIGINT) AS contact_id,
+       json_extract_string(body, p || '.street') AS street,
+       json_extract_string(body, p || '.zipCode') AS zip,
+       json_extract_string(body, p || '.jobTitle') AS job_title,
+       TRY_CAST(json_extract_string(body, p || '.company.id') AS BIGINT) AS company_id, fetched_at
+FROM ({_elements_sql('enrich/contact', '$.data.result[0].data')})
+"""
+
+FAILED_RESPONSES_SQL = """
+SELECT response_id, endpoint, status_code,
+       CASE WHEN NOT json_valid(body) THEN 'invalid_json' WHEN status_code = 400 THEN 'past_last_page'
+            WHEN status_code = 401 THEN 'unauthorized' ELSE 'other' END AS reason,
+       CASE WHEN json_valid(body) THEN json_extract_string(body, '$.error') END AS error, fetched_at
+FROM api_responses
+WHERE status_code <> 200 OR NOT json_valid(body) OR coalesce(json_extract_string(body, '$.success') = 'false', false)
+"""

@@ -32,6 +32,12 @@ from leadforge.operators.suppression import (
 from leadforge.operators.titles import TITLE_MATCH_SCORES_SQL
 from leadforge.operators.details import CURRENT_CONTACT_DETAILS_SQL as _CURRENT
 from leadforge.streaming.jobs import DAILY_SIGNAL_COUNTS_STREAM_SQL, INTENT_ALERT_STREAM_SQL
+from leadforge.sources.responses import (
+    ENRICHMENT_RECORDS_SQL,
+    FAILED_RESPONSES_SQL,
+    INTENT_PAGE_SIGNALS_SQL,
+    SEARCH_PAGE_HITS_SQL,
+)
 from leadforge.plans.leads import (
     lead_file_export_sql,
     best_contacts_per_company_sql,
@@ -109,4 +115,9 @@ STATEMENTS: dict[str, str] = {
     "near_miss_titles": near_miss_titles_sql(),
     "suppression_rate_by_branch": suppression_rate_by_branch_sql(),
     "lead_file_export": lead_file_export_sql(),
+    "search_page_hits": SEARCH_PAGE_HITS_SQL,
+    "response_stream_ingest": SEARCH_PAGE_HITS_SQL,
+    "intent_page_signals": INTENT_PAGE_SIGNALS_SQL,
+    "enrichment_records": ENRICHMENT_RECORDS_SQL,
+    "failed_responses": FAILED_RESPONSES_SQL,
 }
