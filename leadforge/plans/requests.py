@@ -257,3 +257,77 @@ def request_summary_by_manager(tables, leads: DataFrame) -> DataFrame:
         F.col("answered").cast("long").alias("answered"),
         (F.col("requests") - F.col("answered")).cast("long").alias("unanswered"),
     )
+
+
+# Plain-SQL statements (DuckDB dialect, input tables as views).
+def _key_sql(col: str) -> str:
+    return f"lower(trim(regexp_replace({col}, '\\s+', ' ', 'g')))"
+
+
+def request_matches_sql() -> str:
+    from leadforge.functions.sqltext import miles_sql, split_sql, zip_sql
+
+    blank = "CASE WHEN trim({c}) <> '' THEN {v} END"
+    return f"""
+WITH r AS (
+  SELECT request_id,
+         {blank.format(c='email', v='lower(trim(email))')} AS email,
+         {blank.format(c='phone', v="regexp_replace(phone, '[^0-9]', '', 'g')")} AS phone,
+         {blank.format(c='full_name', v=_key_sql('full_name'))} AS name,
+         {blank.format(c='company_name', v=_key_sql('company_name'))} AS company,
+         {blank.format(c='zip', v=zip_sql('zip'))} AS zip,
+         coalesce(CAST(radius AS DOUBLE), 50.0) AS radius,
+         CASE WHEN trim(industry_codes) <> '' AND len({split_sql('industry_codes')}) > 0
+              THEN list_transform({split_sql('industry_codes')}, lambda x: lower(x)) END AS codes
+  FROM request_list
+),
+c AS (SELECT DISTINCT contact_id, company_id, email, phone, full_name, person_zip FROM contacts),
+p AS (
+  SELECT c.contact_id, c.company_id, lower(trim(c.email)) AS email, regexp_replace(c.phone, '[^0-9]', '', 'g') AS phone,
+         {_key_sql('c.full_name')} AS name, {_key_sql('co.company_name')} AS company, lower(trim(co.industry_code)) AS code,
+         {zip_sql('c.person_zip')} AS pz, {zip_sql('co.hq_zip')} AS hz
+  FROM c LEFT JOIN companies co USING (company_id)
+)
+SELECT r.request_id, p.contact_id, p.company_id FROM r, p
+WHERE (r.email IS NULL OR r.email = p.email) AND (r.phone IS NULL OR r.phone = p.phone)
+  AND (r.name IS NULL OR r.name = p.name) AND (r.company IS NULL OR r.company = p.company)
+  AND (r.codes IS NULL OR coalesce(list_contains(r.codes, p.code), false))
+  AND (r.zip IS NULL OR EXISTS (
+        SELECT 1 FROM zip_centroids a, zip_centroids b
+        WHERE a.zip = r.zip AND (b.zip = p.pz OR b.zip = p.hz) AND {miles_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= r.radius))
+"""
+
+
+def request_leads_sql() -> str:
+    from leadforge.functions.sqltext import scored_pairs_sql, split_sql
+    from leadforge.operators.search import ELIGIBLE_CONTACTS_SQL
+    from leadforge.operators.suppression import CONTACT_SUPPRESSION_SQL
+
+    return f"""
+WITH m AS ({request_matches_sql()}), el AS ({ELIGIBLE_CONTACTS_SQL}), kept AS ({CONTACT_SUPPRESSION_SQL}),
+rt AS (SELECT request_id, unnest({split_sql('titles')}) AS title FROM request_list),
+cand AS (
+  SELECT m.request_id, m.contact_id, el.company_id, el.job_title FROM m JOIN el USING (contact_id)
+  WHERE coalesce(el.has_email, false) OR coalesce(el.has_mobile, false)
+),
+pairs AS (SELECT DISTINCT cand.job_title AS a, rt.title AS b FROM cand JOIN rt USING (request_id) WHERE cand.job_title IS NOT NULL),
+sc AS ({scored_pairs_sql("SELECT a, b FROM pairs")}),
+best AS (
+  SELECT cand.request_id, cand.contact_id, max(sc.score) AS title_score
+  FROM cand JOIN rt USING (request_id) JOIN sc ON sc.a = cand.job_title AND sc.b = rt.title GROUP BY 1, 2
+),
+q AS (
+  SELECT cand.request_id, cand.contact_id, cand.company_id, best.title_score, k.street, k.zip
+  FROM cand JOIN best USING (request_id, contact_id) JOIN kept k USING (contact_id) WHERE best.title_score >= 75
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY title_score DESC, contact_id) AS rn FROM q)
+SELECT request_id, contact_id, company_id, CAST(title_score AS INTEGER) AS title_score, street, zip FROM ranked WHERE rn = 1
+"""
+
+
+def request_summary_by_manager_sql() -> str:
+    return f"""
+WITH l AS (SELECT DISTINCT request_id FROM ({request_leads_sql()}))
+SELECT requested_by, count(*) AS requests, count(l.request_id) AS answered, count(*) - count(l.request_id) AS unanswered
+FROM request_list r LEFT JOIN l USING (request_id) GROUP BY 1
+"""

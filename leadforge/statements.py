@@ -38,6 +38,7 @@ from leadforge.sources.responses import (
     INTENT_PAGE_SIGNALS_SQL,
     SEARCH_PAGE_HITS_SQL,
 )
+from leadforge.plans.requests import request_leads_sql, request_matches_sql, request_summary_by_manager_sql
 from leadforge.plans.leads import (
     lead_file_export_sql,
     best_contacts_per_company_sql,
@@ -120,4 +121,8 @@ STATEMENTS: dict[str, str] = {
     "intent_page_signals": INTENT_PAGE_SIGNALS_SQL,
     "enrichment_records": ENRICHMENT_RECORDS_SQL,
     "failed_responses": FAILED_RESPONSES_SQL,
+    "request_matches": request_matches_sql(),
+    "request_leads": request_leads_sql(),
+    "request_stream_leads": request_leads_sql(),
+    "request_summary_by_manager": request_summary_by_manager_sql(),
 }
