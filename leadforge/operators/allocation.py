@@ -193,3 +193,24 @@ SELECT region_id, industry, any_value(pull) AS pull, count(*) AS targets,
        count(DISTINCT branch_id) AS branches, sum(quota)::BIGINT AS quota
 FROM targets GROUP BY region_id, industry
 """
+
+PLAN_CHECKS_SQL = f"""
+WITH b AS (SELECT *, {zip_sql('zip')} AS nzip FROM branches),
+pr AS (SELECT region_id, sum(pct) AS pct_sum, count(DISTINCT pull_type) AS pulls, count(pull_type) AS n_pull,
+              count(*) AS n FROM region_plan GROUP BY 1),
+known AS (SELECT DISTINCT lower(industry_code) AS code FROM companies WHERE industry_code IS NOT NULL),
+codes AS (SELECT region_id, plan_row, unnest({split_sql('industry_codes')}) AS raw FROM region_plan)
+SELECT 'zip_no_centroid' AS "check", region_id, branch_id, NULL::INTEGER AS plan_row, 'zip ' || coalesce(zip, 'NULL') AS detail
+FROM b WHERE nzip IS NULL OR nzip NOT IN (SELECT zip FROM zip_centroids)
+UNION ALL SELECT 'zero_headcount', region_id, branch_id, NULL, 'headcount is 0 or missing' FROM b WHERE coalesce(headcount, 0) = 0
+UNION ALL SELECT 'region_without_plan', region_id, NULL, NULL, 'branches but no plan rows'
+  FROM (SELECT DISTINCT region_id FROM branches) WHERE region_id NOT IN (SELECT region_id FROM region_plan)
+UNION ALL SELECT 'plan_without_branches', region_id, NULL, NULL, 'plan rows but no branches'
+  FROM (SELECT DISTINCT region_id FROM region_plan) WHERE region_id NOT IN (SELECT region_id FROM branches)
+UNION ALL SELECT 'shares_not_100', region_id, NULL, NULL, 'shares sum to ' || CAST(pct_sum AS VARCHAR) FROM pr WHERE pct_sum <> 100
+UNION ALL SELECT 'mixed_pull_type', region_id, NULL, NULL, 'plan rows differ in pull_type' FROM pr
+  WHERE pulls > 1 OR (n_pull < n AND n_pull > 0)
+UNION ALL SELECT 'unknown_industry_code', region_id, NULL, plan_row,
+  'unknown codes ' || array_to_string(list_sort(list(DISTINCT raw)), ',')
+  FROM codes WHERE lower(raw) NOT IN (SELECT code FROM known) GROUP BY region_id, plan_row
+"""

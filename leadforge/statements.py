@@ -6,7 +6,12 @@ is defined beside its query's code and collected here.
 
 from __future__ import annotations
 
-from leadforge.operators.allocation import BRANCH_BUDGETS_SQL, CAMPAIGN_TARGETS_SQL, REGION_QUOTA_SUMMARY_SQL
+from leadforge.operators.allocation import (
+    BRANCH_BUDGETS_SQL,
+    CAMPAIGN_TARGETS_SQL,
+    PLAN_CHECKS_SQL,
+    REGION_QUOTA_SUMMARY_SQL,
+)
 from leadforge.operators.details import (
     CONTACT_DETAIL_CHANGES_SQL,
     CURRENT_CONTACT_DETAILS_SQL,
@@ -125,4 +130,5 @@ STATEMENTS: dict[str, str] = {
     "request_leads": request_leads_sql(),
     "request_stream_leads": request_leads_sql(),
     "request_summary_by_manager": request_summary_by_manager_sql(),
+    "plan_checks": PLAN_CHECKS_SQL,
 }
