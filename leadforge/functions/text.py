@@ -81,12 +81,8 @@ def _lcs_bitvector(xs: Column, ys: Column, positions: Column, mask: Column, ly:
             F.lit(0).cast("long"),
             lambda acc, j: acc.bitwiseOR(F.when(F.element_at(ys, j + 1) == ch, _shl(one, j)).otherwise(0)),
         )
-        # Bind m once (a one-element transform) so its loop over y runs once per character.
-        def update(mm: Column) -> Column:
-            u = v.bitwiseAND(mm)
-            return (v + u).bitwiseOR(v - u).bitwiseAND(mask)
-
-        return F.element_at(F.transform(F.array(m), update), 1)
+        u = v.bitwiseAND(m)
+        return (v + u).bitwiseOR(v - u).bitwiseAND(mask)
 
     return ly - F.bit_count(F.aggregate(xs, mask, step))
 
