@@ -13,8 +13,6 @@ Data flow of one pull::
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,26 +29,35 @@ from leadforge.session import materialize
 LEAD_COLUMNS = [*TARGET, "company_id", "contact_id", "title_score", "pick_rank", "street", "zip"]
 
 
-@dataclass
 class CampaignInputs:
-    """The shared intermediate tables of one campaign run."""
+    """The shared intermediate tables of one campaign run.
+
+    Each is read by many branches of the downstream plans, so it is written once to the
+    checkpoint folder instead of being re-planned per use. The suppression result is built on
+    first use only, since some jobs never need it.
+    """
+
+    def __init__(self, targets: DataFrame, nearby: DataFrame, kept_plan, criteria: Criteria):
+        self.targets = targets
+        self.nearby = nearby
+        self.criteria = criteria
+        self._kept_plan = kept_plan
+        self._kept: DataFrame | None = None
 
-    targets: DataFrame
-    nearby: DataFrame
-    kept: DataFrame
-    criteria: Criteria
+    @property
+    def kept(self) -> DataFrame:
+        """Enriched contacts whose latest address survives suppression (contact_id, street, zip)."""
+        if self._kept is None:
+            self._kept = materialize(self._kept_plan())
+        return self._kept
 
     @classmethod
     def build(cls, tables, criteria: Criteria = DEFAULT) -> "CampaignInputs":
-        """Compute the shared tables once. Each is read by many branches of the downstream plans,
-        so it is written to the checkpoint folder instead of being re-planned per use."""
         return cls(
             targets=materialize(campaign_targets(tables.region_plan, tables.branches, criteria.budget)),
             nearby=materialize(branch_nearby_zips(tables.branches, tables.zip_centroids, criteria.radius_miles)),
-            kept=materialize(
-                contact_suppression(
-                    tables.contact_details, tables.customer_accounts, tables.prospects, criteria.address_threshold
-                )
+            kept_plan=lambda: contact_suppression(
+                tables.contact_details, tables.customer_accounts, tables.prospects, criteria.address_threshold
             ),
             criteria=criteria,
         )
