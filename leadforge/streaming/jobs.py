@@ -82,12 +82,39 @@ def _folder(spark: SparkSession, out_root: str | None, name: str) -> str:
 # -- intent alerts ----------------------------------------------------------------------------
 
 
+def _alert_state(key, batches, state):
+    """Per (company, topic): keep the earliest qualifying signal and the count; flag the row
+    emitted when the key is seen for the first time, which is the alert."""
+    import pandas as pd
+
+    first_us, first_id, n = state.get if state.exists else (None, None, 0)
+    is_new = not state.exists
+    for pdf in batches:
+        n += len(pdf)
+        best = pdf.sort_values(["received_us", "signal_id"]).iloc[0]
+        cand = (int(best.received_us), int(best.signal_id))
+        if first_us is None or cand < (first_us, first_id):
+            first_us, first_id = cand
+    state.update((first_us, first_id, n))
+    yield pd.DataFrame(
+        {
+            "company_id": [key[0]],
+            "topic": [key[1]],
+            "first_signal_id": [first_id],
+            "first_received_us": [first_us],
+            "signals": [n],
+            "is_new": [is_new],
+        }
+    )
+
+
 def run_intent_alerts(spark: SparkSession, base: str, out_root: str | None = None, criteria: Criteria = DEFAULT) -> BatchLog:
     """Alert once per (company, topic) when it first shows qualified intent.
 
-    Repeated signals are dropped within a 45-day watermark on received_at; the per-key state
-    (earliest signal, count) lives in the checkpointed state store. ``alerts`` holds each key
-    in the batch where it first appeared; ``state`` is the upsert log of the running values.
+    Repeated signals are dropped within a 45-day watermark on received_at. The per-key state
+    (earliest signal, count) lives in the checkpointed state store, and the key's first update
+    is flagged as its alert, so ``alerts`` gets each key once, in the batch where it first
+    appeared, without reading earlier output; ``state`` is the upsert log of running values.
     """
     out = _folder(spark, out_root, "intent_alerts")
     log = BatchLog(out)
@@ -106,21 +133,29 @@ def run_intent_alerts(spark: SparkSession, base: str, out_root: str | None = Non
         .dropDuplicatesWithinWatermark(["signal_id"])
         .join(companies, "company_id", "left_semi")
     )
-    state = signals.groupBy("company_id", F.lower(F.trim("topic")).alias("topic")).agg(
-        F.min(F.struct("received_at", "signal_id")).alias("first"), F.count(F.lit(1)).alias("signals")
+    keyed = signals.select(
+        "company_id", F.lower(F.trim("topic")).alias("topic"), "signal_id", F.unix_micros("received_at").alias("received_us")
+    )
+    state = keyed.groupBy("company_id", "topic").applyInPandasWithState(
+        _alert_state,
+        "company_id long, topic string, first_signal_id long, first_received_us long, signals long, is_new boolean",
+        "first_received_us long, first_signal_id long, signals long",
+        "update",
+        "NoTimeout",
     ).select(
         "company_id",
         "topic",
-        F.col("first.signal_id").alias("first_signal_id"),
-        F.col("first.received_at").alias("first_received_at"),
-        F.col("signals").cast("long").alias("signals"),
+        "first_signal_id",
+        F.timestamp_micros("first_received_us").alias("first_received_at"),
+        "signals",
+        "is_new",
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = log.read(batch.sparkSession, "state", batch.schema).where(F.col("batch_id") < batch_id)
-        fresh = batch.join(seen.select("company_id", "topic").distinct(), ["company_id", "topic"], "left_anti")
-        log.write(batch, batch_id, "state")
-        log.write(fresh, batch_id, "alerts")
+        batch = batch.persist()
+        log.write(batch.drop("is_new"), batch_id, "state")
+        log.write(batch.where("is_new").drop("is_new"), batch_id, "alerts")
+        batch.unpersist()
 
     _run(state, out, "update", handle)
     return log
