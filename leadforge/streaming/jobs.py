@@ -108,7 +108,13 @@ def _alert_state(key, batches, state):
     )
 
 
-def run_intent_alerts(spark: SparkSession, base: str, out_root: str | None = None, criteria: Criteria = DEFAULT) -> BatchLog:
+def run_intent_alerts(
+    spark: SparkSession,
+    base: str,
+    out_root: str | None = None,
+    criteria: Criteria = DEFAULT,
+    files_per_trigger: int | None = None,
+) -> BatchLog:
     """Alert once per (company, topic) when it first shows qualified intent.
 
     Repeated signals are dropped within a 45-day watermark on received_at. The per-key state
@@ -127,7 +133,7 @@ def run_intent_alerts(spark: SparkSession, base: str, out_root: str | None = Non
         & F.col("signal_date").between(F.lit(criteria.signal_start), F.lit(criteria.signal_end))
     )
     signals = (
-        stream_table(spark, base, "intent_signals")
+        stream_table(spark, base, "intent_signals", files_per_trigger)
         .where(F.coalesce(cond, F.lit(False)))
         .withWatermark("received_at", "45 days")
         .dropDuplicatesWithinWatermark(["signal_id"])

@@ -167,3 +167,24 @@ def test_month_delivery_is_replaced_on_rerun(spark, small):
     assert fill.count() == inputs.targets.count()
     if n:
         assert spark.read.csv(os.path.join(folder, "leads"), header=True).count() == n
+
+
+def test_alerts_once_across_batches(spark, small):
+    from leadforge.sources.tables import Tables
+
+    t = Tables(spark, small)
+    base = tempfile.mkdtemp(prefix="leadforge-alert-batches-")
+    t.companies.write.parquet(os.path.join(base, "companies.parquet"))
+    signals = t.intent_signals
+    cut = signals.selectExpr("percentile_approx(received_at, 0.5)").first()[0]
+    folder = os.path.join(base, "intent_signals.parquet")
+    signals.where(F.col("received_at") <= cut).coalesce(1).write.parquet(folder)
+    signals.where(F.col("received_at") > cut).coalesce(1).write.mode("append").parquet(folder)
+    log = streams.run_intent_alerts(spark, base, os.path.join(base, "out"), files_per_trigger=1)
+    alerts = log.read(spark, "alerts", streams_schema())
+    assert alerts.select("batch_id").distinct().count() == 2
+    keys = [(r.company_id, r.topic) for r in alerts.collect()]
+    assert len(keys) == len(set(keys))
+    final = log.latest(spark, "state", streams_schema(), ["company_id", "topic"])
+    assert set(keys) == {(r.company_id, r.topic) for r in final.collect()}
+    assert spark_rows(final) == spark_rows(streams.intent_alert_stream(spark, small))
