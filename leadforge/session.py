@@ -20,6 +20,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
@@ -27,22 +28,23 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder for checkpoints and run output, shared by every executor.
 
-    On a cluster this must be set to a folder every executor can reach. Only a local-mode
-    session without the setting gets a fresh private folder, so tests run anywhere.
+    It is the one that ``spark.checkpoint.dir`` names. A local session without that setting gets a
+    fresh private folder; a cluster without it is an error, as executors could not see each
+    other's files. Checkpoints that this function sets up are deleted when the application ends.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="leadforge-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not root:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            root = tempfile.mkdtemp(prefix="leadforge-ckpt-")
+        context.setCheckpointDir(root)
+        made = context._jvm.org.apache.hadoop.fs.Path(context.getCheckpointDir())
+        made.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(made)
+    return root or os.path.dirname(context.getCheckpointDir())
 
 
 def materialize(df: DataFrame) -> DataFrame:
