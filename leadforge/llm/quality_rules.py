@@ -33,30 +33,38 @@ def with_base_counts(docs: DataFrame) -> DataFrame:
     of them repeated.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    counted = docs.withColumn("_words", F.expr(_words("text"))).withColumns({
-        "n_words": F.size("_words").cast("long"),
+    lines = F.filter(F.split(text, "\n"), lambda line: F.trim(F.translate(line, WHITE, "")) != "")
+    counted = docs.withColumn("_words", F.expr(_bound(_words("text"), "w", f"struct(size(w) AS n, {_repeated('w')} AS repeated)")))
+    return counted.withColumns({
+        "n_words": F.col("_words.n").cast("long"),
         "word_chars": F.length(F.translate(text, WHITE, "")).cast("long"),
         "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-        "_lines": F.filter(F.split(text, "\n"), lambda line: F.trim(F.translate(line, WHITE, "")) != ""),
-        # A window's hash in the high bits and its place in the low ones: sorted, equal windows are neighbours.
-        "_windows": F.expr(
-            "array_sort(transform(sequence(0, greatest(size(_words) - 3, 0)), i ->"
-            " shiftleft(xxhash64(get(_words, i), get(_words, i + 1), get(_words, i + 2)), 24) + i))"
-        ),
-    })
-    same = "get(_words, cast({0} & 16777215 AS int) + {2}) = get(_words, cast({1} & 16777215 AS int) + {2})"
-    equal = " AND ".join(same.format("w", "get(_windows, i + 1)", k) for k in range(3))
+        "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
+        "n_repeat_words": F.col("_words.repeated").cast("long"),
+        "base_failed": F.expr("_words.n < 50 OR 100 * _words.repeated > 50 * _words.n"),
+    }).drop("_words")
+
+
+def _bound(value: str, name: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value``, evaluated once."""
+    return f"get(transform(array({value}), {name} -> {body}), 0)"
+
+
+def _repeated(w: str) -> str:
+    """SQL for the number of ``w``'s words in 3-word windows that occur twice or more."""
+    # A window's hash in the high bits and its place in the low ones: sorted, equal windows are neighbours.
+    windows = (
+        f"array_sort(transform(sequence(0, size({w}) - 3), i ->"
+        f" shiftleft(xxhash64(get({w}, i), get({w}, i + 1), get({w}, i + 2)), 24) + i))"
+    )
+    place, following = "cast(x & 16777215 AS int)", "cast(get(v, i + 1) & 16777215 AS int)"
+    equal = " AND ".join(f"get({w}, {place} + {k}) = get({w}, {following} + {k})" for k in range(3))
     pairs = (
-        f"filter(transform(_windows, (w, i) -> if(shiftright(w, 24) = shiftright(get(_windows, i + 1), 24) AND {equal},"
-        " array(w & 16777215, get(_windows, i + 1) & 16777215), null)), p -> p IS NOT NULL)"
+        f"flatten(filter(transform(v, (x, i) -> if(shiftright(x, 24) = shiftright(get(v, i + 1), 24) AND {equal},"
+        f" array({place}, {following}), null)), p -> p IS NOT NULL))"
     )
-    repeated = counted.withColumn("_starts", F.expr(f"if(n_words < 4, array(), flatten({pairs}))"))
-    return repeated.withColumns({
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": F.expr(
-            "cast(size(array_distinct(concat(_starts, transform(_starts, s -> s + 1), transform(_starts, s -> s + 2)))) AS long)"
-        ),
-    }).withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")).drop("_words", "_lines", "_windows", "_starts")
+    covered = "size(array_distinct(concat(s, transform(s, p -> p + 1), transform(s, p -> p + 2))))"
+    return f"if(size({w}) < 4, 0, {_bound(windows, 'v', _bound(pairs, 's', covered))})"
 
 
 def _text_key(host: str) -> dict[str, Column]:
@@ -96,5 +104,7 @@ def judged(docs: DataFrame, host: str = "source", min_left: float = 0.3, **limit
     keyed = keyed.withColumn("clean_text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(left))
     n_left = F.when(F.col("_removed").isNull(), F.col("n_words")).otherwise(F.size(F.expr(_words("clean_text"))))
     keyed = keyed.withColumn("n_removed_words", F.col("n_words") - n_left)
-    kept = ~F.col("base_failed") & (F.col("n_words") - F.col("n_removed_words") >= min_left * F.col("n_words"))
+    # One comparison, so that a filter on it is not taken apart and the counts are not computed again for it.
+    needed = F.when(F.col("base_failed"), F.col("n_words") + 1).otherwise(min_left * F.col("n_words"))
+    kept = F.col("n_words") - F.col("n_removed_words") >= needed
     return keyed.withColumn("kept", kept).drop(*_KEY, "_removed")
