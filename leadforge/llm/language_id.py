@@ -37,7 +37,7 @@ def codewords(languages: int) -> np.ndarray:
     """A codeword of -1 and 1 per language: all different splits for few languages, else random ones far apart."""
     if languages <= 6:
         splits = np.arange(1, 1 << max(0, languages - 1))
-        return np.array([[1 if s >> k & 1 else -1 for s in splits] for k in range(languages)]).reshape(languages, -1)
+        return np.array([[1 if s >> k & 1 else -1 for s in splits] for k in range(languages)]).reshape(languages, len(splits))
     random, bits = np.random.default_rng(3), int(np.ceil(10 * np.log2(languages)))
     drawn = [random.choice([-1, 1], (languages, bits)) for _ in range(50)]
     return min(drawn, key=lambda code: (code @ code.T - np.eye(languages) * bits).max())

@@ -72,15 +72,14 @@ def _text_key(host: str) -> dict[str, Column]:
 
 
 def frequent_lines(docs: DataFrame, host: str = "source", min_documents: int = 20, max_share: float = 0.002) -> DataFrame:
-    """For each distinct text of a host that has lines above the limits: those lines' hashes and words.
+    """For each distinct text of a host that has lines above the limits: those lines' hashes.
 
-    Lines are compared in lower case with white space collapsed. Columns: ``_host``, ``_text`` (hash),
-    ``_removed`` (hashes of the lines), ``n_removed_words``.
+    Lines are compared in lower case with white space collapsed. Columns: ``_host``, ``_text`` (hash) and
+    ``_removed`` (hashes of the lines).
     """
-    texts = docs.where("text IS NOT NULL").select(*(c.alias(n) for n, c in _text_key(host).items()), "text")
-    lines = texts.select(*_KEY, F.explode(F.expr(f"array_distinct(transform(split(text, '\n'), line -> {_line('line')}))")).alias("l"))
-    lines = lines.select(*_KEY, F.xxhash64("l").alias("line"), F.size(F.split("l", " ")).alias("words")).where("line <> xxhash64('')")
-    seen = lines.groupBy("_host", "line", "_text").agg(F.max("words").alias("words"))
+    texts = docs.where("text IS NOT NULL").select(*(c.alias(n) for n, c in _text_key(host).items()), _hashed_lines().alias("_lines"))
+    lines = texts.select(*_KEY, F.explode(F.array_distinct("_lines")).alias("l")).select(*_KEY, F.col("l.line").alias("line"))
+    seen = lines.where("line <> xxhash64('')").distinct()
     counts = seen.groupBy("_host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > min_documents)
     hosts = texts.groupBy(*_KEY).agg(F.lit(1)).groupBy("_host").agg(F.count("*").alias("all_documents"))
     above = counts.join(hosts, "_host").where(F.col("documents") > max_share * F.col("all_documents")).select("_host", "line")
@@ -91,6 +90,12 @@ def _line(line: str) -> str:
     return f"trim(regexp_replace(lower({line}), '[\\\\x20\\\\x09-\\\\x0D]+', ' '))"
 
 
+def _hashed_lines() -> Column:
+    """The hash and the number of words of each line of ``text``."""
+    line = _bound(_line("line"), "l", "struct(xxhash64(l) AS line, size(split(l, ' ')) AS words)")
+    return F.expr(f"transform(split(text, '\n'), line -> {line})")
+
+
 def judged(docs: DataFrame, host: str = "source", min_left: float = 0.3, **limits: float) -> DataFrame:
     """``docs`` with the base counts, the text that is left without frequent lines, and the verdict.
 
@@ -99,12 +104,12 @@ def judged(docs: DataFrame, host: str = "source", min_left: float = 0.3, **limit
     without id are judged each; a null host counts as one host. Input columns of these names are replaced.
     """
     found = frequent_lines(docs, host, **limits)
-    keyed = with_base_counts(docs).withColumns(_text_key(host)).join(found, _KEY, "left")
+    keyed = with_base_counts(docs).withColumns({**_text_key(host), "_lines": _hashed_lines()}).join(found, _KEY, "left")
     left = F.expr(f"array_join(filter(split(text, '\n'), line -> NOT array_contains(_removed, xxhash64({_line('line')}))), '\n')")
     keyed = keyed.withColumn("clean_text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(left))
-    n_left = F.when(F.col("_removed").isNull(), F.col("n_words")).otherwise(F.size(F.expr(_words("clean_text"))))
-    keyed = keyed.withColumn("n_removed_words", F.col("n_words") - n_left)
+    removed = F.expr("aggregate(filter(_lines, l -> array_contains(_removed, l.line)), 0L, (n, l) -> n + l.words)")
+    keyed = keyed.withColumn("n_removed_words", F.coalesce(removed, F.lit(0)))
     # One comparison, so that a filter on it is not taken apart and the counts are not computed again for it.
     needed = F.when(F.col("base_failed"), F.col("n_words") + 1).otherwise(min_left * F.col("n_words"))
     kept = F.col("n_words") - F.col("n_removed_words") >= needed
-    return keyed.withColumn("kept", kept).drop(*_KEY, "_removed")
+    return keyed.withColumn("kept", kept).drop(*_KEY, "_lines", "_removed")

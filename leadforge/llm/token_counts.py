@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 CHUNK_CHARS = 1 << 16
 #: Compiled transitions and counted units kept by a worker; beyond them it compiles anew.
-MAX_TRANSITIONS, MAX_UNITS = 1_000_000, 400_000
+MAX_TRANSITIONS, MAX_UNITS = 1_000_000, 300_000
 _UNITS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _CHAR_BITS, _CHANGE_BITS, _CHANGE_ZERO = 21, 8, 128
 
