@@ -153,7 +153,8 @@ def near_duplicates(
     Returns ``doc_id`` (long), ``fingerprint`` (16 lowercase hex digits) and ``component_id``, the smallest
     id that it reaches over links of at most ``max_bits`` differing bits, its own included. Texts
     without words have fingerprint 0 and are linked like others. Rows without an id link nothing
-    and have a null component. Repeated rows are returned each. Other columns are not read.
+    and have a null component. Repeated rows are returned each. Other columns are not read. A task
+    searches groups of at most ``max_group`` fingerprints; it should be in the thousands.
     """
     found = with_fingerprints(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), shingle_words, to="print")
     found = materialize(found.select("doc_id", "print"))

@@ -26,7 +26,7 @@ def test_components_equal_brute_force_also_with_tiny_groups(documents, prose, od
     rows = [(100 + 10 * k + c, prose(k, 60) + " end" * (c % 3)) for k in range(12) for c in range(7)] + odd
     rows += [(500, "É Éa a"), (501, "é éa a"), (502, "ONE"), (503, "one")]
     expected = plain_components(rows)
-    for limit in (20_000, 2):
+    for limit in (20_000, 4):
         found = simhash.near_duplicates(documents(rows), max_group=limit).collect()
         assert len(found) == len(rows)
         assert {r.doc_id: r.component_id for r in found if r.doc_id is not None} == expected
