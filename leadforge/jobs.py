@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadforge.operators import allocation, details, geo, search, suppression, titles
-from leadforge.params import DEFAULT
+from leadforge.params import DEFAULT, Criteria
 from leadforge.plans import leads, reports, requests
+from leadforge.session import materialize, run_folder
 from leadforge.sources import responses
+from leadforge.sources.files import deliver_campaign
 from leadforge.sources.tables import Tables
 
 
@@ -196,8 +198,19 @@ def intent_leads(spark: SparkSession, path: str) -> DataFrame:
     return leads.intent_leads(*_inputs(spark, path))
 
 
-def monthly_lead_campaign(spark: SparkSession, path: str) -> DataFrame:
-    return leads.monthly_lead_campaign(*_inputs(spark, path))
+def _delivered(spark: SparkSession, path: str, out_root: str | None, criteria: Criteria) -> tuple[DataFrame, DataFrame]:
+    """The month's leads, bare and with their details, after writing them with their fill report."""
+    t = _t(spark, path)
+    inp = leads.CampaignInputs.build(t, criteria)
+    campaign = materialize(leads.monthly_lead_campaign(t, inp))
+    detailed = materialize(leads.lead_details(campaign, t.contact_details))
+    deliver_campaign(detailed, leads.fill_report(inp.targets, campaign), out_root or run_folder(spark, "campaign"), criteria.month)
+    return campaign, detailed
+
+
+def monthly_lead_campaign(spark: SparkSession, path: str, out_root: str | None = None, criteria: Criteria = DEFAULT) -> DataFrame:
+    """Pull the month's leads and deliver them as CSV, with a fill report, to the month's folder in ``out_root``."""
+    return _delivered(spark, path, out_root, criteria)[0]
 
 
 def fill_report(spark: SparkSession, path: str) -> DataFrame:
@@ -206,12 +219,12 @@ def fill_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cross_target_leads(spark: SparkSession, path: str) -> DataFrame:
-    return leads.cross_target_leads(monthly_lead_campaign(spark, path))
+    return leads.cross_target_leads(leads.monthly_lead_campaign(*_inputs(spark, path)))
 
 
-def lead_file_export(spark: SparkSession, path: str) -> DataFrame:
-    t, inp = _inputs(spark, path)
-    return leads.lead_details(leads.monthly_lead_campaign(t, inp), t.contact_details)
+def lead_file_export(spark: SparkSession, path: str, out_root: str | None = None, criteria: Criteria = DEFAULT) -> DataFrame:
+    """Deliver the month's leads and return the rows of the delivered file."""
+    return _delivered(spark, path, out_root, criteria)[1]
 
 
 def territory_supply(spark: SparkSession, path: str) -> DataFrame:
@@ -227,8 +240,9 @@ def request_matches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def request_leads(spark: SparkSession, path: str) -> DataFrame:
-    t, inp = _inputs(spark, path)
-    return requests.request_leads(t, inp.kept, DEFAULT)
+    t = _t(spark, path)
+    kept = materialize(suppression.contact_suppression(t.contact_details, t.customer_accounts, t.prospects))
+    return requests.request_leads(t, kept, DEFAULT)
 
 
 def request_summary_by_manager(spark: SparkSession, path: str) -> DataFrame:

@@ -74,20 +74,16 @@ def match_addresses(
     Returns those columns plus ``score``. With ``prune``, pairs whose token sets make the
     threshold unreachable are skipped before scoring (an exact bound, no match is lost).
     """
-    lk = left.withColumn("__ltok", first_token("l_street")).where(
-        F.col("__ltok").isNotNull() & F.col("l_zip").isNotNull()
-    )
-    rk = right.withColumn("__rtok", first_token("r_street")).where(
-        F.col("__rtok").isNotNull() & F.col("r_zip").isNotNull()
-    )
-    pairs = lk.join(rk, (F.col("l_zip") == F.col("r_zip")) & (F.col("__ltok") == F.col("__rtok"))).drop(
-        "__ltok", "__rtok"
-    )
+    # Each distinct address is paired once, however many contacts or accounts share it.
+    l_places = left.select("l_street", "l_zip").distinct().withColumn("token", first_token("l_street"))
+    r_places = right.select("r_street", "r_zip").distinct().withColumn("token", first_token("r_street"))
+    pairs = l_places.join(r_places.withColumnRenamed("r_zip", "l_zip"), ["l_zip", "token"]).drop("token")
     streets = pairs.select("l_street", "r_street").distinct()
     if prune:
         streets = _prune_unreachable(streets, threshold)
     scored = score_pairs(streets, "l_street", "r_street", "score").where(F.col("score") >= threshold)
-    return pairs.join(scored, ["l_street", "r_street"])
+    matches = pairs.join(scored, ["l_street", "r_street"]).withColumn("r_zip", F.col("l_zip"))
+    return left.join(matches, ["l_street", "l_zip"]).join(right, ["r_street", "r_zip"])
 
 
 def _prune_unreachable(streets: DataFrame, threshold: int) -> DataFrame:
@@ -210,7 +206,7 @@ def customer_penetration_by_branch(
         "is_customer", F.lit(1)
     )
     near = branch_nearby_zips(branches, centroids, radius).select("branch_id", F.col("zip").alias("l_zip"))
-    counted = active.join(F.broadcast(near), "l_zip").join(customer_ids, "company_id", "left")
+    counted = active.join(near, "l_zip").join(customer_ids, "company_id", "left")
     per = counted.groupBy("branch_id").agg(
         F.countDistinct("company_id").alias("companies"),
         F.countDistinct(F.when(F.col("is_customer") == 1, F.col("company_id"))).alias("customers"),

@@ -11,6 +11,7 @@ TARGET = ["region_id", "branch_id", "plan_row"]
 
 @dataclass(frozen=True)
 class Criteria:
+    month: str = "2022-11"
     budget: int = 2000
     radius_miles: float = 50.0
     title_threshold: int = 75

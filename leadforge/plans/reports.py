@@ -222,7 +222,7 @@ def _nearby_active_companies(tables, criteria: Criteria) -> DataFrame:
     active = tables.companies.where(~F.col("is_defunct") & (F.col("country") == "US")).select(
         "company_id", "industry_code", normalize_zip("hq_zip").alias("zip")
     )
-    return active.join(F.broadcast(near.select("branch_id", "zip")), "zip")
+    return active.join(near.select("branch_id", "zip"), "zip")
 
 
 def branch_industry_mix(tables, criteria: Criteria = DEFAULT) -> DataFrame:
@@ -248,7 +248,7 @@ def branch_intent_heat(tables, criteria: Criteria = DEFAULT) -> DataFrame:
     s = qualified_signals(tables.intent_signals, tables.companies, criteria, topic_test=False).select(
         "signal_id", "company_id", "signal_score", F.lower(F.trim("topic")).alias("topic"), normalize_zip("hq_zip").alias("zip")
     )
-    per = s.join(F.broadcast(near.select("branch_id", "zip")), "zip").groupBy("branch_id", "topic").agg(
+    per = s.join(near.select("branch_id", "zip"), "zip").groupBy("branch_id", "topic").agg(
         F.countDistinct("signal_id").alias("signals"),
         F.countDistinct("company_id").alias("companies"),
         F.avg("signal_score").alias("avg_score"),
@@ -273,7 +273,7 @@ def territory_reach_estimate(tables, criteria: Criteria = DEFAULT, rsd: float =
         "contact_id",
         F.explode(F.array_distinct(F.array(normalize_zip("person_zip"), normalize_zip("hq_zip")))).alias("zip"),
     ).where(F.col("zip").isNotNull())
-    per = el.join(F.broadcast(near.select("branch_id", "zip")), "zip").groupBy("branch_id").agg(
+    per = el.join(near.select("branch_id", "zip"), "zip").groupBy("branch_id").agg(
         F.approx_count_distinct("contact_id", rsd).alias("n")
     )
     branches = branch_centroids(tables.branches, tables.zip_centroids).select("branch_id").distinct()
@@ -407,7 +407,7 @@ def suppression_rate_by_branch(tables, criteria: Criteria = DEFAULT) -> DataFram
         F.max((F.col("list") == "billing").cast("int")).alias("b"),
     )
     per = (
-        addr.join(F.broadcast(near.select("branch_id", "zip")), "zip")
+        addr.join(near.select("branch_id", "zip"), "zip")
         .join(pairs, "contact_id", "left")
         .groupBy("branch_id")
         .agg(

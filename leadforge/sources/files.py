@@ -14,10 +14,13 @@ from pyspark.sql import types as T
 
 from leadforge.sources.tables import SCHEMAS
 
+#: Options that keep values as they are: blanks at the ends, line breaks and quotes, which are doubled.
+CSV = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "multiLine": True}
+
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a CSV export of input table ``name`` (header row) with the table's declared schema."""
-    return spark.read.csv(path, header=True, schema=SCHEMAS[name], mode="FAILFAST")
+    return spark.read.csv(path, header=True, schema=SCHEMAS[name], mode="FAILFAST", enforceSchema=False, **CSV)
 
 
 def read_region_plan(spark: SparkSession, path: str) -> DataFrame:
@@ -39,30 +42,35 @@ def flat_for_csv(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> bool:
-    """Write ``df`` as CSV with a header row and no index column; nothing when it is empty.
+    """Write ``df`` as CSV with a header row and no index column; returns whether it had rows.
 
-    Returns whether a file was written. ``single_file`` coalesces to one part file, meant for
-    deliveries of bounded size (a month's leads are capped by the budget).
+    An empty ``df`` writes nothing, unless ``path`` holds an earlier delivery: that is replaced by a
+    file with the header alone. ``single_file`` coalesces to one part file, meant for deliveries of
+    bounded size (a month's leads are capped by the budget).
     """
     flat = flat_for_csv(df)
-    if flat.isEmpty():
-        return False
-    out = flat.coalesce(1) if single_file else flat
-    out.write.mode("overwrite").option("header", True).csv(path)
-    return True
+    filled = not flat.isEmpty()
+    if filled or _exists(df.sparkSession, path):
+        out = flat.coalesce(1) if single_file else flat
+        out.write.mode("overwrite").options(header=True, **{k: v for k, v in CSV.items() if k != "multiLine"}).csv(path)
+    return filled
 
 
 def deliver_campaign(leads: DataFrame, fill: DataFrame, out_root: str, month: str) -> str:
     """Write one month's lead list and its fill report under ``out_root/month=<month>/``.
 
-    Both are replaced on a rerun. The leads are written once to a checkpointed copy first so
-    the CSV and the report come from the same rows.
+    Both are replaced on a rerun. For a report of the very rows delivered, build ``leads`` and
+    ``fill`` from one materialized campaign.
     """
     folder = os.path.join(out_root, f"month={month}")
-    leads = leads.checkpoint(eager=True)
     write_csv(leads, os.path.join(folder, "leads"))
-    fill.coalesce(1).write.mode("overwrite").option("header", True).csv(os.path.join(folder, "fill_report"))
+    write_csv(fill, os.path.join(folder, "fill_report"))
     return folder
 
 

@@ -1,7 +1,7 @@
 """Stored provider responses: flatten JSON bodies into rows, set failures aside.
 
-Bodies are parsed with ``from_json`` against declared response schemas (no inference, no Python
-parsing). A body that does not parse is recognised by the corrupt-record column and goes to a
+Bodies are parsed as variants, and each field is read with its declared type: a value of another type
+is converted or null, and costs nothing else of its page. A body that does not parse goes to a
 quarantine output instead of silently producing nothing. Arrays become rows with ``posexplode``
 so the 0-based position of each hit survives as its arrival order.
 """
@@ -10,131 +10,68 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_CORRUPT = "_corrupt_record"
 
-_COMPANY = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+def _parsed(body: Column) -> Column:
+    """The body as a variant, or null if it is not one whole JSON value.
 
-CONTACT_HIT = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("jobTitle", T.StringType()),
-        T.StructField("hasEmail", T.BooleanType()),
-        T.StructField("hasMobilePhone", T.BooleanType()),
-        T.StructField("contactAccuracyScore", T.IntegerType()),
-        T.StructField("company", _COMPANY),
-    ]
-)
-
-SIGNAL_HIT = T.StructType(
-    [
-        T.StructField("company", _COMPANY),
-        T.StructField("topic", T.StringType()),
-        T.StructField("signalScore", T.IntegerType()),
-        T.StructField("audienceStrength", T.StringType()),
-        T.StructField("signalDate", T.StringType()),
-    ]
-)
-
-ENRICHED_PERSON = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("street", T.StringType()),
-        T.StructField("zipCode", T.StringType()),
-        T.StructField("jobTitle", T.StringType()),
-        T.StructField("company", _COMPANY),
-    ]
-)
-
-
-def _envelope(data_type: T.DataType) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("success", T.BooleanType()),
-            T.StructField("error", T.StringType()),
-            T.StructField("data", data_type),
-            T.StructField(_CORRUPT, T.StringType()),
-        ]
-    )
-
-
-SEARCH_BODY = _envelope(T.ArrayType(CONTACT_HIT))
-INTENT_BODY = _envelope(T.ArrayType(SIGNAL_HIT))
-ENRICH_BODY = _envelope(
-    T.StructType(
-        [
-            T.StructField(
-                "result",
-                T.ArrayType(
-                    T.StructType(
-                        [
-                            T.StructField("input", T.StructType([T.StructField("personid", T.StringType())])),
-                            T.StructField("data", T.ArrayType(ENRICHED_PERSON)),
-                        ]
-                    )
-                ),
-            )
-        ]
-    )
-)
-ERROR_BODY = _envelope(T.StringType())
+    The parser stops at the end of the first value. A body with anything behind it breaks at least
+    one of the two wrappers.
+    """
+    wrapped = [F.try_parse_json(F.concat(F.lit(before), body, F.lit(after))) for before, after in (('{"b":', "}"), ("[", "]"))]
+    return F.when(wrapped[0].isNotNull() & wrapped[1].isNotNull(), F.try_parse_json(body))
 
 
-def _parse(body: Column, schema: T.StructType) -> Column:
-    return F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+def _ok(responses: DataFrame, endpoint: str) -> DataFrame:
+    return responses.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200))
 
 
-def _valid_json(body: Column) -> Column:
-    """True when the body parses as a JSON object."""
-    parsed = _parse(body, ERROR_BODY)
-    return parsed.isNotNull() & parsed[_CORRUPT].isNull()
+def _elements(responses: DataFrame, path: str) -> DataFrame:
+    """One row per element of the array at ``path``, as it came: a field of an odd type loses nothing else."""
+    parsed = responses.select("response_id", "fetched_at", _parsed(F.col("body")).alias("json"))
+    items = F.try_variant_get("json", path, "array<variant>")
+    return parsed.select("response_id", "fetched_at", "json", F.posexplode(items).alias("position", "item"))
 
 
-def _ok(responses: DataFrame, endpoint: str) -> DataFrame:
-    return responses.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200))
+def _field(path: str, kind: str) -> Column:
+    """A field of an element, or null where it is absent or does not fit ``kind``."""
+    return F.try_variant_get("item", f"$.{path}", kind)
 
 
 def search_page_hits(responses: DataFrame) -> DataFrame:
     """One row per hit of each successful contact search page, keyed by (response_id, position)."""
-    parsed = _ok(responses, "search/contact").select("response_id", "fetched_at", _parse(F.col("body"), SEARCH_BODY).alias("j"))
-    hits = parsed.where(F.col(f"j.{_CORRUPT}").isNull()).select(
-        "response_id", "fetched_at", F.posexplode("j.data").alias("position", "h")
-    )
+    hits = _elements(_ok(responses, "search/contact"), "$.data")
     return hits.select(
         "response_id",
         F.col("position").cast("int").alias("position"),
-        F.col("h.id").alias("contact_id"),
-        F.col("h.jobTitle").alias("job_title"),
-        F.col("h.hasEmail").alias("has_email"),
-        F.col("h.hasMobilePhone").alias("has_mobile"),
-        F.col("h.contactAccuracyScore").alias("accuracy"),
-        F.col("h.company.id").alias("company_id"),
-        F.col("h.company.name").alias("company_name"),
+        _field("id", "bigint").alias("contact_id"),
+        _field("jobTitle", "string").alias("job_title"),
+        _field("hasEmail", "boolean").alias("has_email"),
+        _field("hasMobilePhone", "boolean").alias("has_mobile"),
+        _field("contactAccuracyScore", "int").alias("accuracy"),
+        _field("company.id", "bigint").alias("company_id"),
+        _field("company.name", "string").alias("company_name"),
         "fetched_at",
     )
 
 
 def quarantined_responses(responses: DataFrame) -> DataFrame:
     """Responses whose body is not valid JSON: kept aside with their raw body for inspection."""
-    return responses.where(~_valid_json(F.col("body"))).select("response_id", "endpoint", "status_code", "body", "fetched_at")
+    return responses.where(_parsed(F.col("body")).isNull()).select("response_id", "endpoint", "status_code", "body", "fetched_at")
 
 
 def intent_page_signals(responses: DataFrame) -> DataFrame:
     """One row per signal of each successful intent search page."""
-    parsed = _ok(responses, "search/intent").select("response_id", "fetched_at", _parse(F.col("body"), INTENT_BODY).alias("j"))
-    hits = parsed.where(F.col(f"j.{_CORRUPT}").isNull()).select(
-        "response_id", "fetched_at", F.posexplode("j.data").alias("position", "h")
-    )
+    hits = _elements(_ok(responses, "search/intent"), "$.data")
     return hits.select(
         "response_id",
         F.col("position").cast("int").alias("position"),
-        F.col("h.company.id").alias("company_id"),
-        F.col("h.company.name").alias("company_name"),
-        F.col("h.topic").alias("topic"),
-        F.col("h.signalScore").alias("signal_score"),
-        F.col("h.audienceStrength").alias("audience_strength"),
-        F.when(F.col("h.signalDate").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date("h.signalDate", "yyyy-MM-dd")).alias(
+        _field("company.id", "bigint").alias("company_id"),
+        _field("company.name", "string").alias("company_name"),
+        _field("topic", "string").alias("topic"),
+        _field("signalScore", "int").alias("signal_score"),
+        _field("audienceStrength", "string").alias("audience_strength"),
+        F.when(_field("signalDate", "string").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(_field("signalDate", "string"), "yyyy-MM-dd")).alias(
             "signal_date"
         ),
         "fetched_at",
@@ -143,25 +80,16 @@ def intent_page_signals(responses: DataFrame) -> DataFrame:
 
 def enrichment_records(responses: DataFrame) -> DataFrame:
     """One row per person in the first result of each successful enrichment response."""
-    parsed = _ok(responses, "enrich/contact").select("response_id", "fetched_at", _parse(F.col("body"), ENRICH_BODY).alias("j"))
-    first = parsed.where(F.col(f"j.{_CORRUPT}").isNull()).select(
-        "response_id", "fetched_at", F.get(F.col("j.data.result"), 0).alias("r")
-    )
-    rows = first.select(
-        "response_id",
-        "fetched_at",
-        F.col("r.input.personid").try_cast("long").alias("requested_id"),
-        F.posexplode("r.data").alias("position", "p"),
-    )
+    rows = _elements(_ok(responses, "enrich/contact"), "$.data.result[0].data")
     return rows.select(
         "response_id",
         F.col("position").cast("int").alias("position"),
-        "requested_id",
-        F.col("p.id").alias("contact_id"),
-        F.col("p.street").alias("street"),
-        F.col("p.zipCode").alias("zip"),
-        F.col("p.jobTitle").alias("job_title"),
-        F.col("p.company.id").alias("company_id"),
+        F.try_variant_get("json", "$.data.result[0].input.personid", "bigint").alias("requested_id"),
+        _field("id", "bigint").alias("contact_id"),
+        _field("street", "string").alias("street"),
+        _field("zipCode", "string").alias("zip"),
+        _field("jobTitle", "string").alias("job_title"),
+        _field("company.id", "bigint").alias("company_id"),
         "fetched_at",
     )
 
@@ -169,10 +97,10 @@ def enrichment_records(responses: DataFrame) -> DataFrame:
 def failed_responses(responses: DataFrame) -> DataFrame:
     """Responses carrying an error instead of data, with the reason and the error text."""
     parsed = responses.select(
-        "response_id", "endpoint", "status_code", "fetched_at", _parse(F.col("body"), ERROR_BODY).alias("j")
-    ).withColumn("valid", F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull())
+        "response_id", "endpoint", "status_code", "fetched_at", _parsed(F.col("body")).alias("json")
+    ).withColumn("valid", F.col("json").isNotNull())
     failed = parsed.where(
-        (F.col("status_code") != 200) | ~F.col("valid") | (F.col("valid") & (F.col("j.success") == F.lit(False)))
+        (F.col("status_code") != 200) | ~F.col("valid") | ~F.coalesce(F.try_variant_get("json", "$.success", "boolean"), F.lit(True))
     )
     reason = (
         F.when(~F.col("valid"), "invalid_json")
@@ -185,7 +113,7 @@ def failed_responses(responses: DataFrame) -> DataFrame:
         "endpoint",
         "status_code",
         reason.alias("reason"),
-        F.when(F.col("valid"), F.col("j.error")).alias("error"),
+        F.try_variant_get("json", "$.error", "string").alias("error"),
         "fetched_at",
     )
 

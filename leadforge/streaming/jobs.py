@@ -83,26 +83,26 @@ def _folder(spark: SparkSession, out_root: str | None, name: str) -> str:
 
 
 def _alert_state(key, batches, state):
-    """Per (company, topic): keep the earliest qualifying signal and the count; flag the row
+    """Per (company, topic): keep the earliest qualifying signal and the ids seen; flag the row
     emitted when the key is seen for the first time, which is the alert."""
     import pandas as pd
 
-    first_us, first_id, n = state.get if state.exists else (None, None, 0)
-    is_new = not state.exists
+    first_us, first_id, seen = state.get if state.exists else (None, None, [])
+    is_new, seen = not state.exists, set(seen)
     for pdf in batches:
-        n += len(pdf)
+        seen.update(pdf.signal_id.tolist())
         best = pdf.sort_values(["received_us", "signal_id"]).iloc[0]
         cand = (int(best.received_us), int(best.signal_id))
         if first_us is None or cand < (first_us, first_id):
             first_us, first_id = cand
-    state.update((first_us, first_id, n))
+    state.update((first_us, first_id, sorted(seen)))
     yield pd.DataFrame(
         {
             "company_id": [key[0]],
             "topic": [key[1]],
             "first_signal_id": [first_id],
             "first_received_us": [first_us],
-            "signals": [n],
+            "signals": [len(seen)],
             "is_new": [is_new],
         }
     )
@@ -117,8 +117,8 @@ def run_intent_alerts(
 ) -> BatchLog:
     """Alert once per (company, topic) when it first shows qualified intent.
 
-    Repeated signals are dropped within a 45-day watermark on received_at. The per-key state
-    (earliest signal, count) lives in the checkpointed state store, and the key's first update
+    Signals count however late they arrive, and repeated ones count once. The per-key state
+    (earliest signal, ids seen) lives in the checkpointed state store, and the key's first update
     is flagged as its alert, so ``alerts`` gets each key once, in the batch where it first
     appeared, without reading earlier output; ``state`` is the upsert log of running values.
     """
@@ -135,8 +135,6 @@ def run_intent_alerts(
     signals = (
         stream_table(spark, base, "intent_signals", files_per_trigger)
         .where(F.coalesce(cond, F.lit(False)))
-        .withWatermark("received_at", "45 days")
-        .dropDuplicatesWithinWatermark(["signal_id"])
         .join(companies, "company_id", "left_semi")
     )
     keyed = signals.select(
@@ -145,7 +143,7 @@ def run_intent_alerts(
     state = keyed.groupBy("company_id", "topic").applyInPandasWithState(
         _alert_state,
         "company_id long, topic string, first_signal_id long, first_received_us long, signals long, is_new boolean",
-        "first_received_us long, first_signal_id long, signals long",
+        "first_received_us long, first_signal_id long, seen array<long>",
         "update",
         "NoTimeout",
     ).select(
