@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job or missing data folder; jobs: {', '.join(available())}")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"leadforge-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"leadforge-{args.job}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
     df = getattr(jobs, args.job)(spark, args.data)
     if not args.out:
         df.show(20, truncate=False)
