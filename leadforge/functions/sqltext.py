@@ -94,3 +94,8 @@ FROM s7
 
 def first_token_sql(col: str) -> str:
     return f"nullif(regexp_extract(trim({col}), '^(\\S+)', 1), '')"
+
+
+def latest_by_sql(table: str, key: str, order: str) -> str:
+    """SQL for the first row of each ``key`` of ``table`` in ``order``."""
+    return f"SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"

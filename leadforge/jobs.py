@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadforge.operators import allocation, details, geo, search, suppression, titles
+from leadforge.operators import allocation, details, directory, geo, search, suppression, titles
 from leadforge.params import DEFAULT, Criteria
-from leadforge.plans import leads, reports, requests
+from leadforge.plans import leads, months, reports, requests
 from leadforge.session import materialize, run_folder
 from leadforge.sources import responses
-from leadforge.sources.files import deliver_campaign
+from leadforge.sources.files import append_version, deliver_campaign, last_version, write_csv
 from leadforge.sources.tables import Tables
 
 
@@ -227,6 +227,59 @@ def lead_file_export(spark: SparkSession, path: str, out_root: str | None = None
     return _delivered(spark, path, out_root, criteria)[1]
 
 
+def quarter_campaign(spark: SparkSession, path: str, out_root: str | None = None, settings: tuple[Criteria, ...] = months.QUARTER) -> DataFrame:
+    """Pull several months in turn, each with its own settings, and deliver each to its own folder in ``out_root``."""
+    return months.consecutive_campaigns(_t(spark, path), settings, out_root or run_folder(spark, "quarter"))
+
+
+def campaign_month_diff(spark: SparkSession, path: str) -> DataFrame:
+    """This month's leads who were delivered in an earlier month."""
+    t, inp = _inputs(spark, path)
+    return months.repeated_leads(materialize(leads.monthly_lead_campaign(t, inp)), t.delivered_leads, DEFAULT.month)
+
+
+def enrichment_worklist(spark: SparkSession, path: str) -> DataFrame:
+    """Contacts whose details should be fetched next."""
+    return months.enrichment_worklist(*_inputs(spark, path))
+
+
+def campaign_scenarios(spark: SparkSession, path: str) -> DataFrame:
+    """The month's campaign under other settings, target by target."""
+    return months.campaign_scenarios(_t(spark, path), months.SCENARIOS)
+
+
+def marketing_upload(spark: SparkSession, path: str, out_root: str | None = None) -> DataFrame:
+    """Write the month's leads for the marketing tool, and those without an e-mail address apart from them."""
+    t, inp = _inputs(spark, path)
+    found = materialize(months.with_email(materialize(leads.monthly_lead_campaign(t, inp)), t.contact_details))
+    upload = materialize(months.marketing_upload(found))
+    folder = f"{out_root or run_folder(spark, 'marketing')}/month={DEFAULT.month}"
+    write_csv(upload, f"{folder}/upload")
+    write_csv(found.where("email IS NULL"), f"{folder}/without_email")
+    return upload
+
+
+def lead_conversion(spark: SparkSession, path: str) -> DataFrame:
+    """How many delivered leads later became customers."""
+    t = _t(spark, path)
+    return months.lead_conversion(t.delivered_leads, t.contact_details, t.customer_accounts)
+
+
+def directory_refresh(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """Merge stored search responses into the directory ``table``, which starts as the folder's contacts.
+
+    Each change adds a version to the table and leaves earlier ones in place, so a stopped run loses
+    nothing; without changes nothing is written.
+    """
+    t = _t(spark, path)
+    table = table or run_folder(spark, "directory")
+    stored = last_version(spark, table)
+    found = materialize(directory.refreshed_directory(t.contacts if stored is None else stored, responses.search_page_hits(t.api_responses)))
+    if stored is None or not found.where("source = 'response'").isEmpty():
+        append_version(found.drop("source"), table)
+    return found.select("contact_id", *directory.REFRESHED, "updated_at", "source")
+
+
 def territory_supply(spark: SparkSession, path: str) -> DataFrame:
     return leads.territory_supply(*_inputs(spark, path))
 

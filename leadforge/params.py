@@ -16,6 +16,8 @@ class Criteria:
     radius_miles: float = 50.0
     title_threshold: int = 75
     address_threshold: int = 75
+    # Address lists that suppress contacts; without any, every enriched contact stays.
+    suppress: tuple[str, ...] = ("prospect", "service", "billing")
     department: str = "Operations"
     country: str = "US"
     # Management levels searched by the campaign, compared trimmed and case-insensitively.

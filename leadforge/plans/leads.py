@@ -20,7 +20,7 @@ from leadforge.operators.allocation import campaign_targets, targets_for
 from leadforge.operators.geo import branch_nearby_zips
 from leadforge.operators.search import eligible_contacts, qualified_signals, radius_industry_matches, target_zip_codes
 from leadforge.operators.selection import cap_to_quota, pick_per_company, top_n_per_group
-from leadforge.operators.suppression import contact_suppression
+from leadforge.operators.suppression import contact_addresses, contact_suppression, suppression_addresses
 from leadforge.operators.titles import with_best_title_score
 from leadforge.functions.zips import normalize_zip
 from leadforge.params import DEFAULT, TARGET, Criteria
@@ -52,15 +52,24 @@ class CampaignInputs:
         return self._kept
 
     @classmethod
-    def build(cls, tables, criteria: Criteria = DEFAULT) -> "CampaignInputs":
-        return cls(
+    def build(cls, tables, criteria: Criteria = DEFAULT, kept: DataFrame | None = None) -> "CampaignInputs":
+        """``kept`` may be that of another campaign with the same suppression lists."""
+        inputs = cls(
             targets=materialize(campaign_targets(tables.region_plan, tables.branches, criteria.budget)),
             nearby=materialize(branch_nearby_zips(tables.branches, tables.zip_centroids, criteria.radius_miles)),
-            kept_plan=lambda: contact_suppression(
-                tables.contact_details, tables.customer_accounts, tables.prospects, criteria.address_threshold
-            ),
+            kept_plan=lambda: _unsuppressed(tables, criteria),
             criteria=criteria,
         )
+        inputs._kept = kept
+        return inputs
+
+
+def _unsuppressed(tables, criteria: Criteria) -> DataFrame:
+    """Enriched contacts whose latest address matches none of the lists that ``criteria.suppress`` names."""
+    if not criteria.suppress:
+        return contact_addresses(tables.contact_details)
+    lists = suppression_addresses(tables.customer_accounts, tables.prospects).where(F.col("source").isin(*criteria.suppress))
+    return contact_suppression(tables.contact_details, None, None, criteria.address_threshold, lists)
 
 
 def _reachable(df: DataFrame) -> DataFrame:
@@ -80,11 +89,9 @@ def _titled(cands: DataFrame, targets: DataFrame, criteria: Criteria) -> DataFra
     )
 
 
-def qualify(cands: DataFrame, targets: DataFrame, kept: DataFrame, criteria: Criteria) -> DataFrame:
-    """Candidate tests shared by every pull: reachable, title_score at least the threshold, an
-    enrichment record whose latest address survives suppression (street and zip come from it)."""
-    titled = _titled(_reachable(cands), targets, criteria)
-    return titled.join(kept.select("contact_id", "street", "zip"), "contact_id")
+def _with_kept_address(titled: DataFrame, inputs: CampaignInputs) -> DataFrame:
+    """Candidates with an enrichment record whose latest address survives suppression, with its street and zip."""
+    return titled.join(inputs.kept.select("contact_id", "street", "zip"), "contact_id")
 
 
 def select_leads(qualified: DataFrame) -> DataFrame:
@@ -95,12 +102,17 @@ def select_leads(qualified: DataFrame) -> DataFrame:
 # -- territory pull ---------------------------------------------------------------------------
 
 
-def territory_qualified(tables, inputs: CampaignInputs) -> DataFrame:
+def territory_titled(tables, inputs: CampaignInputs) -> DataFrame:
+    """Reachable, well-titled candidates of the territory targets, enriched or not."""
     c = inputs.criteria
     targets = targets_for(inputs.targets, "territory")
     eligible = _reachable(eligible_contacts(tables.contacts, tables.companies, c))
     cands = radius_industry_matches(eligible, targets, inputs.nearby, carry=["job_title", "has_email", "has_mobile"])
-    return qualify(cands, targets, inputs.kept, c)
+    return _titled(cands, targets, c)
+
+
+def territory_qualified(tables, inputs: CampaignInputs) -> DataFrame:
+    return _with_kept_address(territory_titled(tables, inputs), inputs)
 
 
 def territory_leads(tables, inputs: CampaignInputs) -> DataFrame:
@@ -150,9 +162,13 @@ def intent_company_contacts(tables, inputs: CampaignInputs, companies_df: DataFr
     return cands.join(ic.select(*TARGET, "company_id"), [*TARGET, "company_id"], "left_semi")
 
 
+def intent_titled(tables, inputs: CampaignInputs) -> DataFrame:
+    """Reachable, well-titled candidates of the intent targets, enriched or not."""
+    return _titled(_reachable(intent_company_contacts(tables, inputs)), targets_for(inputs.targets, "intent"), inputs.criteria)
+
+
 def intent_qualified(tables, inputs: CampaignInputs) -> DataFrame:
-    targets = targets_for(inputs.targets, "intent")
-    return qualify(intent_company_contacts(tables, inputs), targets, inputs.kept, inputs.criteria)
+    return _with_kept_address(intent_titled(tables, inputs), inputs)
 
 
 def intent_leads(tables, inputs: CampaignInputs) -> DataFrame:

@@ -8,29 +8,54 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadforge.sources.tables import SCHEMAS
+from leadforge.sources.tables import SCHEMAS, read_table, table_path
 
 #: Options that keep values as they are: blanks at the ends, line breaks and quotes, which are doubled.
 CSV = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "multiLine": True}
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a CSV export of input table ``name`` (header row) with the table's declared schema."""
-    return spark.read.csv(path, header=True, schema=SCHEMAS[name], mode="FAILFAST", enforceSchema=False, **CSV)
+def read_csv_table(spark: SparkSession, path: str, name: str, without: tuple[str, ...] = ()) -> DataFrame:
+    """Read a CSV file of input table ``name``, whose columns are found by their header, in any order.
+
+    Fails if a column is missing or a value does not fit its declared type. Quoted empty text
+    stays empty; nothing between two commas is null. Columns in ``without`` are not expected.
+    """
+    texts = spark.read.csv(path, header=True, mode="FAILFAST", nullValue="\0", **CSV)
+    fields = [f for f in SCHEMAS[name].fields if f.name not in without]
+    if missing := [f.name for f in fields if f.name not in texts.columns]:
+        raise ValueError(f"{path}: no column {', '.join(missing)}")
+
+    def typed(field: T.StructField) -> Column:
+        text = F.col(field.name)
+        value = text.try_cast(field.dataType)
+        misfit = F.raise_error(F.concat(F.lit(f"{name}.{field.name} does not fit {field.dataType.simpleString()}: "), text))
+        return F.when(text.isNotNull() & value.isNull(), misfit.cast(field.dataType)).otherwise(value).alias(field.name)
+
+    return texts.select(*map(typed, fields))
 
 
 def read_region_plan(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv_table(spark, path, "region_plan")
+    """The planners' file, one CSV file without ``plan_row``: that is a row's place in its region, from 1."""
+    rows = read_csv_table(spark, path, "region_plan", without=("plan_row",)).withColumn("_place", F.monotonically_increasing_id())
+    place = F.row_number().over(Window.partitionBy("region_id").orderBy("_place"))
+    return rows.withColumn("plan_row", place).select(*SCHEMAS["region_plan"].names)
 
 
 def read_branches(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_table(spark, path, "branches")
 
 
+def import_plan_files(spark: SparkSession, plan: str, branches: str, folder: str) -> DataFrame:
+    """Load the plan and branch CSV files into ``folder``'s tables, which campaigns read; returns the plan."""
+    write_table(read_region_plan(spark, plan), table_path(folder, "region_plan"))
+    write_table(read_branches(spark, branches), table_path(folder, "branches"))
+    return read_table(spark, folder, "region_plan")
+
+
 def flat_for_csv(df: DataFrame) -> DataFrame:
     """Turn nested columns (arrays, structs, maps) into JSON text; CSV holds only flat values."""
     cols = []
@@ -74,6 +99,21 @@ def deliver_campaign(leads: DataFrame, fill: DataFrame, out_root: str, month: st
     return folder
 
 
+def _last_version(spark: SparkSession, path: str) -> int:
+    return spark.read.parquet(path).agg(F.max("version")).first()[0] if _exists(spark, path) else 0
+
+
+def last_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest version of a table written by ``append_version``; None if there is none."""
+    last = _last_version(spark, path)
+    return spark.read.parquet(os.path.join(path, f"version={last}")) if last else None
+
+
+def append_version(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the next version of the table at ``path``."""
+    df.write.parquet(os.path.join(path, f"version={_last_version(df.sparkSession, path) + 1}"))
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write an intermediate table (Parquet) that later jobs read."""
     df.write.mode("overwrite").parquet(path)

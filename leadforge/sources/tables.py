@@ -155,6 +155,15 @@ SCHEMAS: dict[str, T.StructType] = {
         ("body", _S),
         ("fetched_at", _TS),
     ),
+    "delivered_leads": _schema(
+        ("delivery_month", _S),
+        ("region_id", _L),
+        ("branch_id", _L),
+        ("plan_row", _I),
+        ("pull", _S),
+        ("company_id", _L),
+        ("contact_id", _L),
+    ),
 }
 
 
@@ -176,6 +185,12 @@ class Tables:
         self.base = base
         self._cache: dict[str, DataFrame] = {}
 
+    def replacing(self, **tables: DataFrame) -> "Tables":
+        """The same folder's tables, with some replaced by the given ones."""
+        other = Tables(self.spark, self.base)
+        other._cache = self._cache | tables
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

@@ -18,6 +18,7 @@ from leadforge.operators.details import (
     ENRICHMENT_COVERAGE_SQL,
     STALE_CONTACT_DETAILS_SQL,
 )
+from leadforge.operators.directory import DIRECTORY_REFRESH_SQL
 from leadforge.operators.geo import BRANCH_NEARBY_ZIPS_SQL, BRANCH_OVERLAP_SQL, NEAREST_BRANCH_BY_COMPANY_SQL
 from leadforge.operators.search import (
     ELIGIBLE_CONTACTS_SQL,
@@ -55,6 +56,7 @@ from leadforge.plans.leads import (
     monthly_lead_campaign_sql,
     territory_leads_sql,
 )
+from leadforge.plans.months import lead_conversion_sql, marketing_upload_sql, repeated_leads_sql
 from leadforge.plans.reports import (
     near_miss_titles_sql,
     suppression_rate_by_branch_sql,
@@ -131,4 +133,8 @@ STATEMENTS: dict[str, str] = {
     "request_stream_leads": request_leads_sql(),
     "request_summary_by_manager": request_summary_by_manager_sql(),
     "plan_checks": PLAN_CHECKS_SQL,
+    "directory_refresh": DIRECTORY_REFRESH_SQL,
+    "campaign_month_diff": repeated_leads_sql(),
+    "marketing_upload": marketing_upload_sql(),
+    "lead_conversion": lead_conversion_sql(),
 }
