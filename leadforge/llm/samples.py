@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadforge.llm.tables import fold
+from leadforge.operators.selection import top_n_per_group
 
 
 def labelled_sample(
@@ -18,10 +19,9 @@ def labelled_sample(
     ids with the lowest hashes. Texts over ``max_chars`` characters are not sampled, which with
     ``per_class`` bounds the sample's size; null texts, ids and labels aren't either.
     """
-    order = Window.partitionBy("label").orderBy("rank", "doc_id")
     ids = labels.select("doc_id", F.col(label).alias("label")).where("doc_id IS NOT NULL AND label IS NOT NULL")
     ids = ids.where(fold("doc_id", folds) != held_out).withColumn("rank", F.xxhash64("doc_id")).distinct()
-    ids = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class).select("doc_id", "label", "rank")
+    ids = top_n_per_group(ids, ["label"], [F.col("rank"), F.col("doc_id")], per_class, "place", salt_by="rank").drop("place")
     texts = docs.where(F.length("text") <= max_chars).select("doc_id", "text")
     sample = texts.join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id", "label"])
     return sample.select("text", "label", "rank", "doc_id").toPandas().sort_values(["rank", "doc_id", "label"], ignore_index=True)[["text", "label"]]
