@@ -18,7 +18,10 @@ from leadforge.session import run_folder
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject, and cut lines that too many documents share from the rest."""
     judged = quality_rules.judged(docs).where("kept")
-    return judged.withColumn("text", F.col("clean_text")).select(docs.columns)
+    judged = judged.withColumn("text", F.col("clean_text"))
+    if "n_chars" in docs.columns:
+        judged = judged.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return judged.select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
