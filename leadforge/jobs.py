@@ -140,9 +140,10 @@ def enrichment_coverage(spark: SparkSession, path: str) -> DataFrame:
     return details.enrichment_coverage(t.contacts, t.contact_details)
 
 
-def suppression_addresses(spark: SparkSession, path: str) -> DataFrame:
+def suppression_addresses(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """Write the clean address list to ``table``, which suppression runs read, and return it."""
     t = _t(spark, path)
-    return suppression.suppression_addresses(t.customer_accounts, t.prospects)
+    return suppression.write_suppression_addresses(t.customer_accounts, t.prospects, table or run_folder(spark, "addresses"))
 
 
 def address_match_pairs(spark: SparkSession, path: str) -> DataFrame:
@@ -157,9 +158,10 @@ def approximate_address_matches(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def contact_suppression(spark: SparkSession, path: str) -> DataFrame:
-    t = _t(spark, path)
-    return suppression.contact_suppression(t.contact_details, t.customer_accounts, t.prospects)
+def contact_suppression(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """Enriched contacts at no listed address; ``table`` is a written address list, by default a new one."""
+    lists = spark.read.parquet(table) if table else suppression_addresses(spark, path)
+    return suppression.contact_suppression(_t(spark, path).contact_details, None, None, lists=lists)
 
 
 def suppression_lists_for_zips(spark: SparkSession, path: str) -> DataFrame:
