@@ -10,7 +10,7 @@ from leadforge import jobs
 from leadforge.operators.suppression import address_match_pairs, contact_suppression
 from leadforge.plans.paged import fill_by_pages
 from leadforge.sources import responses as resp
-from leadforge.sources.files import write_csv
+from leadforge.sources.files import CSV, write_csv
 from leadforge.streaming import jobs as streams
 from helpers import spark_rows
 
@@ -131,7 +131,7 @@ def test_csv_delivery_round_trip(spark, small):
     if not wrote:
         assert df.count() == 0
         return
-    back = spark.read.csv(out, header=True)
+    back = spark.read.csv(out, header=True, **CSV)
     assert back.columns == df.columns
     as_text = df.select(*[F.col(c).cast("string") for c in df.columns])
     assert spark_rows(back) == spark_rows(as_text)
