@@ -296,8 +296,7 @@ def request_matches(spark: SparkSession, path: str) -> DataFrame:
 
 def request_leads(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
-    kept = materialize(suppression.contact_suppression(t.contact_details, t.customer_accounts, t.prospects))
-    return requests.request_leads(t, kept, DEFAULT)
+    return requests.request_leads(t.request_list, requests.lead_directory(t, DEFAULT), t.zip_centroids, DEFAULT)
 
 
 def request_summary_by_manager(spark: SparkSession, path: str) -> DataFrame:

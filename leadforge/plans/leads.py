@@ -33,43 +33,34 @@ class CampaignInputs:
     """The shared intermediate tables of one campaign run.
 
     Each is read by many branches of the downstream plans, so it is written once to the
-    checkpoint folder instead of being re-planned per use. The suppression result is built on
-    first use only, since some jobs never need it.
+    checkpoint folder instead of being re-planned per use.
     """
 
-    def __init__(self, targets: DataFrame, nearby: DataFrame, kept_plan, criteria: Criteria):
+    def __init__(self, targets: DataFrame, nearby: DataFrame, criteria: Criteria):
         self.targets = targets
         self.nearby = nearby
         self.criteria = criteria
-        self._kept_plan = kept_plan
-        self._kept: DataFrame | None = None
-
-    @property
-    def kept(self) -> DataFrame:
-        """Enriched contacts whose latest address survives suppression (contact_id, street, zip)."""
-        if self._kept is None:
-            self._kept = materialize(self._kept_plan())
-        return self._kept
 
     @classmethod
-    def build(cls, tables, criteria: Criteria = DEFAULT, kept: DataFrame | None = None) -> "CampaignInputs":
-        """``kept`` may be that of another campaign with the same suppression lists."""
-        inputs = cls(
+    def build(cls, tables, criteria: Criteria = DEFAULT) -> "CampaignInputs":
+        return cls(
             targets=materialize(campaign_targets(tables.region_plan, tables.branches, criteria.budget)),
             nearby=materialize(branch_nearby_zips(tables.branches, tables.zip_centroids, criteria.radius_miles)),
-            kept_plan=lambda: _unsuppressed(tables, criteria),
             criteria=criteria,
         )
-        inputs._kept = kept
-        return inputs
 
 
-def _unsuppressed(tables, criteria: Criteria) -> DataFrame:
-    """Enriched contacts whose latest address matches none of the lists that ``criteria.suppress`` names."""
+def unsuppressed(tables, criteria: Criteria, candidates: DataFrame) -> DataFrame:
+    """The latest enriched address of each candidate that has one and that no suppression list names.
+
+    Only the candidates' enrichment records are compared with the lists that ``criteria.suppress`` names.
+    """
+    records = tables.contact_details.select("contact_id", "street", "zip", "fetched_at")
+    records = materialize(records.join(candidates.select("contact_id").distinct(), "contact_id", "left_semi"))
     if not criteria.suppress:
-        return contact_addresses(tables.contact_details)
+        return contact_addresses(records)
     lists = suppression_addresses(tables.customer_accounts, tables.prospects).where(F.col("source").isin(*criteria.suppress))
-    return contact_suppression(tables.contact_details, None, None, criteria.address_threshold, lists)
+    return contact_suppression(records, None, None, criteria.address_threshold, lists)
 
 
 def _reachable(df: DataFrame) -> DataFrame:
@@ -89,35 +80,31 @@ def _titled(cands: DataFrame, targets: DataFrame, criteria: Criteria) -> DataFra
     )
 
 
-def _with_kept_address(titled: DataFrame, inputs: CampaignInputs) -> DataFrame:
+def _with_kept_address(tables, inputs: CampaignInputs, titled: DataFrame) -> DataFrame:
     """Candidates with an enrichment record whose latest address survives suppression, with its street and zip."""
-    return titled.join(inputs.kept.select("contact_id", "street", "zip"), "contact_id")
+    titled = materialize(titled)
+    return titled.join(unsuppressed(tables, inputs.criteria, titled).select("contact_id", "street", "zip"), "contact_id")
 
 
 def select_leads(qualified: DataFrame) -> DataFrame:
     """Best ``per_site`` per company, then the first ``quota`` per target."""
-    return cap_to_quota(pick_per_company(qualified)).select(*LEAD_COLUMNS)
+    return cap_to_quota(pick_per_company(qualified))
 
 
 # -- territory pull ---------------------------------------------------------------------------
 
 
-def territory_titled(tables, inputs: CampaignInputs) -> DataFrame:
-    """Reachable, well-titled candidates of the territory targets, enriched or not."""
-    c = inputs.criteria
+def _territory_candidates(tables, inputs: CampaignInputs) -> DataFrame:
+    """Reachable contacts near the territory targets' branches and in their industries."""
+    eligible = _reachable(eligible_contacts(tables.contacts, tables.companies, inputs.criteria))
     targets = targets_for(inputs.targets, "territory")
-    eligible = _reachable(eligible_contacts(tables.contacts, tables.companies, c))
-    cands = radius_industry_matches(eligible, targets, inputs.nearby, carry=["job_title", "has_email", "has_mobile"])
-    return _titled(cands, targets, c)
-
-
-def territory_qualified(tables, inputs: CampaignInputs) -> DataFrame:
-    return _with_kept_address(territory_titled(tables, inputs), inputs)
+    return radius_industry_matches(eligible, targets, inputs.nearby, carry=["job_title", "has_email", "has_mobile"])
 
 
 def territory_leads(tables, inputs: CampaignInputs) -> DataFrame:
     """Reachable, well-titled, enriched, unsuppressed contacts near each territory target's branch."""
-    return select_leads(territory_qualified(tables, inputs))
+    titled = _titled(_territory_candidates(tables, inputs), inputs.targets, inputs.criteria)
+    return select_leads(_with_kept_address(tables, inputs, titled)).select(*LEAD_COLUMNS)
 
 
 # -- intent pull ------------------------------------------------------------------------------
@@ -162,29 +149,25 @@ def intent_company_contacts(tables, inputs: CampaignInputs, companies_df: DataFr
     return cands.join(ic.select(*TARGET, "company_id"), [*TARGET, "company_id"], "left_semi")
 
 
-def intent_titled(tables, inputs: CampaignInputs) -> DataFrame:
-    """Reachable, well-titled candidates of the intent targets, enriched or not."""
-    return _titled(_reachable(intent_company_contacts(tables, inputs)), targets_for(inputs.targets, "intent"), inputs.criteria)
-
-
-def intent_qualified(tables, inputs: CampaignInputs) -> DataFrame:
-    return _with_kept_address(intent_titled(tables, inputs), inputs)
-
-
 def intent_leads(tables, inputs: CampaignInputs) -> DataFrame:
     """Contacts at nearby companies with strong recent buying intent, best per company, to quota."""
-    return select_leads(intent_qualified(tables, inputs))
+    titled = _titled(_reachable(intent_company_contacts(tables, inputs)), inputs.targets, inputs.criteria)
+    return select_leads(_with_kept_address(tables, inputs, titled)).select(*LEAD_COLUMNS)
 
 
 # -- campaign ---------------------------------------------------------------------------------
 
 
+def titled_candidates(tables, inputs: CampaignInputs) -> DataFrame:
+    """Reachable, well-titled candidates of all targets, enriched or not, each found by its target's own pull."""
+    both = _territory_candidates(tables, inputs).unionByName(_reachable(intent_company_contacts(tables, inputs)))
+    return _titled(both, inputs.targets, inputs.criteria)
+
+
 def monthly_lead_campaign(tables, inputs: CampaignInputs) -> DataFrame:
-    """Union of the territory and intent pulls, each target under its own pull's rules."""
-    t = territory_leads(tables, inputs).withColumn("pull", F.lit("territory"))
-    i = intent_leads(tables, inputs).withColumn("pull", F.lit("intent"))
-    cols = [*TARGET, "pull", "company_id", "contact_id", "title_score", "pick_rank", "street", "zip"]
-    return t.select(*cols).unionByName(i.select(*cols))
+    """The leads of the territory and intent pulls, scored, suppressed and ranked together."""
+    leads = select_leads(_with_kept_address(tables, inputs, titled_candidates(tables, inputs)))
+    return leads.select(*TARGET, "pull", *LEAD_COLUMNS[len(TARGET) :])
 
 
 def fill_report(targets: DataFrame, leads: DataFrame) -> DataFrame:
@@ -214,7 +197,7 @@ def cross_target_leads(leads: DataFrame) -> DataFrame:
 
 def territory_supply(tables, inputs: CampaignInputs) -> DataFrame:
     """Per target: qualified candidates, their companies and the fillable capacity vs the quota."""
-    q = territory_qualified(tables, inputs).unionByName(intent_qualified(tables, inputs))
+    q = _with_kept_address(tables, inputs, titled_candidates(tables, inputs))
     per_company = q.groupBy(*TARGET, "company_id").agg(
         F.countDistinct("contact_id").alias("n"), F.first("per_site").alias("per_site")
     )
@@ -253,7 +236,8 @@ def lead_details(leads: DataFrame, details: DataFrame) -> DataFrame:
         "first_name", "last_name", "email", "phone", "mobile_phone", "job_title", "city", "state",
         "contact_accuracy_score", "company", "external_urls",
     ]
-    d = latest_details(details, fields).select(
+    wanted = details.join(leads.select("contact_id").distinct(), "contact_id", "left_semi")
+    d = latest_details(wanted, fields).select(
         "contact_id",
         *fields[:-2],
         F.col("company.name").alias("company_name"),

@@ -13,7 +13,7 @@ from leadforge.operators.details import latest_details
 from leadforge.operators.selection import cap_to_quota, pick_per_company
 from leadforge.operators.suppression import contact_addresses, match_addresses
 from leadforge.params import DEFAULT, TARGET, Criteria
-from leadforge.plans.leads import CampaignInputs, fill_report, intent_titled, monthly_lead_campaign, monthly_lead_campaign_sql, territory_titled
+from leadforge.plans.leads import CampaignInputs, fill_report, monthly_lead_campaign, monthly_lead_campaign_sql, titled_candidates
 from leadforge.session import materialize
 from leadforge.sources.files import deliver_campaign
 
@@ -45,12 +45,11 @@ def consecutive_campaigns(tables, months: tuple[Criteria, ...], out_root: str) -
     and fill report go to the month's folder in ``out_root``, which a rerun replaces.
     """
     delivered = tables.delivered_leads.where(F.col("delivery_month") < months[0].month).select("contact_id")
-    kept, pulled = {}, []
+    pulled = []
     for criteria in months:
         fresh = tables.replacing(contacts=tables.contacts.join(delivered, "contact_id", "left_anti"))
-        inputs = CampaignInputs.build(fresh, criteria, kept.get(criteria.suppress))
+        inputs = CampaignInputs.build(fresh, criteria)
         leads = materialize(monthly_lead_campaign(fresh, inputs))
-        kept[criteria.suppress] = inputs.kept
         deliver_campaign(leads, fill_report(inputs.targets, leads), out_root, criteria.month)
         delivered = delivered.unionByName(leads.select("contact_id"))
         pulled.append(leads.select(F.lit(criteria.month).alias("month"), "*"))
@@ -82,7 +81,7 @@ def enrichment_worklist(tables, inputs: CampaignInputs) -> DataFrame:
     leads = materialize(monthly_lead_campaign(tables, inputs))
     short = fill_report(inputs.targets, leads).where("shortfall > 0").select(*TARGET, "shortfall")
     unknown = tables.replacing(contacts=tables.contacts.join(tables.contact_details.select("contact_id"), "contact_id", "left_anti"))
-    candidates = territory_titled(unknown, inputs).unionByName(intent_titled(unknown, inputs))
+    candidates = titled_candidates(unknown, inputs)
     taken = leads.groupBy(*TARGET, "company_id").agg(F.count("*").alias("taken"))
     open_ = candidates.join(short, TARGET).join(taken, [*TARGET, "company_id"], "left")
     open_ = open_.withColumn("places", F.col("per_site") - F.coalesce("taken", F.lit(0))).where("places > 0")
@@ -94,11 +93,10 @@ def enrichment_worklist(tables, inputs: CampaignInputs) -> DataFrame:
 
 def campaign_scenarios(tables, scenarios: dict[str, Criteria]) -> DataFrame:
     """Per scenario and target: its quota, its leads, and those gained and lost against the first scenario."""
-    kept, base, rows = {}, None, None
+    base, rows = None, None
     for name, criteria in scenarios.items():
-        inputs = CampaignInputs.build(tables, criteria, kept.get(criteria.suppress))
+        inputs = CampaignInputs.build(tables, criteria)
         leads = materialize(monthly_lead_campaign(tables, inputs).select(*TARGET, "contact_id"))
-        kept[criteria.suppress] = inputs.kept
         base = leads if base is None else base
         both = leads.withColumn("now", F.lit(1)).join(base.withColumn("before", F.lit(1)), [*TARGET, "contact_id"], "full")
         counts = both.groupBy(*TARGET).agg(

@@ -20,7 +20,7 @@ from leadforge.operators.search import eligible_contacts, radius_industry_matche
 from leadforge.operators.selection import top_n_per_group
 from leadforge.operators.titles import with_best_title_score
 from leadforge.params import TARGET
-from leadforge.plans.leads import CampaignInputs
+from leadforge.plans.leads import CampaignInputs, unsuppressed
 from leadforge.session import materialize
 
 OUTPUT = T.StructType(
@@ -85,8 +85,8 @@ def paged_territory_leads(tables, inputs: CampaignInputs) -> DataFrame:
     limit = c.page_size * c.max_pages
     hits = top_n_per_group(cands, TARGET, [F.col("contact_id").asc()], limit, "__hit", "contact_id").drop("__hit")
     hits = materialize(hits.join(F.broadcast(targets.select(*TARGET, "titles", "quota")), TARGET))
+    usable = unsuppressed(tables, c, hits).select("contact_id").withColumn("usable", F.lit(True))
     hits = with_best_title_score(hits, "job_title", "titles", "title_score")
-    usable = inputs.kept.select("contact_id").withColumn("usable", F.lit(True))
     hits = hits.join(usable, "contact_id", "left").select(
         *TARGET,
         "quota",

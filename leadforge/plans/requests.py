@@ -18,6 +18,7 @@ from leadforge.operators.geo import zips_within
 from leadforge.operators.search import eligible_contacts
 from leadforge.operators.titles import score_pairs, with_best_title_score
 from leadforge.params import DEFAULT, Criteria
+from leadforge.plans.leads import unsuppressed
 from leadforge.session import materialize
 
 KEYS = ["email", "phone", "name", "company", "zip", "industry"]
@@ -165,30 +166,25 @@ def request_matches(tables, criteria: Criteria = DEFAULT) -> DataFrame:
     return keyed.unionByName(everyone)
 
 
-def _qualified_people(tables, criteria: Criteria, kept: DataFrame) -> DataFrame:
-    """Contacts that can be a lead at all: eligible, reachable, enriched and not suppressed."""
-    el = eligible_contacts(tables.contacts, tables.companies, criteria).where(
-        F.coalesce(F.col("has_email"), F.lit(False)) | F.coalesce(F.col("has_mobile"), F.lit(False))
-    )
-    return el.select("contact_id", "job_title").join(
-        kept.select("contact_id", F.col("street").alias("d_street"), F.col("zip").alias("d_zip")), "contact_id"
-    )
+def lead_directory(tables, criteria: Criteria = DEFAULT) -> DataFrame:
+    """Contacts that can answer a request at all, with their comparison keys, written once.
 
+    They are eligible, reachable, enriched and not suppressed. ``d_street`` and ``d_zip`` are their latest address.
+    """
+    eligible = eligible_contacts(tables.contacts, tables.companies, criteria)
+    eligible = materialize(eligible.where("has_email OR has_mobile").select("contact_id", "job_title"))
+    addresses = unsuppressed(tables, criteria, eligible)
+    addresses = addresses.select("contact_id", F.col("street").alias("d_street"), F.col("zip").alias("d_zip"))
+    return materialize(directory(tables.contacts, tables.companies).join(eligible.join(addresses, "contact_id"), "contact_id"))
 
-def request_leads(
-    tables, kept: DataFrame, criteria: Criteria = DEFAULT, requests: DataFrame | None = None
-) -> DataFrame:
-    """At most one lead per request: its best-titled qualifying match, ties to the lowest id.
 
-    ``requests`` defaults to the request_list table; a streaming job passes each micro-batch.
-    """
-    source = requests if requests is not None else tables.request_list
-    # Both sides are read by several branches of the plan below; write each once.
-    reqs = materialize(normalized_requests(source, criteria.radius_miles))
-    qual = _qualified_people(tables, criteria, kept)
-    people = materialize(directory(tables.contacts, tables.companies).join(qual, "contact_id"))
+def request_leads(requests: DataFrame, people: DataFrame, centroids: DataFrame, criteria: Criteria = DEFAULT) -> DataFrame:
+    """At most one lead per request: its best-titled match among ``people``, ties to the lowest id.
 
-    keyed = keyed_matches(reqs, people, tables.zip_centroids).select(
+    ``people`` is a ``lead_directory``, which many batches of requests can share.
+    """
+    reqs = materialize(normalized_requests(requests, criteria.radius_miles))
+    keyed = keyed_matches(reqs, people, centroids).select(
         "request_id",
         "contact_id",
         "company_id",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leadforge.functions.zips import normalize_zip
 from leadforge.params import DEFAULT, Criteria
-from leadforge.session import materialize, run_folder
+from leadforge.session import run_folder
 from leadforge.sources import responses as resp
 from leadforge.sources.tables import SCHEMAS, Tables, table_path
 
@@ -285,21 +285,18 @@ def daily_signal_counts_stream(spark: SparkSession, base: str) -> DataFrame:
 def run_request_answers(spark: SparkSession, base: str, out_root: str | None = None, criteria: Criteria = DEFAULT) -> BatchLog:
     """Answer arriving lead requests against the static directory, each request exactly once.
 
-    The surviving (unsuppressed) enriched contacts are computed once and written to the shared
-    checkpoint folder before the stream starts; every micro-batch of requests joins them.
+    The contacts that can answer requests are found once and written to the shared checkpoint
+    folder before the stream starts; every micro-batch of requests joins them.
     """
-    from leadforge.operators.suppression import contact_suppression
-    from leadforge.plans.requests import request_leads
+    from leadforge.plans.requests import lead_directory, request_leads
 
     out = _folder(spark, out_root, "request_answers")
     log = BatchLog(out)
     tables = Tables(spark, base)
-    kept = materialize(
-        contact_suppression(tables.contact_details, tables.customer_accounts, tables.prospects, criteria.address_threshold)
-    )
+    people = lead_directory(tables, criteria)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(request_leads(tables, kept, criteria, requests=batch), batch_id, "leads")
+        log.write(request_leads(batch, people, tables.zip_centroids, criteria), batch_id, "leads")
 
     _run(stream_table(spark, base, "request_list"), out, "append", handle)
     return log

@@ -6,8 +6,10 @@ import shutil
 import subprocess
 import sys
 
+import pytest
 from pyspark.sql.types import StructType
 
+from leadforge.__main__ import campaign_settings
 from leadforge.operators.suppression import match_addresses
 from leadforge.sources import files, responses
 from leadforge.streaming import jobs as streaming
@@ -77,3 +79,11 @@ def test_checkpoints_work_without_the_setting(tmp_path):
     )
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     subprocess.run([sys.executable, "-c", code], check=True, timeout=120, env=os.environ | {"PYTHONPATH": root, "SPARK_CONF_DIR": str(tmp_path)})
+
+
+def test_campaign_settings_from_the_command_line():
+    changed = campaign_settings(["month=2022-12", "budget=2500", "topics=Waste Hauling, Termite Inspection", "signal_end=2022-11-30"])
+    assert (changed.month, changed.budget, changed.signal_end) == ("2022-12", 2500, dt.date(2022, 11, 30))
+    assert changed.topics == ("Waste Hauling", "Termite Inspection") and changed.radius_miles == 50
+    with pytest.raises(ValueError):
+        campaign_settings(["month_=2022-12"])
