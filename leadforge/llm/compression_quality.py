@@ -4,6 +4,9 @@ Two zstandard dictionaries are built, one from good and one from bad labelled te
 kind whose dictionary compresses it better. The difference of the two compressed sizes, as a share of
 the text's size, becomes a probability by a logistic curve fitted to labelled texts that the
 dictionaries have not seen.
+
+A dictionary only helps until a text has enough matches of its own. Texts are therefore compressed in
+blocks, each afresh, so that every part of a long text counts as much as a short text does.
 """
 
 from __future__ import annotations
@@ -23,7 +26,8 @@ from leadforge.llm.word_vectors import minimise
 
 LEVEL = 3
 DICTIONARY_BYTES = 110_000
-SAMPLE_BYTES = 4_000
+#: The size of the pieces that train a dictionary, and of the blocks that are compressed with it.
+BLOCK_BYTES = 4_000
 
 
 class Model(NamedTuple):
@@ -33,17 +37,21 @@ class Model(NamedTuple):
     offset: float
 
 
+def _blocks(text: str) -> list[bytes]:
+    whole = text.encode("utf-8", "replace")
+    return [whole[i : i + BLOCK_BYTES] for i in range(0, len(whole), BLOCK_BYTES)]
+
+
 def _dictionary(texts: list[str]) -> bytes:
     """A dictionary for texts like these; the texts themselves where they are too few to train one."""
-    whole = [t.encode("utf-8", "replace") for t in texts]
-    pieces = [t[i : i + SAMPLE_BYTES] for t in whole for i in range(0, len(t), SAMPLE_BYTES)]
+    pieces = [block for t in texts for block in _blocks(t)]
     if sum(map(len, pieces)) > 10 * DICTIONARY_BYTES:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
     return b"\n".join(pieces)[-DICTIONARY_BYTES:]
 
 
 class Scale:
-    """The normalised difference of a text's two compressed sizes; above 0, it is more like good texts."""
+    """The normalised difference of a text's two compressed sizes over all its blocks; above 0, it is more like good texts."""
 
     def __init__(self, good: bytes, bad: bytes):
         self.good, self.bad = (zstandard.ZstdCompressor(level=LEVEL, dict_data=self._prepared(d)) if d else None for d in (good, bad))
@@ -55,10 +63,10 @@ class Scale:
         return dictionary
 
     def difference(self, text: str | None) -> float:
-        whole = (text or "").encode("utf-8", "replace")
-        if not whole or not self.good or not self.bad:
+        blocks = _blocks(text or "")
+        if not blocks or not self.good or not self.bad:
             return 0.0
-        return (len(self.bad.compress(whole)) - len(self.good.compress(whole))) / len(whole)
+        return sum(len(self.bad.compress(b)) - len(self.good.compress(b)) for b in blocks) / sum(map(len, blocks))
 
 
 def fit(sample: pd.DataFrame) -> Model:

@@ -49,6 +49,16 @@ def test_compression_tells_good_from_bad(documents, prose, odd):
     assert docs.select(compression_quality.score(docs, one_class).alias("s")).where("s < 0.9").count() == 0
 
 
+def test_compression_judges_long_texts_like_short_ones(documents, prose):
+    # Made up for the test: bad texts use other words than good ones, and few of them are labelled.
+    bad = lambda k, words: prose(k, words, "winner casino bonus jackpot cheap pills click offer deal credit loan prize lucky spin")
+    sample = pd.DataFrame([(prose(k, 80), 1) for k in range(240)] + [(bad(k, 80), 0) for k in range(60)], columns=["text", "label"])
+    model = compression_quality.fit(sample)
+    docs = documents([(k, bad(500 + k, 80 if k < 10 else 20_000)) for k in range(20)] + [(k, prose(500 + k, 20_000)) for k in range(20, 25)])
+    found = {r.doc_id: r.s for r in docs.select("doc_id", compression_quality.score(docs, model).alias("s")).collect()}
+    assert all((s < 0.3) == (k < 20) for k, s in found.items())
+
+
 def test_samples_leave_out_the_held_out_fold(spark, documents):
     import zlib
 
