@@ -5,8 +5,7 @@ which little else is left are rejected. Everything is built from SQL functions.
 
 Exact copies of a document count once, so a document is not rejected because it was crawled
 often. A line is above the limit if it stands in more than ``min_documents`` distinct documents of its
-host and in more than ``max_share`` of them; the share lets the rule act alike on hosts and corpora of
-every size.
+host. The limit is the same on every host: a notice does not become content because its host is large.
 """
 
 from __future__ import annotations
@@ -71,8 +70,8 @@ def _text_key(host: str) -> dict[str, Column]:
     return {"_host": F.coalesce(F.col(host).cast("string"), F.lit("")), "_text": F.xxhash64(F.coalesce("text", F.lit("")))}
 
 
-def frequent_lines(docs: DataFrame, host: str = "source", min_documents: int = 20, max_share: float = 0.002) -> DataFrame:
-    """For each distinct text of a host that has lines above the limits: those lines' hashes.
+def frequent_lines(docs: DataFrame, host: str = "source", min_documents: int = 20) -> DataFrame:
+    """For each distinct text of a host that has lines above the limit: those lines' hashes.
 
     Lines are compared in lower case with white space collapsed. Columns: ``_host``, ``_text`` (hash) and
     ``_removed`` (hashes of the lines).
@@ -80,9 +79,8 @@ def frequent_lines(docs: DataFrame, host: str = "source", min_documents: int = 2
     texts = docs.where("text IS NOT NULL").select(*(c.alias(n) for n, c in _text_key(host).items()), _hashed_lines().alias("_lines"))
     lines = texts.select(*_KEY, F.explode(F.array_distinct("_lines")).alias("l")).select(*_KEY, F.col("l.line").alias("line"))
     seen = lines.where("line <> xxhash64('')").distinct()
-    counts = seen.groupBy("_host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > min_documents)
-    hosts = texts.groupBy(*_KEY).agg(F.lit(1)).groupBy("_host").agg(F.count("*").alias("all_documents"))
-    above = counts.join(hosts, "_host").where(F.col("documents") > max_share * F.col("all_documents")).select("_host", "line")
+    counts = seen.groupBy("_host", "line").agg(F.count("*").alias("documents"))
+    above = counts.where(F.col("documents") > min_documents).select("_host", "line")
     return seen.join(above, ["_host", "line"]).groupBy(*_KEY).agg(F.collect_list("line").alias("_removed"))
 
 
@@ -96,14 +94,14 @@ def _hashed_lines() -> Column:
     return F.expr(f"transform(split(text, '\n'), line -> {line})")
 
 
-def judged(docs: DataFrame, host: str = "source", min_left: float = 0.3, **limits: float) -> DataFrame:
+def judged(docs: DataFrame, host: str = "source", min_left: float = 0.3, min_documents: int = 20) -> DataFrame:
     """``docs`` with the base counts, the text that is left without frequent lines, and the verdict.
 
-    Adds ``clean_text`` (``text`` without the lines above the limits), ``n_removed_words`` and ``kept``:
+    Adds ``clean_text`` (``text`` without the lines above the limit), ``n_removed_words`` and ``kept``:
     false if ``base_failed``, or if under ``min_left`` of the words are left. Repeated rows and rows
     without id are judged each; a null host counts as one host. Input columns of these names are replaced.
     """
-    found = frequent_lines(docs, host, **limits)
+    found = frequent_lines(docs, host, min_documents)
     keyed = with_base_counts(docs).withColumns({**_text_key(host), "_lines": _hashed_lines()}).join(found, _KEY, "left")
     left = F.expr(f"array_join(filter(split(text, '\n'), line -> NOT array_contains(_removed, xxhash64({_line('line')}))), '\n')")
     keyed = keyed.withColumn("clean_text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(left))

@@ -38,5 +38,12 @@ def test_shared_lines_go_and_depleted_documents_are_rejected(documents, prose):
     assert quality_rules.judged(documents(pages, source=None), min_documents=30).where("kept").count() == 30
 
 
+def test_a_notice_goes_on_large_hosts_too(documents, prose):
+    pages = [(k, f"{prose(k, 60)}\nSubscribe to our letter") for k in range(25)]
+    others = [(100 + k, f"page {k}") for k in range(15_000)]
+    found = quality_rules.judged(documents(pages + others)).where("doc_id < 100").collect()
+    assert len(found) == 25 and all(r.kept and r.clean_text == prose(r.doc_id, 60) for r in found)
+
+
 def test_empty_table(documents):
     assert quality_rules.judged(documents([])).collect() == []
