@@ -29,6 +29,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(toxicity.score(docs, jobs.toxicity_model(spark, folder)) < 0.5)
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """A written copy of ``docs`` with a unique ``_row``, as ids may be missing or repeated."""
+    copy = run_folder(spark, "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(copy)
+    return spark.read.parquet(copy)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, and rows without an id."""
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
@@ -39,9 +46,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.contained_items(docs, corpus_table(spark, folder, "benchmark"))
-    leaked = leaks.select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_leaked")), "left_anti")
+    rows = with_row_keys(spark, docs)
+    keyed = rows.select(F.col("_row").alias("doc_id"), "text")
+    leaks = decontamination.contained_items(keyed, corpus_table(spark, folder, "benchmark"))
+    leaked = leaks.select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(leaked, "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,3 +13,12 @@ def test_stages_drop_what_they_should(spark, documents, prose, odd, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in found.collect()} == {i for i, _ in rows}
+
+
+def test_a_leak_drops_its_own_row_only(spark, documents, prose, tmp_path):
+    item, clean = prose(77, 30), [prose(k, 60) for k in range(3)]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    leaking = f"{prose(55, 60)} {item}"
+    docs = documents([(None, leaking), (None, clean[0]), (7, leaking), (7, clean[1]), (8, clean[2])])
+    found = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert found.columns == docs.columns and sorted(r.text for r in found.collect()) == sorted(clean)
