@@ -15,6 +15,15 @@ def test_stages_drop_what_they_should(spark, documents, prose, odd, tmp_path):
     assert {r.doc_id for r in found.collect()} == {i for i, _ in rows}
 
 
+def test_near_duplicates_are_rows_not_ids(spark, documents, prose):
+    texts = [prose(k, 120) for k in range(5)]
+    # Missing and repeated ids: copies without an id, and different texts under one id.
+    docs = documents([(None, texts[0])] * 4 + [(None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (8, texts[4]), (None, texts[4])])
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in found.collect()) == sorted(zip((0, 0, 7, 7, 8), texts))
+
+
 def test_a_leak_drops_its_own_row_only(spark, documents, prose, tmp_path):
     item, clean = prose(77, 30), [prose(k, 60) for k in range(3)]
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
