@@ -16,5 +16,13 @@ def test_notices_are_found_anywhere(documents, prose, odd):
     assert found[11, "MIT"].first_word == 20_000 and found[11, "MIT"].containment == 1
 
 
+def test_short_and_similar_notices_are_told_apart(documents, prose):
+    notices = [(name, text) for name, texts in license_scan.NOTICES.items() for text in texts]
+    rows = [(k, f"{prose(k, 40)}\n{text}\n{prose(k + 500, 40)}") for k, (_, text) in enumerate(notices)]
+    found = license_scan.license_notices(documents(rows)).collect()
+    assert sorted((r.doc_id, r.license, r.first_word) for r in found) == [(k, name, 40) for k, (name, _) in enumerate(notices)]
+    assert {"All-Rights-Reserved", "GPL-2.0", "LGPL-3.0", "AGPL-3.0", "ISC", "CC0-1.0", "CC-BY-SA-4.0", "Unlicense"} <= {r.license for r in found}
+
+
 def test_empty_table(documents):
     assert license_scan.license_notices(documents([])).collect() == []
