@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from leadforge.llm import (
     compression_quality,
     decontamination,
+    jaccard_join,
     language_id,
+    lexical_search,
     license_scan,
     packing,
     quality_rules,
     samples,
     sharding,
     simhash,
+    token_alignment,
     token_counts,
     toxicity,
 )
@@ -111,3 +114,19 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counted = token_counts.with_token_counts(corpus_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that rank highest for each benchmark item."""
+    return lexical_search.search(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"), k=10)
+
+
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of documents that share at least 80 % of their 5-word shingles."""
+    return jaccard_join.similar_documents(corpus_table(spark, folder, "documents"), percent=80, words=5)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary align in each document."""
+    documents = corpus_table(spark, folder, "documents")
+    return token_alignment.token_alignment(documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
