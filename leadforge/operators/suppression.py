@@ -3,8 +3,8 @@
 Two addresses match when their normalized ZIPs are equal, the first street tokens are equal
 (case-sensitive) and the token-set score of the streets is at least the threshold. ZIP and first
 token are both equality tests, so they form the join key (blocking); the fuzzy score is a
-residual computed once per distinct street pair. Hot keys such as ('PO' in a busy ZIP) are left
-to AQE's skew-join splitting.
+residual computed once per distinct street pair. Suppression only asks whether an address is
+listed, so it goes through ``address_index`` and stops at the first match.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from leadforge.functions.text import first_token, score_tokens
 from leadforge.functions.sqltext import first_token_sql, scored_pairs_sql, zip_sql
 from leadforge.functions.zips import normalize_zip
+from leadforge.operators.address_index import address_index, listed_addresses
 from leadforge.operators.details import latest_details
 from leadforge.operators.geo import branch_nearby_zips
 from leadforge.operators.titles import score_pairs
 from leadforge.params import DEFAULT
+from leadforge.session import materialize
 
 
 def list_addresses(customers: DataFrame | None, prospects: DataFrame | None) -> DataFrame:
@@ -142,13 +144,9 @@ def contact_suppression(
     ``lists`` may instead be a written ``suppression_addresses`` table (source, source_id,
     street, zip), so the cleaned list is built once and shared by every suppression run.
     """
-    addresses = contact_addresses(details)
-    if lists is None:
-        hit = address_match_pairs(details, customers, prospects, threshold).select("contact_id").distinct()
-    else:
-        left = addresses.select("contact_id", F.col("street").alias("l_street"), F.col("zip").alias("l_zip"))
-        right = lists.select(F.col("street").alias("r_street"), F.col("zip").alias("r_zip")).distinct()
-        hit = match_addresses(left, right, threshold).select("contact_id").distinct()
+    addresses = materialize(contact_addresses(details))
+    index = address_index(list_addresses(customers, prospects) if lists is None else lists)
+    hit = listed_addresses(addresses, index, threshold).select("contact_id")
     return addresses.join(hit, "contact_id", "left_anti").select("contact_id", "street", "zip", "fetched_at")
 
 
@@ -197,16 +195,12 @@ def customer_penetration_by_branch(
 ) -> DataFrame:
     """Per branch: nearby active US companies, how many are customers by HQ address, and the share."""
     active = companies.where(~F.col("is_defunct") & (F.col("country") == "US")).select(
-        "company_id", F.col("hq_street").alias("l_street"), normalize_zip("hq_zip").alias("l_zip")
+        "company_id", F.col("hq_street").alias("street"), normalize_zip("hq_zip").alias("zip")
     )
-    service = customers.select(
-        F.col("service_street").alias("r_street"), normalize_zip("service_zip").alias("r_zip")
-    ).distinct()
-    customer_ids = match_addresses(active, service, threshold).select("company_id").distinct().withColumn(
-        "is_customer", F.lit(1)
-    )
-    near = branch_nearby_zips(branches, centroids, radius).select("branch_id", F.col("zip").alias("l_zip"))
-    counted = active.join(near, "l_zip").join(customer_ids, "company_id", "left")
+    service = customers.select(F.col("service_street").alias("street"), normalize_zip("service_zip").alias("zip"))
+    customer_ids = listed_addresses(active, address_index(service), threshold).select("company_id", F.lit(1).alias("is_customer"))
+    near = branch_nearby_zips(branches, centroids, radius).select("branch_id", "zip")
+    counted = active.join(near, "zip").join(customer_ids, "company_id", "left")
     per = counted.groupBy("branch_id").agg(
         F.countDistinct("company_id").alias("companies"),
         F.countDistinct(F.when(F.col("is_customer") == 1, F.col("company_id"))).alias("customers"),
