@@ -123,8 +123,11 @@ def company_id_lookup(spark: SparkSession, path: str) -> DataFrame:
 # -- enrichment and suppression ---------------------------------------------------------------
 
 
-def current_contact_details(spark: SparkSession, path: str) -> DataFrame:
-    return details.current_contact_details(_t(spark, path).contact_details)
+def current_contact_details(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """Merge the folder's enrichment records into the current-details table at ``table`` (by default a new one) and read it."""
+    current = details.current_details_table(spark, table or run_folder(spark, "current_details"))
+    current.update(details.detail_states(_t(spark, path).contact_details), merge=True)
+    return details.current_contact_details(current)
 
 
 def contact_detail_changes(spark: SparkSession, path: str) -> DataFrame:

@@ -7,11 +7,13 @@ shuffled row per task instead of a full sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadforge.functions.sqltext import zip_sql
 from leadforge.functions.zips import normalize_zip
+from leadforge.sources.tables import SCHEMAS
+from leadforge.sources.versioned import VersionedTable
 
 DETAIL_FIELDS = [
     "fetched_at",
@@ -41,26 +43,42 @@ def latest_details(details: DataFrame, fields: list[str]) -> DataFrame:
     return latest.select("contact_id", *[F.col(f"d.{c}").alias(c) for c in cols])
 
 
-def current_contact_details(details: DataFrame) -> DataFrame:
-    """The current enrichment record per contact, with its version count and first fetch."""
-    fields = [c for c in DETAIL_FIELDS if c != "fetched_at"] + ["company"]
-    agg = details.groupBy("contact_id").agg(
-        F.max_by(F.struct("fetched_at", *fields), "fetched_at").alias("d"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.countDistinct("fetched_at").alias("versions"),
+def _state_fields() -> list[str]:
+    return [*DETAIL_FIELDS, "company_id"]
+
+
+def detail_states(details: DataFrame) -> DataFrame:
+    """One row per contact of ``details``: its newest ``record`` and the times of all its ``fetches``."""
+    fields = [F.col("company.id").alias(f) if f == "company_id" else F.col(f) for f in _state_fields()]
+    return details.groupBy("contact_id").agg(
+        F.max_by(F.struct(*fields), "fetched_at").alias("record"), F.array_sort(F.collect_set("fetched_at")).alias("fetches")
+    )
+
+
+def combined_states(states: DataFrame) -> DataFrame:
+    """One state per contact out of several: the newest record, and every fetch once."""
+    return states.groupBy("contact_id").agg(
+        F.max_by("record", "record.fetched_at").alias("record"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("fetches")))).alias("fetches")
     )
-    return agg.select(
+
+
+def current_details_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The table of current details under ``root``, keyed by contact; it is made by the first update."""
+    types = {f.name: f.dataType.simpleString() for f in SCHEMAS["contact_details"]} | {"company_id": "bigint"}
+    record = ", ".join(f"{f}: {types[f]}" for f in _state_fields())
+    schema = f"contact_id bigint, record struct<{record}>, fetches array<timestamp>"
+    return VersionedTable(spark, root, "contact_id", schema, combined_states)
+
+
+def current_contact_details(table: VersionedTable) -> DataFrame:
+    """The current enrichment record per contact, with its version count and first fetch."""
+    record = {f: F.col(f"record.{f}").alias(f) for f in _state_fields()}
+    return table.read().select(
         "contact_id",
-        F.col("d.fetched_at").alias("fetched_at"),
-        "first_fetched_at",
-        F.col("versions").cast("long").alias("versions"),
-        F.col("d.last_updated_date").alias("last_updated_date"),
-        *[F.col(f"d.{c}").alias(c) for c in ["first_name", "last_name", "email", "phone", "mobile_phone", "street", "city", "state"]],
-        normalize_zip(F.col("d.zip")).alias("zip"),
-        F.col("d.job_title").alias("job_title"),
-        F.col("d.management_level").alias("management_level"),
-        F.col("d.contact_accuracy_score").alias("contact_accuracy_score"),
-        F.col("d.company.id").alias("company_id"),
+        record.pop("fetched_at"),
+        F.get("fetches", F.lit(0)).alias("first_fetched_at"),
+        F.size("fetches").cast("long").alias("versions"),
+        *(normalize_zip(F.col("record.zip")).alias("zip") if f == "zip" else column for f, column in record.items()),
     )
 
 

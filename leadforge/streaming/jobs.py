@@ -5,7 +5,8 @@ Every job reads its table as a file stream, keeps its progress (offsets and oper
 checkpoint folder and writes through ``foreachBatch`` into a ``BatchLog``: each micro-batch goes
 to its own ``batch_id=N`` folder, written with overwrite. A batch replayed after a failure
 rewrites the same folder, so output is exactly-once across restarts. Keyed results are kept as
-an upsert log: the current value of a key is its row from the highest batch.
+an upsert log: the current value of a key is its row from the highest batch. Contact details, which
+never end, are merged into a versioned table instead.
 
 ``run_*`` functions take an ``out_root``: pass the same folder again to resume a stopped job.
 """
@@ -17,11 +18,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadforge.functions.zips import normalize_zip
+from leadforge.operators.details import current_contact_details, current_details_table, detail_states
 from leadforge.params import DEFAULT, Criteria
 from leadforge.session import run_folder
 from leadforge.sources import responses as resp
 from leadforge.sources.tables import SCHEMAS, Tables, table_path
+from leadforge.sources.versioned import VersionedTable
 
 
 def stream_table(spark: SparkSession, base: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -177,39 +179,26 @@ def intent_alert_stream(spark: SparkSession, base: str) -> DataFrame:
 # -- current contact details ------------------------------------------------------------------
 
 
-def run_contact_details_merge(spark: SparkSession, base: str, out_root: str | None = None) -> BatchLog:
-    """Upsert streamed enrichment records into the current-details table, newest fetch winning.
+def run_contact_details_merge(
+    spark: SparkSession, base: str, out_root: str | None = None, files_per_trigger: int | None = None
+) -> VersionedTable:
+    """Merge streamed enrichment records into the current-details table, newest fetch winning.
 
-    The state store keeps, per contact, the newest row and the set of fetch times seen, so an
-    older version arriving late never replaces a newer one and repeats do not add versions.
+    The table itself is the state: an older version that arrives late never replaces a newer one, and repeated
+    records change nothing. The table remembers the last batch that it took, so a batch replayed after a
+    failure is not applied twice.
     """
     out = _folder(spark, out_root, "contact_details")
-    log = BatchLog(out)
-    rows = stream_table(spark, base, "contact_details")
-    state = rows.groupBy("contact_id").agg(
-        F.max_by(F.struct("fetched_at", "street", "zip", "job_title", "email"), "fetched_at").alias("d"),
-        F.collect_set("fetched_at").alias("seen"),
-    ).select(
-        "contact_id",
-        F.col("d.fetched_at").alias("fetched_at"),
-        F.size("seen").cast("long").alias("versions"),
-        F.col("d.street").alias("street"),
-        normalize_zip(F.col("d.zip")).alias("zip"),
-        F.col("d.job_title").alias("job_title"),
-        F.col("d.email").alias("email"),
-    )
-    _run(state, out, "update", lambda batch, batch_id: log.write(batch, batch_id, "current"))
-    return log
+    table = current_details_table(spark, os.path.join(out, "current"))
+    rows = stream_table(spark, base, "contact_details", files_per_trigger)
+    _run(rows, out, "append", lambda batch, batch_id: table.update(detail_states(batch), batch_id))
+    return table
 
 
 def contact_details_stream_merge(spark: SparkSession, base: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    log = run_contact_details_merge(spark, base)
-    schema = _parse_datatype_string(
-        "contact_id bigint, fetched_at timestamp, versions bigint, street string, zip string, job_title string, email string"
-    )
-    return log.latest(spark, "current", schema, ["contact_id"])
+    """The current-details table after a full run of the stream."""
+    fields = ["contact_id", "fetched_at", "versions", "street", "zip", "job_title", "email"]
+    return current_contact_details(run_contact_details_merge(spark, base)).select(fields)
 
 
 # -- response ingestion -----------------------------------------------------------------------
