@@ -14,6 +14,7 @@ in a table of fixed size; they decide how much work there is, not what is found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,50 +26,66 @@ from pyspark.sql import functions as F
 from leadforge.llm.components import components
 from leadforge.session import materialize
 
-#: Words whose hashes a worker keeps.
-MAX_WORDS = 300_000
+#: Texts are hashed in pieces of about this size.
+PIECE_BYTES = 1 << 16
+FACTOR = 0x9E3779B97F4A7C15
+_LOWER = bytes(32 if 9 <= b <= 13 else b for b in range(256)).lower()
+_BYTE_VALUES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
 #: The table of counts has between these numbers of cells (as powers of two), and is handled in slices.
-CELL_BITS, SLICE = (20, 27), 1 << 16
+CELL_BITS, SLICE = (20, 26), 1 << 16
 BITMAP_BITS = 1024
 #: Documents of a shared shingle that are compared in one piece; more are compared block by block.
 BLOCK_DOCUMENTS = 4096
+ROWS_PER_TASK = 10_000
 #: Rows up to which a table of keys is broadcast (some 50 MB); larger ones are shuffled.
 BROADCAST_ROWS = 2_000_000
 
 
-class WordHashes(dict):
-    """The hash of each word, computed once per worker."""
+@lru_cache(maxsize=2)
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of an odd number and of its inverse, modulo 2 to the 64."""
+    return tuple(np.cumprod(np.full(length, base, np.uint64)) for base in (FACTOR, pow(FACTOR, -1, 1 << 64)))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
 
+def word_hashes(text: bytes | None) -> np.ndarray:
+    """One hash per word, in order. ASCII white space separates words, and only A to Z are lower-cased.
 
-def shingle_set(text: bytes | None, words: int, hashed: WordHashes) -> np.ndarray:
-    """The sorted hashes of a text's distinct shingles of ``words`` words; fewer words are one shingle.
-
-    ASCII white space separates words, and only A to Z are lower-cased.
+    A word's hash is a polynomial in its bytes, taken from running sums over the text.
     """
-    found = (text or b"").lower().split()
-    hashes = np.fromiter(map(hashed.__getitem__, found), np.uint64, len(found))
-    width = min(words, len(found))
-    shingles = np.zeros(len(found) - width + 1 if found else 0, np.uint64)
+    text, found, start = (text or b"").translate(_LOWER), [np.zeros(0, np.uint64)], 0
+    while start < len(text):
+        end = text.find(b" ", start + PIECE_BYTES) if start + PIECE_BYTES < len(text) else -1
+        end = len(text) if end < 0 else end
+        piece = np.frombuffer(text, np.uint8, end - start, start)
+        edges = np.flatnonzero(np.diff(piece != 32, prepend=False, append=False))
+        powers, inverse = _powers(max(PIECE_BYTES + 1, 1 << len(piece).bit_length()))
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[piece] * powers[: len(piece)], out=sums[1:])
+        found.append((sums[edges[1::2]] - sums[edges[::2]]) * inverse[edges[::2]])
+        start = end
+    return np.concatenate(found)
+
+
+def shingle_set(text: bytes | None, words: int) -> np.ndarray:
+    """The sorted hashes of a text's distinct shingles of ``words`` words; fewer words are one shingle."""
+    hashes = word_hashes(text)
+    width = min(words, len(hashes))
+    shingles = np.zeros(len(hashes) - width + 1 if width else 0, np.uint64)
     for k in range(width):
         shingles = (shingles ^ (shingles >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + len(shingles)]
-    return np.unique((shingles ^ (shingles >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93))
+    shingles = np.sort((shingles ^ (shingles >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93))
+    return shingles[np.append(True, shingles[1:] != shingles[:-1])] if len(shingles) else shingles
 
 
 def _frequency_classes(texts: DataFrame, words: int) -> np.ndarray:
     """For each cell of hashes a class that grows with the number of documents that have one of them."""
-    bits = min(max(CELL_BITS[0], (16 * texts.count()).bit_length()), CELL_BITS[1])
+    bits = min(max(CELL_BITS[0], (64 * texts.count()).bit_length()), CELL_BITS[1])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cells, hashed = np.zeros(1 << bits, np.uint32), WordHashes()
+        cells = np.zeros(1 << bits, np.uint32)
         for batch in batches:
             for text in batch["text"]:
-                np.add.at(cells, shingle_set(text, words, hashed) >> np.uint64(64 - bits), 1)
+                cells[(shingle_set(text, words) >> np.uint64(64 - bits)).astype(np.int64)] += 1
         for k in range(0, len(cells), SLICE):
             if cells[k : k + SLICE].any():
                 yield pd.DataFrame({"slice": [k], "cells": [zstandard.compress(cells[k : k + SLICE].tobytes())]})
@@ -94,12 +111,12 @@ def _prefixes(texts: DataFrame, classes: np.ndarray, percent: int, words: int) -
     shared = texts.sparkSession.sparkContext.broadcast(classes)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classes, hashed = shared.value, WordHashes()
+        classes = shared.value
         shift = np.uint64(65 - len(classes).bit_length())
         for batch in batches:
             rows = []
             for doc_id, key, text in zip(batch["doc_id"], batch["key"], batch["text"]):
-                shingles = shingle_set(text, words, hashed)
+                shingles = shingle_set(text, words)
                 ordered = classes[shingles >> shift].astype(np.uint64) << np.uint64(58) | shingles >> np.uint64(6)
                 length = len(ordered) + (-len(ordered) * percent // 100) + 1 if len(ordered) else 0
                 prefix = np.sort(ordered)[:length]
@@ -134,11 +151,10 @@ def _sets(texts: DataFrame, keys: DataFrame, words: int) -> DataFrame:
     """``key``, ``n``, ``shingles`` and ``bitmap`` (for each cell, whether an odd number of shingles falls there)."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashed = WordHashes()
         for batch in batches:
             rows = []
             for key, text in batch.drop_duplicates("key").itertuples(index=False):
-                shingles = shingle_set(text, words, hashed)
+                shingles = shingle_set(text, words)
                 cells = np.bincount((shingles % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS)
                 rows.append((key, len(shingles), shingles.view(np.int64), np.packbits(cells & 1).tobytes()))
             yield pd.DataFrame(rows, columns=["key", "n", "shingles", "bitmap"])
@@ -147,20 +163,21 @@ def _sets(texts: DataFrame, keys: DataFrame, words: int) -> DataFrame:
     return materialize(chosen.mapInPandas(build, "key long, n long, shingles array<long>, bitmap binary").dropDuplicates(["key"]))
 
 
-def possible_pairs(rows: pd.DataFrame, percent: int, nearest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def possible_pairs(
+    component: np.ndarray, n: np.ndarray, grp: np.ndarray, bitmap: np.ndarray, percent: int, nearest: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows in different components that may be similar enough; with ``nearest``, at most one for each row."""
-    component, n = rows["component"].to_numpy(), rows["n"].to_numpy()
     if (component == component[0]).all():
         return
-    _, first, group = np.unique(rows["grp"].to_numpy(), return_index=True, return_inverse=True)
-    bitmaps = np.frombuffer(b"".join(rows["bitmap"]), np.uint64).reshape(len(rows), -1).T
-    for start in range(0, len(rows), 256):
-        some = np.arange(start, min(start + 256, len(rows)))
-        sizes = n[first]  # one comparison per pair of groups, then of members
-        fits = (100 * np.minimum(sizes[group[some], None], sizes) >= percent * np.maximum(sizes[group[some], None], sizes))[:, group]
+    _, first, group = np.unique(grp, return_index=True, return_inverse=True)
+    sizes, bitmaps = n[first], np.frombuffer(b"".join(bitmap), np.uint64).reshape(len(n), -1).T
+    for start in range(0, len(n), 256):
+        some = np.arange(start, min(start + 256, len(n)))
+        own = sizes[group[some], None]  # one comparison per pair of groups, then of members
+        fits = (100 * np.minimum(own, sizes) >= percent * np.maximum(own, sizes))[:, group]
         fits &= component[some, None] != component
         if not nearest:
-            fits &= some[:, None] < np.arange(len(rows))
+            fits &= some[:, None] < np.arange(len(n))
         differing = np.zeros(fits.shape, np.int64)
         for cells in bitmaps:
             differing += np.bitwise_count(cells[some, None] ^ cells)
@@ -169,48 +186,54 @@ def possible_pairs(rows: pd.DataFrame, percent: int, nearest: bool) -> Iterator[
         fits &= 100 * common >= percent * (both - common)
         if nearest:
             differing[~fits] = np.iinfo(np.int64).max
-            partner = differing.argmin(axis=1)
-            fitting = fits.any(axis=1)
+            partner, fitting = differing.argmin(axis=1), fits.any(axis=1)
             yield some[fitting], partner[fitting]
         else:
             a, b = np.nonzero(fits)
             yield some[a], b
 
 
-def _candidates(lists: DataFrame, sets: DataFrame, component: DataFrame | None, percent: int, nearest: bool) -> DataFrame:
+def _members(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """The texts of each list with what is needed to compare them, dealt into blocks ``i`` and ``j`` of bounded size."""
+    rows = lists.withColumn("blocks", F.ceil(F.col("size") / BLOCK_DOCUMENTS)).withColumn("block", F.expr("pmod(xxhash64(key), blocks)"))
+    rows = rows.withColumn("with", F.explode(F.expr("sequence(0L, blocks - 1)"))).join(sets.select("key", "n", "bitmap"), "key")
+    return materialize(rows.select("token", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "key", "grp", "n", "bitmap"))
+
+
+def _candidates(members: DataFrame, component: DataFrame | None, percent: int, nearest: bool) -> DataFrame:
     """Distinct pairs of keys (``a`` < ``b``) that are not in one component and may be similar enough."""
 
+    def pairs(rows: pd.DataFrame, cuts: list[int]) -> pd.DataFrame:
+        columns, found = [rows[c].to_numpy() for c in ("component", "n", "grp", "bitmap")], [np.zeros((2, 0), np.int64)]
+        for start, end in zip(cuts, cuts[1:]):
+            found += [np.stack(pair) + start for pair in possible_pairs(*(c[start:end] for c in columns), percent, nearest)]
+        keys = np.sort(rows["key"].to_numpy()[np.concatenate(found, axis=1)], axis=0)
+        return pd.DataFrame({"a": keys[0], "b": keys[1]}).drop_duplicates()
+
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for batch in batches:
             rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
             place = rows[["token", "i", "j"]].to_numpy()
-            cuts = [0, *(np.nonzero((place[1:] != place[:-1]).any(axis=1))[0] + 1)]
-            yield from pairs(rows.iloc[a:b] for a, b in zip(cuts, cuts[1:]))
+            cuts = [0, *(np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1)]
+            yield pairs(rows, cuts)
             rest = rows.iloc[cuts[-1] :]  # may go on in the next batch
         if rest is not None and len(rest):
-            yield from pairs([rest])
-
-    def pairs(pieces) -> Iterator[pd.DataFrame]:
-        for rows in pieces:
-            keys = rows["key"].to_numpy()
-            for a, b in possible_pairs(rows, percent, nearest):
-                if len(a):
-                    yield pd.DataFrame({"a": np.minimum(keys[a], keys[b]), "b": np.maximum(keys[a], keys[b])})
-
-    rows = lists.join(sets.select("key", "n", "bitmap"), "key")
-    rows = rows.withColumn("component", F.col("key")) if component is None else rows.join(
-        component.select(F.col("node").alias("key"), "component"), "key", "left"
-    ).withColumn("component", F.coalesce("component", "key"))
-    rows = rows.withColumn("blocks", F.ceil(F.col("size") / BLOCK_DOCUMENTS)).withColumn("block", F.expr("pmod(xxhash64(key), blocks)"))
-    rows = rows.withColumn("with", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    rows = rows.select("token", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "key", "grp", "n", "bitmap", "component")
-    dealt = rows.repartition("token", "i", "j").sortWithinPartitions("token", "i", "j")
-    return dealt.mapInPandas(search, "a long, b long").distinct()
+            yield pairs(rest, [0, len(rest)])
+
+    if component is None:
+        rows = members.withColumn("component", F.col("key"))
+    else:
+        rows = members.join(_small(component.withColumnRenamed("node", "key")), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    tasks = members.count() // ROWS_PER_TASK + 1
+    dealt = rows.repartition(tasks, "token", "i", "j").sortWithinPartitions("token", "i", "j")
+    return materialize(dealt.mapInPandas(search, "a long, b long").distinct())
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough."""
+    compared = _small(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    sets = sets.join(compared, "key", "left_semi")
     one, other = (sets.select(F.col("key").alias(k), F.col("shingles").alias(f"in_{k}")) for k in ("a", "b"))
     both = pairs.join(one, "a").join(other, "b").withColumn("common", F.size(F.array_intersect("in_a", "in_b")))
     return both.where(100 * F.col("common") >= percent * (F.size("in_a") + F.size("in_b") - F.col("common"))).select("a", "b")
@@ -230,9 +253,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Dat
     found = materialize(_prefixes(texts, _frequency_classes(texts, words), percent, words))
     lists = _shared_lists(found)
     sets = _sets(texts, lists.select("key").distinct(), words)
-    links, component = None, None
-    for nearest in (True, True, False):
-        new = _verified(_candidates(lists, sets, component, percent, nearest), sets, percent)
+    members, links, component = _members(lists, sets), None, None
+    for nearest in (True, False):
+        new = _verified(_candidates(members, component, percent, nearest), sets, percent)
         links = materialize(new if links is None else links.unionByName(new))
         component = materialize(components(links))
     grouped = found.select("doc_id", "n", "key").join(component.withColumnRenamed("node", "key"), "key", "left")
