@@ -22,6 +22,8 @@ from leadforge.llm.word_vectors import minimise
 FEATURE_BITS = 12
 FEATURES = 1 << FEATURE_BITS
 UNDETERMINED = "und"
+#: Texts whose n-gram shares are held at a time.
+BLOCK_TEXTS = 256
 _BETWEEN = re.compile(r"[\W\d_]+")
 
 
@@ -49,7 +51,7 @@ def gram_shares(text: str | None) -> np.ndarray:
     Anything between letters counts as one blank.
     """
     letters = _BETWEEN.sub(" ", f" {text or ''} ".lower())
-    if len(letters) < 3:
+    if not any(map(str.isalpha, letters)):  # number signs such as a half are not letters either
         return np.zeros(FEATURES)
     codes = np.frombuffer(letters.encode("utf-32-le", "replace"), "<u4")
     counts, grams = np.zeros(FEATURES), codes * np.uint32(2654435761)
@@ -101,12 +103,16 @@ def identify(docs: DataFrame, model: Model, text: str = "text", min_margin: floa
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in texts:
-            shares = np.array([gram_shares(x) for x in batch]).reshape(-1, FEATURES)
-            known = shares.any(axis=1) & (len(model.languages) > 0)
-            likely = np.zeros((len(shares), len(names) + 1))  # with 0 for und and for a missing runner-up
-            found = np.full(len(shares), -1)
+            known, margins = np.zeros(len(batch), bool), np.zeros((len(batch), len(model.bias)))
+            for start in range(0, len(batch), BLOCK_TEXTS):
+                some = slice(start, start + BLOCK_TEXTS)
+                shares = np.array([gram_shares(x) for x in batch.iloc[some]])
+                known[some], margins[some] = shares.any(axis=1), shares @ model.weights + model.bias
+            known &= len(model.languages) > 0
+            likely = np.zeros((len(batch), len(names) + 1))  # with 0 for und and for a missing runner-up
+            found = np.full(len(batch), -1)
             if known.any():
-                found[known], likely[known, : len(model.languages)] = decode(model, shares[known] @ model.weights + model.bias)
+                found[known], likely[known, : len(model.languages)] = decode(model, margins[known])
             second, first = np.sort(likely, axis=1)[:, -2:].T
             yield pd.DataFrame({"lang": names[found], "score": first, "ambiguous": known & (first - second < min_margin)})
 
