@@ -30,8 +30,11 @@ def _inputs(spark: SparkSession, path: str) -> tuple[Tables, leads.CampaignInput
 # -- stored responses -------------------------------------------------------------------------
 
 
-def search_page_hits(spark: SparkSession, path: str) -> DataFrame:
-    return responses.search_page_hits(_t(spark, path).api_responses)
+def search_page_hits(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """The hits of all search pages. Responses whose body is not JSON are written to ``quarantine``, by default a new folder."""
+    stored = _t(spark, path).api_responses
+    responses.quarantined_responses(stored).write.parquet(quarantine or run_folder(spark, "quarantine"))
+    return responses.search_page_hits(stored)
 
 
 def intent_page_signals(spark: SparkSession, path: str) -> DataFrame:

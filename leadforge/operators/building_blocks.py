@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from leadforge.functions.text import name_key
 from leadforge.operators.details import latest_details
 from leadforge.operators.selection import top_n_per_group
+from leadforge.operators.titles import with_best_title_score
 from leadforge.params import DEFAULT, TARGET, Criteria
 
 
@@ -47,9 +48,11 @@ def search_contacts(
     email: str | None = None,
     phone: str | None = None,
     name: str | None = None,
+    titles: list[str] | None = None,
+    title_threshold: int = DEFAULT.title_threshold,
 ) -> DataFrame:
     """Contacts matching every given field (names and e-mail compared trimmed and
-    case-insensitively, phones on digits only); fields left as None are not tested."""
+    case-insensitively, phones on digits only, titles by their best token-set score); fields left as None are not tested."""
     df = contacts
     if email is not None:
         df = df.where(F.lower(F.trim("email")) == email.strip().lower())
@@ -62,6 +65,10 @@ def search_contacts(
             raise ValueError("company_name needs the companies table")
         ids = companies.where(name_key("company_name") == " ".join(company_name.split()).lower()).select("company_id")
         df = df.join(ids, "company_id", "left_semi")
+    if titles is not None:
+        wanted = F.array(*map(F.lit, titles)).cast("array<string>")
+        scored = with_best_title_score(df.withColumn("_wanted", wanted), "job_title", "_wanted", "_score")
+        df = scored.where(F.col("_score") >= title_threshold).drop("_wanted", "_score")
     return df
 
 
@@ -124,7 +131,8 @@ def distinct_keys(df: DataFrame, cols: list[str]) -> DataFrame:
 def company_id_of(c: Column | str) -> Column:
     """Company id from a nested company value: a struct's ``id`` or the ``id`` of a JSON text."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.get_json_object(c, "$.id").try_cast("long")
+    as_text = F.get_json_object(F.to_json(F.struct(c.alias("company"))), "$.company")  # the same for both
+    return F.get_json_object(as_text, "$.id").try_cast("long")
 
 
 def customers_in_zips(customers: DataFrame, zips: DataFrame) -> DataFrame:

@@ -178,13 +178,28 @@ def lead_directory(tables, criteria: Criteria = DEFAULT) -> DataFrame:
     return materialize(directory(tables.contacts, tables.companies).join(eligible.join(addresses, "contact_id"), "contact_id"))
 
 
+def single_field_matches(reqs: DataFrame, people: DataFrame, centroids: DataFrame) -> DataFrame:
+    """For requests that fill one search field besides titles: the lowest contact of each job title that matches.
+
+    Such a request may match a large share of the directory, but its lead depends on the title and the id only. So it
+    joins a rollup of the directory by search key and job title instead of the contacts.
+    """
+    titled = people.where("job_title IS NOT NULL").select("contact_id", "company_id", "job_title", F.col("d_street").alias("street"), F.col("d_zip").alias("zip"))
+    lowest = F.min(F.struct("contact_id", "company_id", "street", "zip")).alias("p")
+    rollup = people_keys(people).join(titled, "contact_id").groupBy("key_type", "key", "job_title").agg(lowest)
+    found = request_keys(reqs, _near(reqs, centroids)).join(rollup, ["key_type", "key"]).groupBy("request_id", "job_title").agg(F.min("p").alias("p"))
+    return found.join(reqs.select("request_id", F.col("r_titles").alias("titles")), "request_id").select("request_id", "p.*", "job_title", "titles")
+
+
 def request_leads(requests: DataFrame, people: DataFrame, centroids: DataFrame, criteria: Criteria = DEFAULT) -> DataFrame:
     """At most one lead per request: its best-titled match among ``people``, ties to the lowest id.
 
     ``people`` is a ``lead_directory``, which many batches of requests can share.
     """
     reqs = materialize(normalized_requests(requests, criteria.radius_miles))
-    keyed = keyed_matches(reqs, people, centroids).select(
+    filled = sum(F.col(f"r_{k}").isNotNull().cast("int") for k in ("email", "phone", "name", "company", "zip", "codes"))
+    narrow = reqs.where(F.col("primary").isNull() | (filled > 1))
+    keyed = keyed_matches(narrow, people, centroids).select(
         "request_id",
         "contact_id",
         "company_id",
@@ -193,6 +208,7 @@ def request_leads(requests: DataFrame, people: DataFrame, centroids: DataFrame,
         F.col("d_zip").alias("zip"),
         F.col("r_titles").alias("titles"),
     )
+    keyed = keyed.unionByName(single_field_matches(reqs.where(F.col("primary").isNotNull() & (filled == 1)), people, centroids))
     keyed = with_best_title_score(materialize(keyed), "job_title", "titles").where(
         F.col("title_score") >= criteria.title_threshold
     )

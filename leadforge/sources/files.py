@@ -32,8 +32,11 @@ def read_csv_table(spark: SparkSession, path: str, name: str, without: tuple[str
     def typed(field: T.StructField) -> Column:
         text = F.col(field.name)
         value = text.try_cast(field.dataType)
+        fits = value.isNotNull()
+        if isinstance(field.dataType, T.DecimalType):  # a cast rounds what has too many decimals
+            fits &= F.coalesce(text.try_cast(T.DecimalType(38, 18)) == value, F.lit(False))
         misfit = F.raise_error(F.concat(F.lit(f"{name}.{field.name} does not fit {field.dataType.simpleString()}: "), text))
-        return F.when(text.isNotNull() & value.isNull(), misfit.cast(field.dataType)).otherwise(value).alias(field.name)
+        return F.when(text.isNotNull() & ~fits, misfit.cast(field.dataType)).otherwise(value).alias(field.name)
 
     return texts.select(*map(typed, fields))
 

@@ -22,12 +22,18 @@ def _parsed(body: Column) -> Column:
     return F.when(wrapped[0].isNotNull() & wrapped[1].isNotNull(), F.try_parse_json(body))
 
 
+def _accept_repeated_keys(responses: DataFrame) -> None:
+    """Let the session's variants keep the last value of a repeated key, as JSON parsers do, instead of failing."""
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _ok(responses: DataFrame, endpoint: str) -> DataFrame:
     return responses.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200))
 
 
 def _elements(responses: DataFrame, path: str) -> DataFrame:
     """One row per element of the array at ``path``, as it came: a field of an odd type loses nothing else."""
+    _accept_repeated_keys(responses)
     parsed = responses.select("response_id", "fetched_at", _parsed(F.col("body")).alias("json"))
     items = F.try_variant_get("json", path, "array<variant>")
     return parsed.select("response_id", "fetched_at", "json", F.posexplode(items).alias("position", "item"))
@@ -57,6 +63,7 @@ def search_page_hits(responses: DataFrame) -> DataFrame:
 
 def quarantined_responses(responses: DataFrame) -> DataFrame:
     """Responses whose body is not valid JSON: kept aside with their raw body for inspection."""
+    _accept_repeated_keys(responses)
     return responses.where(_parsed(F.col("body")).isNull()).select("response_id", "endpoint", "status_code", "body", "fetched_at")
 
 
@@ -96,6 +103,7 @@ def enrichment_records(responses: DataFrame) -> DataFrame:
 
 def failed_responses(responses: DataFrame) -> DataFrame:
     """Responses carrying an error instead of data, with the reason and the error text."""
+    _accept_repeated_keys(responses)
     parsed = responses.select(
         "response_id", "endpoint", "status_code", "fetched_at", _parsed(F.col("body")).alias("json")
     ).withColumn("valid", F.col("json").isNotNull())

@@ -9,6 +9,7 @@ import sys
 import pytest
 from pyspark.sql.types import StructType
 
+from leadforge import jobs
 from leadforge.__main__ import campaign_settings
 from leadforge.operators.suppression import match_addresses
 from leadforge.sources import files, responses
@@ -46,6 +47,29 @@ def test_an_odd_field_or_body_loses_nothing_else(spark):
     assert failed == {1: ("invalid_json", None), 4: ("other", "gone"), 5: ("invalid_json", None)}
 
 
+def test_repeated_keys_keep_their_last_value(spark, tmp_path):
+    body = '{"success":true,"success":true,"data":[{"id":3,"id":4,"company":{"id":7,"id":8}},{"id":5}]}'
+    rows = [(0, "search/contact", 200, "{}", body, DAY), (1, "search/contact", 200, "{}", "{broken", DAY)]
+    schema = "response_id long, endpoint string, status_code int, request_body string, body string, fetched_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/api_responses.parquet")
+    hits = jobs.search_page_hits(spark, str(tmp_path), f"{tmp_path}/quarantine").collect()
+    assert sorted((r.contact_id, r.company_id) for r in hits) == [(4, 8), (5, None)]
+    assert [r.response_id for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()] == [1]
+    assert [r.response_id for r in jobs.failed_responses(spark, str(tmp_path)).collect()] == [1]
+
+
+def test_a_share_with_too_many_decimals_fails(spark, tmp_path):
+    header = "region_id,pull_type,industry,industry_codes,titles,pct,per_site\n"
+    for share, fits in (("33.3333", True), ("33.33330", True), ("33.33335", False)):
+        (tmp_path / "plan.csv").write_text(f"{header}101,MHA,Food,F1,Manager,{share},1\n")
+        plan = files.read_region_plan(spark, f"{tmp_path}/plan.csv")
+        if fits:
+            assert str(plan.first().pct) == "33.3333"
+        else:
+            with pytest.raises(Exception, match="does not fit"):
+                plan.collect()
+
+
 def test_a_signal_that_arrives_months_late_raises_its_alert(spark, small, tmp_path):
     base = f"{tmp_path}/tables"
     os.makedirs(f"{base}/intent_signals.parquet")

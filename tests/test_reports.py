@@ -72,3 +72,16 @@ def test_building_blocks(spark, small):
     assert left.join(tried, "contact_id").count() == 0
     df = spark.createDataFrame([('{"id": 12, "name": "x"}',), ("not json",)], "c string")
     assert [r.i for r in df.select(B.company_id_of("c").alias("i")).collect()] == [12, None]
+    nested = spark.createDataFrame([((12, "x"),), (None,)], "company struct<id: long, name: string>")
+    assert [r.i for r in nested.select(B.company_id_of("company").alias("i")).collect()] == [12, None]
+
+
+def test_search_by_title_and_name(spark):
+    from leadforge.operators.building_blocks import search_contacts
+
+    rows = [(1, "Ann Lee", "Plant Manager"), (2, "Ann Lee", "Chef"), (3, "Bo", "plant mgr"), (4, "Ann Lee", None)]
+    people = spark.createDataFrame(rows, "contact_id long, full_name string, job_title string")
+    found = lambda **fields: sorted(r.contact_id for r in search_contacts(people, **fields).collect())
+    assert found(titles=["Manager Plant", "Buyer"]) == [1, 3]
+    assert found(titles=["Manager Plant", "Buyer"], name="ann  LEE") == [1]
+    assert found(titles=[]) == []
