@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from leadforge.llm.word_vectors import minimise
 
-LEVEL = 3
-DICTIONARY_BYTES = 110_000
-#: The size of the pieces that train a dictionary, and of the blocks that are compressed with it.
+LEVEL = 12
+#: A dictionary holds labelled text as it stands. Bad texts have little in common, so what counts is how much of it fits.
+DICTIONARY_BYTES = 1_000_000
+#: The size of the blocks that texts are compressed in.
 BLOCK_BYTES = 4_000
 
 
@@ -43,11 +44,8 @@ def _blocks(text: str) -> list[bytes]:
 
 
 def _dictionary(texts: list[str]) -> bytes:
-    """A dictionary for texts like these; the texts themselves where they are too few to train one."""
-    pieces = [block for t in texts for block in _blocks(t)]
-    if sum(map(len, pieces)) > 10 * DICTIONARY_BYTES:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
-    return b"\n".join(pieces)[-DICTIONARY_BYTES:]
+    """A dictionary for texts like these: the texts themselves, as many as it holds."""
+    return "\n".join(filter(None, texts)).encode("utf-8", "replace")[-DICTIONARY_BYTES:]
 
 
 class Scale:
@@ -58,7 +56,7 @@ class Scale:
 
     @staticmethod
     def _prepared(content: bytes) -> zstandard.ZstdCompressionDict:
-        dictionary = zstandard.ZstdCompressionDict(content)
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(level=LEVEL)
         return dictionary
 
