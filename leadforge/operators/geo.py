@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from leadforge.functions.sqltext import miles_sql, zip_sql
 from leadforge.functions.zips import MILES_PER_DEGREE, haversine_miles, normalize_zip
 from leadforge.params import DEFAULT
+from leadforge.session import materialize
 
 _EPS = 1e-9
+HALF_GLOBE_MILES = 180 * MILES_PER_DEGREE
 
 
 def _cell_deg(cell_miles: float) -> float:
@@ -46,16 +48,17 @@ def zips_within(
     centroids: DataFrame,
     radius_col: str = "radius",
     cell_miles: float = DEFAULT.radius_miles,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """All (origin, zip) pairs whose centroids lie within the origin's radius.
 
     ``origins`` carries a normalized ``zip`` and a ``radius`` in miles plus any key columns.
     Returns the origin columns plus ``near_zip`` and ``miles``. An origin whose ZIP has no
-    centroid yields nothing.
+    centroid yields nothing. ``among`` holds the centroids to be found, by default all.
     """
     deg = _cell_deg(cell_miles)
     n_lon = _lon_cells(deg)
-    cents = centroid_cells(centroids, cell_miles)
+    cents = centroid_cells(centroids if among is None else among, cell_miles)
     located = origins.join(
         F.broadcast(centroids.select(F.col("zip").alias("o_zip"), F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"))),
         F.col("zip") == F.col("o_zip"),
@@ -122,22 +125,24 @@ def branch_overlap(branches: DataFrame, centroids: DataFrame, radius: float = DE
     )
 
 
-def nearest_branch_by_zip(zips: DataFrame, branches: DataFrame, centroids: DataFrame) -> DataFrame:
-    """For each distinct centroid ZIP in ``zips`` (column ``zip``), the nearest branch.
+def nearest_branch_by_zip(zips: DataFrame, branches: DataFrame, centroids: DataFrame, first_miles: float = DEFAULT.radius_miles) -> DataFrame:
+    """For each distinct centroid ZIP in ``zips`` (column ``zip``), the nearest branch; ties go to the lower branch_id.
 
-    Both sides are reference tables of bounded size (the ZIP centroid list and the branch list),
-    so the distance table between them does not grow with the contact or company data; the
-    branch side is broadcast. Ties go to the lower branch_id.
+    The search goes outwards: a ZIP with a branch within ``first_miles`` is settled, the others are
+    searched within four times that distance, and so on until the radius spans the globe.
     """
-    z = zips.select("zip").distinct().join(F.broadcast(centroids.select("zip", "lat", "lon")), "zip")
-    bc = branch_centroids(branches, centroids).select(
-        "branch_id", F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon")
-    )
-    dist = z.crossJoin(F.broadcast(bc)).withColumn(
-        "miles", haversine_miles(F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon"))
-    )
-    best = dist.groupBy("zip").agg(F.min(F.struct("miles", "branch_id")).alias("best"))
-    return best.select("zip", F.col("best.branch_id").alias("branch_id"), F.col("best.miles").alias("miles"))
+    waiting = materialize(centroids.join(zips.select("zip").distinct(), "zip", "left_semi"))
+    located = materialize(branch_centroids(branches, centroids).select("branch_id", "zip"))
+    found, miles = None, first_miles
+    while True:
+        ring = located.withColumn("radius", F.lit(float(miles)))
+        near = zips_within(ring, centroids, "radius", miles, among=waiting).groupBy("near_zip").agg(F.min(F.struct("miles", "branch_id")).alias("best"))
+        near = materialize(near.select(F.col("near_zip").alias("zip"), "best.branch_id", "best.miles"))
+        found = near if found is None else found.unionByName(near)
+        waiting = materialize(waiting.join(near, "zip", "left_anti"))
+        if miles > HALF_GLOBE_MILES or waiting.isEmpty():
+            return found
+        miles *= 4
 
 
 def nearest_branch_by_company(
