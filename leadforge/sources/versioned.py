@@ -15,7 +15,7 @@ import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NEW = {"buckets": {}, "deltas": [], "applied": -1}
@@ -76,25 +76,37 @@ class VersionedTable:
         number, now = self.version()
         if batch_id is not None and batch_id <= now["applied"]:
             return
+        applied = now["applied"] if batch_id is None else batch_id
+        if merge and not now["buckets"] and not now["deltas"]:  # the first load
+            self._switch(number + 1, {"buckets": self._dealt(self.combine(rows)), "deltas": [], "applied": applied})
+            return
         delta = f"data/{uuid.uuid4().hex}"
         self.combine(rows).write.parquet(f"{self.root}/{delta}")
-        after = {**now, "deltas": [*now["deltas"], delta], "applied": now["applied"] if batch_id is None else batch_id}
+        after = {**now, "deltas": [*now["deltas"], delta], "applied": applied}
         if merge or len(after["deltas"]) > self.max_deltas:
             after |= self._merged(after)
         self._switch(number + 1, after)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).alias("bucket")
+
+    def _dealt(self, rows: DataFrame) -> dict[str, str]:
+        """Write ``rows`` as new bucket folders, and name them."""
+        data = f"data/{uuid.uuid4().hex}"
+        rows.select("*", self._bucket()).repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/{data}")
+        folder, files = self._path(data)
+        names = [f.getPath().getName() for f in files.listStatus(folder) if f.isDirectory()]
+        return {name.removeprefix("bucket="): f"{data}/{name}" for name in names if name.startswith("bucket=")}
+
     def _merged(self, now: dict) -> dict:
         """The buckets after all deltas are merged into those that they touch. Rows that bring nothing new touch none."""
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).alias("bucket")
+        bucket = self._bucket()
         deltas = self.combine(self._rows(now["deltas"]))
         reached = [str(r["bucket"]) for r in deltas.select(bucket).distinct().collect()]  # never more than there are buckets
         old = self._rows([now["buckets"][b] for b in reached if b in now["buckets"]])
         both = self.combine(old.unionByName(deltas))
         content = F.xxhash64(*both.columns).alias("content")
         changed = both.select(self.key, content).join(old.select(self.key, content), [self.key, "content"], "left_anti").select(bucket).distinct()
-        touched = [str(r["bucket"]) for r in changed.collect()]
-        if touched:
-            folder = f"data/{uuid.uuid4().hex}"
-            dealt = both.select("*", bucket).where(F.col("bucket").isin([int(b) for b in touched]))
-            dealt.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/{folder}")
-        return {"buckets": now["buckets"] | {b: f"{folder}/bucket={b}" for b in touched}, "deltas": []}
+        touched = [r["bucket"] for r in changed.collect()]
+        written = self._dealt(both.where(bucket.isin(touched))) if touched else {}
+        return {"buckets": now["buckets"] | written, "deltas": []}
