@@ -411,3 +411,8 @@ def near_miss_titles(spark: SparkSession, path: str) -> DataFrame:
 
 def suppression_rate_by_branch(spark: SparkSession, path: str) -> DataFrame:
     return reports.suppression_rate_by_branch(_t(spark, path))
+
+
+def missed_suppressions(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return months.missed_suppressions(t.delivered_leads, t.contact_details, t.customer_accounts, t.prospects)

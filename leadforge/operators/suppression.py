@@ -243,7 +243,7 @@ UNION ALL SELECT 'billing', account_id, billing_street, {zip_sql('billing_zip')}
 """
 
 
-def _matched_pairs_sql(left: str, right: str, left_cols: str, right_cols: str) -> str:
+def matched_pairs_sql(left: str, right: str, left_cols: str, right_cols: str) -> str:
     return f"""
 WITH l AS ({left}), r AS ({right}),
 pairs AS (
@@ -258,7 +258,7 @@ SELECT pairs.*, sc.score FROM pairs JOIN sc ON sc.a = pairs.a AND sc.b = pairs.b
 
 ADDRESS_MATCH_PAIRS_SQL = f"""
 SELECT contact_id, list, list_id, a AS contact_street, b AS list_street, zip, score
-FROM ({_matched_pairs_sql(_LATEST_ADDRESSES_SQL, _LIST_ADDRESSES_SQL, 'l.contact_id', 'r.list, r.list_id')})
+FROM ({matched_pairs_sql(_LATEST_ADDRESSES_SQL, _LIST_ADDRESSES_SQL, 'l.contact_id', 'r.list, r.list_id')})
 """
 
 APPROXIMATE_ADDRESS_MATCHES_SQL = f"SELECT contact_id, list, list_id, score FROM ({ADDRESS_MATCH_PAIRS_SQL})"
@@ -269,7 +269,7 @@ WHERE contact_id NOT IN (SELECT contact_id FROM ({ADDRESS_MATCH_PAIRS_SQL}))
 """
 
 PROSPECT_CUSTOMER_OVERLAP_SQL = f"""
-SELECT prospect_id, account_id, address, score FROM ({_matched_pairs_sql(
+SELECT prospect_id, account_id, address, score FROM ({matched_pairs_sql(
     f"SELECT prospect_id, street, {zip_sql('zip')} AS zip FROM prospects",
     "SELECT list_id AS account_id, list AS address, street, zip FROM (" + _LIST_ADDRESSES_SQL + ") WHERE list <> 'prospect'",
     'l.prospect_id', 'r.account_id, r.address')})
@@ -283,7 +283,7 @@ def customer_penetration_by_branch_sql() -> str:
     service = f"SELECT DISTINCT service_street AS street, {zip_sql('service_zip')} AS zip FROM customer_accounts"
     return f"""
 WITH a AS ({active}),
-cust AS (SELECT DISTINCT company_id FROM ({_matched_pairs_sql(active, service, 'l.company_id', 'r.street AS r_street')})),
+cust AS (SELECT DISTINCT company_id FROM ({matched_pairs_sql(active, service, 'l.company_id', 'r.street AS r_street')})),
 n AS (SELECT nb.branch_id, a.company_id FROM a JOIN ({BRANCH_NEARBY_ZIPS_SQL}) nb ON nb.zip = a.zip)
 SELECT branch_id, count(DISTINCT company_id) AS companies,
        count(DISTINCT company_id) FILTER (WHERE company_id IN (SELECT company_id FROM cust)) AS customers,

@@ -8,10 +8,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadforge.functions.sqltext import zip_sql
 from leadforge.functions.zips import normalize_zip
 from leadforge.operators.details import latest_details
 from leadforge.operators.selection import cap_to_quota, pick_per_company
-from leadforge.operators.suppression import contact_addresses, match_addresses
+from leadforge.operators.suppression import contact_addresses, list_addresses, match_addresses, matched_pairs_sql
 from leadforge.params import DEFAULT, TARGET, Criteria
 from leadforge.plans.leads import CampaignInputs, fill_report, monthly_lead_campaign, monthly_lead_campaign_sql, titled_candidates
 from leadforge.session import materialize
@@ -153,6 +154,54 @@ def lead_conversion(delivered: DataFrame, details: DataFrame, customers: DataFra
     return found.withColumn("share", F.col("converted") / F.col("leads"))
 
 
+def missed_suppressions(
+    delivered: DataFrame, details: DataFrame, customers: DataFrame, prospects: DataFrame, threshold: int = DEFAULT.address_threshold
+) -> DataFrame:
+    """Delivered leads whose address was on a suppression list before their delivery month began.
+
+    Both sides are taken as they were known at that moment (00:00 UTC of the month's first day): the contact's latest
+    record fetched before it, and the prospects and accounts that existed. One row per lead and list, with the
+    number of matching entries and the time from which the first of them was known.
+    """
+    start = F.when(F.col("delivery_month").rlike(r"^\d{4}-\d{2}$"), F.concat("delivery_month", F.lit("-01T00:00:00Z")).try_cast("timestamp"))
+    leads = delivered.select("delivery_month", "branch_id", "plan_row", "contact_id").distinct()
+    people = leads.select("delivery_month", "contact_id", start.alias("start")).distinct().where("start IS NOT NULL")
+    then = people.join(details.select("contact_id", "street", "zip", "fetched_at"), "contact_id").where("fetched_at < start")
+    then = then.groupBy("delivery_month", "contact_id", "start").agg(F.max_by(F.struct("street", "zip"), "fetched_at").alias("d"))
+    addresses = materialize(
+        then.select("delivery_month", "contact_id", "start", F.col("d.street").alias("l_street"), normalize_zip("d.zip").alias("l_zip"))
+    )
+    accounts = customers.select(F.explode(F.array(F.lit("service"), F.lit("billing"))).alias("list"), F.col("account_id").alias("list_id"), F.col("opened_at").alias("since"))
+    since = accounts.unionByName(prospects.select(F.lit("prospect").alias("list"), F.col("prospect_id").alias("list_id"), F.col("created_at").alias("since")))
+    listed = list_addresses(customers, prospects).join(since, ["list", "list_id"])
+    listed = listed.withColumnsRenamed({"street": "r_street", "zip": "r_zip"})
+    matches = match_addresses(addresses.select("l_street", "l_zip").distinct(), listed, threshold)
+    known = addresses.join(matches.drop("r_street", "r_zip", "score"), ["l_street", "l_zip"]).where("since < start")
+    found = known.groupBy("delivery_month", "contact_id", "list").agg(F.countDistinct("list_id").alias("matches"), F.min("since").alias("known_since"))
+    return leads.join(found, ["delivery_month", "contact_id"]).select(
+        "delivery_month", "branch_id", "plan_row", "contact_id", "list", "matches", "known_since"
+    )
+
+
+def missed_suppressions_sql() -> str:
+    then = f"""
+SELECT delivery_month, contact_id, start, arg_max(struct_pack(s := street), fetched_at).s AS street,
+       {zip_sql('arg_max(struct_pack(z := d.zip), fetched_at).z')} AS zip
+FROM (SELECT DISTINCT delivery_month, contact_id, TRY_CAST(delivery_month || '-01 00:00:00+00' AS TIMESTAMPTZ) AS start FROM delivered_leads) m
+JOIN contact_details d USING (contact_id) WHERE fetched_at < start GROUP BY 1, 2, 3"""
+    listed = f"""
+SELECT 'prospect' AS list, prospect_id AS list_id, created_at AS since, street, {zip_sql('zip')} AS zip FROM prospects
+UNION ALL SELECT 'service', account_id, opened_at, service_street, {zip_sql('service_zip')} FROM customer_accounts
+UNION ALL SELECT 'billing', account_id, opened_at, billing_street, {zip_sql('billing_zip')} FROM customer_accounts"""
+    pairs = matched_pairs_sql(then, listed, "l.delivery_month, l.contact_id, l.start", "r.list, r.list_id, r.since")
+    return f"""
+SELECT l.delivery_month, branch_id, plan_row, l.contact_id, list, count(DISTINCT list_id) AS matches, min(since) AS known_since
+FROM (SELECT DISTINCT delivery_month, branch_id, plan_row, contact_id FROM delivered_leads) l
+JOIN ({pairs}) p ON p.delivery_month = l.delivery_month AND p.contact_id = l.contact_id AND since < start
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+
 def repeated_leads_sql() -> str:
     return f"""
 SELECT l.region_id, l.branch_id, l.plan_row, l.company_id, l.contact_id, min(d.delivery_month) AS first_month,

@@ -56,7 +56,7 @@ from leadforge.plans.leads import (
     monthly_lead_campaign_sql,
     territory_leads_sql,
 )
-from leadforge.plans.months import lead_conversion_sql, marketing_upload_sql, repeated_leads_sql
+from leadforge.plans.months import lead_conversion_sql, marketing_upload_sql, missed_suppressions_sql, repeated_leads_sql
 from leadforge.plans.reports import (
     near_miss_titles_sql,
     suppression_rate_by_branch_sql,
@@ -137,4 +137,5 @@ STATEMENTS: dict[str, str] = {
     "campaign_month_diff": repeated_leads_sql(),
     "marketing_upload": marketing_upload_sql(),
     "lead_conversion": lead_conversion_sql(),
+    "missed_suppressions": missed_suppressions_sql(),
 }
