@@ -30,6 +30,8 @@ def test_languages_are_told_apart(documents, prose, odd):
     found = docs.select("doc_id", language_id.identify(docs, model).alias("x")).select("doc_id", "x.*").collect()
     assert [r.lang for r in found if (r.doc_id or 0) >= 100] == list(words)
     assert all(r.lang == "und" and r.score == 0 for r in found if r.doc_id in (1, 2, 3, 4))
+    signs = documents([(1, "½ ②"), (2, "Ⅳ ³ 7 _"), (3, "½ a")])
+    assert [r.x.lang == "und" for r in signs.select("doc_id", language_id.identify(signs, model).alias("x")).orderBy("doc_id").collect()] == [True, True, False]
     empty = language_id.fit(sample.head(0))
     assert {r.x.lang for r in docs.select(language_id.identify(docs, empty).alias("x")).collect()} == {"und"}
     for n in (2, 5, 40):
