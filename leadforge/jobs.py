@@ -8,23 +8,24 @@ operators in ``leadforge.operators`` and ``leadforge.plans`` with the default ca
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadforge.operators import allocation, details, directory, geo, search, suppression, titles
-from leadforge.params import DEFAULT, Criteria
-from leadforge.plans import leads, months, reports, requests
+from leadforge.operators import allocation, details, directory, erasure, geo, search, suppression, titles
+from leadforge.params import DEFAULT, TARGET, Criteria
+from leadforge.plans import exclusive, leads, months, recipients, reports, requests
 from leadforge.session import materialize, run_folder
 from leadforge.sources import responses
-from leadforge.sources.files import append_version, deliver_campaign, last_version, write_csv
-from leadforge.sources.tables import Tables
+from leadforge.sources.files import append_version, deliver_campaign, last_version, write_csv, write_table
+from leadforge.sources.tables import SCHEMAS, Tables, table_path
 
 
 def _t(spark: SparkSession, path: str) -> Tables:
     return Tables(spark, path)
 
 
-def _inputs(spark: SparkSession, path: str) -> tuple[Tables, leads.CampaignInputs]:
+def _inputs(spark: SparkSession, path: str, criteria: Criteria = DEFAULT) -> tuple[Tables, leads.CampaignInputs]:
     t = _t(spark, path)
-    return t, leads.CampaignInputs.build(t, DEFAULT)
+    return t, leads.CampaignInputs.build(t, criteria)
 
 
 # -- stored responses -------------------------------------------------------------------------
@@ -188,22 +189,22 @@ def customer_penetration_by_branch(spark: SparkSession, path: str) -> DataFrame:
 # -- lead pipelines ---------------------------------------------------------------------------
 
 
-def territory_leads(spark: SparkSession, path: str) -> DataFrame:
-    return leads.territory_leads(*_inputs(spark, path))
+def territory_leads(spark: SparkSession, path: str, criteria: Criteria = DEFAULT) -> DataFrame:
+    return leads.territory_leads(*_inputs(spark, path, criteria))
 
 
-def intent_companies(spark: SparkSession, path: str) -> DataFrame:
-    return leads.intent_companies(*_inputs(spark, path))
+def intent_companies(spark: SparkSession, path: str, criteria: Criteria = DEFAULT) -> DataFrame:
+    return leads.intent_companies(*_inputs(spark, path, criteria))
 
 
-def intent_company_contacts(spark: SparkSession, path: str) -> DataFrame:
-    return leads.intent_company_contacts(*_inputs(spark, path)).select(
+def intent_company_contacts(spark: SparkSession, path: str, criteria: Criteria = DEFAULT) -> DataFrame:
+    return leads.intent_company_contacts(*_inputs(spark, path, criteria)).select(
         "region_id", "branch_id", "plan_row", "company_id", "contact_id"
     )
 
 
-def intent_leads(spark: SparkSession, path: str) -> DataFrame:
-    return leads.intent_leads(*_inputs(spark, path))
+def intent_leads(spark: SparkSession, path: str, criteria: Criteria = DEFAULT) -> DataFrame:
+    return leads.intent_leads(*_inputs(spark, path, criteria))
 
 
 def _delivered(spark: SparkSession, path: str, out_root: str | None, criteria: Criteria) -> tuple[DataFrame, DataFrame]:
@@ -221,13 +222,13 @@ def monthly_lead_campaign(spark: SparkSession, path: str, out_root: str | None =
     return _delivered(spark, path, out_root, criteria)[0]
 
 
-def fill_report(spark: SparkSession, path: str) -> DataFrame:
-    t, inp = _inputs(spark, path)
+def fill_report(spark: SparkSession, path: str, criteria: Criteria = DEFAULT) -> DataFrame:
+    t, inp = _inputs(spark, path, criteria)
     return leads.fill_report(inp.targets, leads.monthly_lead_campaign(t, inp))
 
 
-def cross_target_leads(spark: SparkSession, path: str) -> DataFrame:
-    return leads.cross_target_leads(leads.monthly_lead_campaign(*_inputs(spark, path)))
+def cross_target_leads(spark: SparkSession, path: str, criteria: Criteria = DEFAULT) -> DataFrame:
+    return leads.cross_target_leads(leads.monthly_lead_campaign(*_inputs(spark, path, criteria)))
 
 
 def lead_file_export(spark: SparkSession, path: str, out_root: str | None = None, criteria: Criteria = DEFAULT) -> DataFrame:
@@ -240,15 +241,15 @@ def quarter_campaign(spark: SparkSession, path: str, out_root: str | None = None
     return months.consecutive_campaigns(_t(spark, path), settings, out_root or run_folder(spark, "quarter"))
 
 
-def campaign_month_diff(spark: SparkSession, path: str) -> DataFrame:
+def campaign_month_diff(spark: SparkSession, path: str, criteria: Criteria = DEFAULT) -> DataFrame:
     """This month's leads who were delivered in an earlier month."""
-    t, inp = _inputs(spark, path)
-    return months.repeated_leads(materialize(leads.monthly_lead_campaign(t, inp)), t.delivered_leads, DEFAULT.month)
+    t, inp = _inputs(spark, path, criteria)
+    return months.repeated_leads(materialize(leads.monthly_lead_campaign(t, inp)), t.delivered_leads, criteria.month)
 
 
-def enrichment_worklist(spark: SparkSession, path: str) -> DataFrame:
+def enrichment_worklist(spark: SparkSession, path: str, criteria: Criteria = DEFAULT) -> DataFrame:
     """Contacts whose details should be fetched next."""
-    return months.enrichment_worklist(*_inputs(spark, path))
+    return months.enrichment_worklist(*_inputs(spark, path, criteria))
 
 
 def campaign_scenarios(spark: SparkSession, path: str) -> DataFrame:
@@ -256,17 +257,82 @@ def campaign_scenarios(spark: SparkSession, path: str) -> DataFrame:
     return months.campaign_scenarios(_t(spark, path), months.SCENARIOS)
 
 
-def marketing_upload(spark: SparkSession, path: str, out_root: str | None = None) -> DataFrame:
-    """Write the month's leads for the marketing tool, and those without an e-mail address apart from them."""
-    t, inp = _inputs(spark, path)
-    found = materialize(months.with_email(materialize(leads.monthly_lead_campaign(t, inp)), t.contact_details))
-    upload = materialize(months.marketing_upload(found))
-    folder = f"{out_root or run_folder(spark, 'marketing')}/month={DEFAULT.month}"
+def _write_upload(found: DataFrame, details: DataFrame, folder: str) -> DataFrame:
+    """Write leads for the marketing tool under ``folder``, and those without an e-mail address apart from them."""
+    contacts = materialize(months.with_email(found, details))
+    upload = materialize(months.marketing_upload(contacts))
     write_csv(upload, f"{folder}/upload")
-    write_csv(found.where("email IS NULL"), f"{folder}/without_email")
+    write_csv(contacts.where("email IS NULL"), f"{folder}/without_email")
     return upload
 
 
+def marketing_upload(spark: SparkSession, path: str, out_root: str | None = None, criteria: Criteria = DEFAULT) -> DataFrame:
+    """Write the month's leads for the marketing tool, and those without an e-mail address apart from them."""
+    t, inp = _inputs(spark, path, criteria)
+    folder = f"{out_root or run_folder(spark, 'marketing')}/month={criteria.month}"
+    return _write_upload(materialize(leads.monthly_lead_campaign(t, inp)), t.contact_details, folder)
+
+
+def shortfall_campaign(
+    spark: SparkSession, path: str, out_root: str | None = None, criteria: Criteria = DEFAULT, wider: Criteria = months.WIDER
+) -> DataFrame:
+    """Search again, under the ``wider`` criteria, for the targets that the month's campaign leaves short.
+
+    The new leads, their fill report and their upload go to ``second_pull`` in the month's folder of
+    ``out_root``; what else that folder holds stays as it is.
+    """
+    t, inp = _inputs(spark, path, criteria)
+    first = materialize(leads.monthly_lead_campaign(t, inp))
+    found = materialize(months.shortfall_leads(t, inp.targets, first, wider))
+    short = leads.fill_report(inp.targets, first).where("shortfall > 0").select(*TARGET, F.col("shortfall").alias("quota"))
+    folder = f"{out_root or run_folder(spark, 'campaign')}/month={criteria.month}/second_pull"
+    write_csv(leads.lead_details(found, t.contact_details), f"{folder}/leads")
+    write_csv(leads.fill_report(inp.targets.drop("quota").join(short, TARGET), found), f"{folder}/fill_report")
+    _write_upload(found, t.contact_details, folder)
+    return found
+
+
+def exclusive_campaign(spark: SparkSession, path: str, criteria: Criteria = DEFAULT) -> DataFrame:
+    """The month's leads, with nobody delivered to two targets: contested people go to the nearest branch."""
+    return exclusive.exclusive_campaign(*_inputs(spark, path, criteria))
+
+
+def recipient_lead_files(
+    spark: SparkSession,
+    path: str,
+    out_root: str | None = None,
+    criteria: Criteria = DEFAULT,
+    fields: dict[str, tuple[str, ...]] = recipients.RECIPIENTS,
+) -> DataFrame:
+    """Deliver the month's leads to each recipient in ``fields``, as a CSV of just the enrichment fields that it names."""
+    recipients.require_known_fields(fields)
+    t, inp = _inputs(spark, path, criteria)
+    found = materialize(recipients.recipient_rows(materialize(leads.monthly_lead_campaign(t, inp)), t.contact_details, fields))
+    folder = f"{out_root or run_folder(spark, 'recipients')}/month={criteria.month}"
+    for recipient, names in fields.items():
+        write_csv(recipients.recipient_file(found, recipient, names), f"{folder}/recipient={recipient}")
+    return found
+
+
+def personal_data_erasure(spark: SparkSession, path: str, out: str | None = None, people: DataFrame | None = None) -> DataFrame:
+    """Write the folder's tables without ``people`` (``contact_id``) to the folder ``out``, and count what was removed.
+
+    By default these are the people whose latest record bars calls. Stored responses that are not valid JSON
+    cannot be searched; they are listed in ``out/by_hand``.
+    """
+    t, out = _t(spark, path), out or run_folder(spark, "erasure")
+    people = materialize((erasure.barred_contacts(t.contact_details) if people is None else people).select("contact_id").distinct())
+    stores = ("contacts", "contact_details", "delivered_leads")
+    for store in stores:
+        write_table(getattr(t, store).join(people, "contact_id", "left_anti").select(SCHEMAS[store].names), table_path(out, store))
+    write_table(erasure.erased_responses(t.api_responses, people), table_path(out, "api_responses"))
+    write_table(responses.quarantined_responses(t.api_responses), f"{out}/by_hand")
+    before, after = (
+        {store: getattr(tables, store) for store in stores} | erasure.response_rows(tables.api_responses) for tables in (t, _t(spark, out))
+    )
+    return erasure.removal_counts(before, after, people)
+
+
 def lead_conversion(spark: SparkSession, path: str) -> DataFrame:
     """How many delivered leads later became customers."""
     t = _t(spark, path)
@@ -288,12 +354,12 @@ def directory_refresh(spark: SparkSession, path: str, table: str | None = None)
     return found.select("contact_id", *directory.REFRESHED, "updated_at", "source")
 
 
-def territory_supply(spark: SparkSession, path: str) -> DataFrame:
-    return leads.territory_supply(*_inputs(spark, path))
+def territory_supply(spark: SparkSession, path: str, criteria: Criteria = DEFAULT) -> DataFrame:
+    return leads.territory_supply(*_inputs(spark, path, criteria))
 
 
-def best_contacts_per_company(spark: SparkSession, path: str) -> DataFrame:
-    return leads.best_contacts_per_company(*_inputs(spark, path))
+def best_contacts_per_company(spark: SparkSession, path: str, criteria: Criteria = DEFAULT) -> DataFrame:
+    return leads.best_contacts_per_company(*_inputs(spark, path, criteria))
 
 
 def request_matches(spark: SparkSession, path: str) -> DataFrame:
@@ -365,10 +431,10 @@ def title_threshold_sensitivity(spark: SparkSession, path: str) -> DataFrame:
     return reports.title_threshold_sensitivity(t.contacts, t.companies, t.region_plan)
 
 
-def paged_territory_leads(spark: SparkSession, path: str) -> DataFrame:
+def paged_territory_leads(spark: SparkSession, path: str, criteria: Criteria = DEFAULT) -> DataFrame:
     from leadforge.plans import paged
 
-    return paged.paged_territory_leads(*_inputs(spark, path))
+    return paged.paged_territory_leads(*_inputs(spark, path, criteria))
 
 
 # -- streams ----------------------------------------------------------------------------------

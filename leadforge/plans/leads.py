@@ -26,6 +26,8 @@ from leadforge.functions.zips import normalize_zip
 from leadforge.params import DEFAULT, TARGET, Criteria
 from leadforge.session import materialize
 
+#: What the title and reachability tests need to know of a candidate.
+TESTED = ["job_title", "has_email", "has_mobile"]
 LEAD_COLUMNS = [*TARGET, "company_id", "contact_id", "title_score", "pick_rank", "street", "zip"]
 
 
@@ -80,7 +82,7 @@ def _titled(cands: DataFrame, targets: DataFrame, criteria: Criteria) -> DataFra
     )
 
 
-def _with_kept_address(tables, inputs: CampaignInputs, titled: DataFrame) -> DataFrame:
+def with_kept_address(tables, inputs: CampaignInputs, titled: DataFrame) -> DataFrame:
     """Candidates with an enrichment record whose latest address survives suppression, with its street and zip."""
     titled = materialize(titled)
     return titled.join(unsuppressed(tables, inputs.criteria, titled).select("contact_id", "street", "zip"), "contact_id")
@@ -94,17 +96,17 @@ def select_leads(qualified: DataFrame) -> DataFrame:
 # -- territory pull ---------------------------------------------------------------------------
 
 
-def _territory_candidates(tables, inputs: CampaignInputs) -> DataFrame:
+def _territory_candidates(tables, inputs: CampaignInputs, also: tuple[str, ...] = ()) -> DataFrame:
     """Reachable contacts near the territory targets' branches and in their industries."""
     eligible = _reachable(eligible_contacts(tables.contacts, tables.companies, inputs.criteria))
     targets = targets_for(inputs.targets, "territory")
-    return radius_industry_matches(eligible, targets, inputs.nearby, carry=["job_title", "has_email", "has_mobile"])
+    return radius_industry_matches(eligible, targets, inputs.nearby, carry=[*TESTED, *also])
 
 
 def territory_leads(tables, inputs: CampaignInputs) -> DataFrame:
     """Reachable, well-titled, enriched, unsuppressed contacts near each territory target's branch."""
     titled = _titled(_territory_candidates(tables, inputs), inputs.targets, inputs.criteria)
-    return select_leads(_with_kept_address(tables, inputs, titled)).select(*LEAD_COLUMNS)
+    return select_leads(with_kept_address(tables, inputs, titled)).select(*LEAD_COLUMNS)
 
 
 # -- intent pull ------------------------------------------------------------------------------
@@ -136,37 +138,43 @@ def intent_companies(tables, inputs: CampaignInputs) -> DataFrame:
     )
 
 
-def intent_company_contacts(tables, inputs: CampaignInputs, companies_df: DataFrame | None = None) -> DataFrame:
+def intent_company_contacts(tables, inputs: CampaignInputs, also: tuple[str, ...] = ()) -> DataFrame:
     """Per intent target, contacts at its intent companies meeting the search criteria (no
     revenue floor) whose person or headquarters ZIP is within the radius."""
     c = inputs.criteria
     targets = targets_for(inputs.targets, "intent")
-    ic = companies_df if companies_df is not None else intent_companies(tables, inputs)
+    ic = intent_companies(tables, inputs)
     people = eligible_contacts(tables.contacts, tables.companies, c, revenue_floor=False).join(
         ic.select("company_id").distinct(), "company_id", "left_semi"
     )
-    cands = radius_industry_matches(people, targets, inputs.nearby, carry=["job_title", "has_email", "has_mobile"])
+    cands = radius_industry_matches(people, targets, inputs.nearby, carry=[*TESTED, *also])
     return cands.join(ic.select(*TARGET, "company_id"), [*TARGET, "company_id"], "left_semi")
 
 
 def intent_leads(tables, inputs: CampaignInputs) -> DataFrame:
     """Contacts at nearby companies with strong recent buying intent, best per company, to quota."""
     titled = _titled(_reachable(intent_company_contacts(tables, inputs)), inputs.targets, inputs.criteria)
-    return select_leads(_with_kept_address(tables, inputs, titled)).select(*LEAD_COLUMNS)
+    return select_leads(with_kept_address(tables, inputs, titled)).select(*LEAD_COLUMNS)
 
 
 # -- campaign ---------------------------------------------------------------------------------
 
 
-def titled_candidates(tables, inputs: CampaignInputs) -> DataFrame:
-    """Reachable, well-titled candidates of all targets, enriched or not, each found by its target's own pull."""
-    both = _territory_candidates(tables, inputs).unionByName(_reachable(intent_company_contacts(tables, inputs)))
+def titled_candidates(tables, inputs: CampaignInputs, also: tuple[str, ...] = ()) -> DataFrame:
+    """Reachable, well-titled candidates of all targets, enriched or not, each found by its target's own pull.
+
+    ``also`` names further columns of eligible contacts to keep.
+    """
+    both = _territory_candidates(tables, inputs, also).unionByName(_reachable(intent_company_contacts(tables, inputs, also)))
     return _titled(both, inputs.targets, inputs.criteria)
 
 
 def monthly_lead_campaign(tables, inputs: CampaignInputs) -> DataFrame:
     """The leads of the territory and intent pulls, scored, suppressed and ranked together."""
-    leads = select_leads(_with_kept_address(tables, inputs, titled_candidates(tables, inputs)))
+    return campaign_columns(select_leads(with_kept_address(tables, inputs, titled_candidates(tables, inputs))))
+
+
+def campaign_columns(leads: DataFrame) -> DataFrame:
     return leads.select(*TARGET, "pull", *LEAD_COLUMNS[len(TARGET) :])
 
 
@@ -197,7 +205,7 @@ def cross_target_leads(leads: DataFrame) -> DataFrame:
 
 def territory_supply(tables, inputs: CampaignInputs) -> DataFrame:
     """Per target: qualified candidates, their companies and the fillable capacity vs the quota."""
-    q = _with_kept_address(tables, inputs, titled_candidates(tables, inputs))
+    q = with_kept_address(tables, inputs, titled_candidates(tables, inputs))
     per_company = q.groupBy(*TARGET, "company_id").agg(
         F.countDistinct("contact_id").alias("n"), F.first("per_site").alias("per_site")
     )
@@ -222,7 +230,7 @@ def best_contacts_per_company(tables, inputs: CampaignInputs) -> DataFrame:
     (no enrichment, suppression or quota cut)."""
     c = inputs.criteria
     eligible = _reachable(eligible_contacts(tables.contacts, tables.companies, c))
-    cands = radius_industry_matches(eligible, inputs.targets, inputs.nearby, carry=["job_title", "has_email", "has_mobile"])
+    cands = radius_industry_matches(eligible, inputs.targets, inputs.nearby, carry=TESTED)
     ranked = pick_per_company(_titled(cands, inputs.targets, c))
     return ranked.select(*TARGET, "company_id", "contact_id", "title_score", "company_rank")
 

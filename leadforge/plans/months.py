@@ -10,11 +10,22 @@ from pyspark.sql import functions as F
 
 from leadforge.functions.sqltext import zip_sql
 from leadforge.functions.zips import normalize_zip
+from leadforge.operators.allocation import campaign_targets
 from leadforge.operators.details import latest_details
+from leadforge.operators.geo import branch_nearby_zips
 from leadforge.operators.selection import cap_to_quota, pick_per_company
 from leadforge.operators.suppression import contact_addresses, list_addresses, match_addresses, matched_pairs_sql
 from leadforge.params import DEFAULT, TARGET, Criteria
-from leadforge.plans.leads import CampaignInputs, fill_report, monthly_lead_campaign, monthly_lead_campaign_sql, titled_candidates
+from leadforge.plans.leads import (
+    CampaignInputs,
+    campaign_columns,
+    fill_report,
+    monthly_lead_campaign,
+    monthly_lead_campaign_sql,
+    select_leads,
+    titled_candidates,
+    with_kept_address,
+)
 from leadforge.session import materialize
 from leadforge.sources.files import deliver_campaign
 
@@ -30,6 +41,9 @@ QUARTER = (
     ),
 )
 
+#: The second search for targets that the first pull left short.
+WIDER = replace(DEFAULT, radius_miles=100.0, signal_end=dt.date(2022, 11, 30))
+
 SCENARIOS = {
     "base": DEFAULT,
     "no_billing": replace(DEFAULT, suppress=("prospect", "service")),
@@ -73,6 +87,18 @@ def repeated_leads(leads: DataFrame, delivered: DataFrame, month: str) -> DataFr
     )
 
 
+def refilled(candidates: DataFrame, leads: DataFrame, report: DataFrame) -> DataFrame:
+    """The ``candidates`` that make up for the shortfall in ``report``, best first.
+
+    ``leads`` were delivered already: of their companies, a target takes no more than ``per_site`` leaves open.
+    """
+    short = report.where("shortfall > 0").select(*TARGET, "shortfall")
+    taken = leads.groupBy(*TARGET, "company_id").agg(F.count("*").alias("taken"))
+    open_ = candidates.join(short, TARGET).join(taken, [*TARGET, "company_id"], "left")
+    open_ = open_.withColumn("places", F.col("per_site") - F.coalesce("taken", F.lit(0))).where("places > 0")
+    return cap_to_quota(pick_per_company(open_, "places"), "shortfall")
+
+
 def enrichment_worklist(tables, inputs: CampaignInputs) -> DataFrame:
     """Contacts without an enrichment record that could fill the targets which the campaign leaves short.
 
@@ -80,24 +106,46 @@ def enrichment_worklist(tables, inputs: CampaignInputs) -> DataFrame:
     many as it lacks, and no more of a company than ``per_site`` leaves open.
     """
     leads = materialize(monthly_lead_campaign(tables, inputs))
-    short = fill_report(inputs.targets, leads).where("shortfall > 0").select(*TARGET, "shortfall")
     unknown = tables.replacing(contacts=tables.contacts.join(tables.contact_details.select("contact_id"), "contact_id", "left_anti"))
-    candidates = titled_candidates(unknown, inputs)
-    taken = leads.groupBy(*TARGET, "company_id").agg(F.count("*").alias("taken"))
-    open_ = candidates.join(short, TARGET).join(taken, [*TARGET, "company_id"], "left")
-    open_ = open_.withColumn("places", F.col("per_site") - F.coalesce("taken", F.lit(0))).where("places > 0")
-    chosen = cap_to_quota(pick_per_company(open_, "places"), "shortfall")
+    chosen = refilled(titled_candidates(unknown, inputs), leads, fill_report(inputs.targets, leads))
     return chosen.groupBy("contact_id").agg(
         F.first("company_id").alias("company_id"), F.count("*").alias("targets"), F.max("title_score").alias("title_score")
     )
 
 
+def shortfall_leads(tables, targets: DataFrame, leads: DataFrame, wider: Criteria) -> DataFrame:
+    """New leads for the ``targets`` that ``leads`` left short, searched under the ``wider`` criteria.
+
+    People who are a lead of any target already are no candidates.
+    """
+    report = materialize(fill_report(targets, leads).where("shortfall > 0"))
+    fresh = tables.replacing(contacts=tables.contacts.join(leads.select("contact_id"), "contact_id", "left_anti"))
+    short = materialize(targets.join(report.select(*TARGET), TARGET, "left_semi"))
+    nearby = materialize(branch_nearby_zips(tables.branches, tables.zip_centroids, wider.radius_miles))
+    inputs = CampaignInputs(short, nearby, wider)
+    candidates = with_kept_address(fresh, inputs, titled_candidates(fresh, inputs))
+    return campaign_columns(refilled(candidates, leads, report))
+
+
 def campaign_scenarios(tables, scenarios: dict[str, Criteria]) -> DataFrame:
-    """Per scenario and target: its quota, its leads, and those gained and lost against the first scenario."""
-    base, rows = None, None
+    """Per scenario and target: its quota, its leads, and those gained and lost against the first scenario.
+
+    Scenarios that differ only in budget or suppression share one search for candidates, made for the largest
+    budget: a target that a smaller one still pays for has the same candidates.
+    """
+    largest = max(criteria.budget for criteria in scenarios.values())
+    searches, base, rows = {}, None, None
     for name, criteria in scenarios.items():
-        inputs = CampaignInputs.build(tables, criteria)
-        leads = materialize(monthly_lead_campaign(tables, inputs).select(*TARGET, "contact_id"))
+        search = replace(criteria, month=DEFAULT.month, budget=largest, suppress=(), address_threshold=DEFAULT.address_threshold)
+        if search not in searches:
+            inputs = CampaignInputs.build(tables, search)
+            searches[search] = inputs, materialize(titled_candidates(tables, inputs).drop("quota"))
+        inputs, candidates = searches[search]
+        targets = materialize(campaign_targets(tables.region_plan, tables.branches, criteria.budget))
+        found = with_kept_address(
+            tables, CampaignInputs(targets, inputs.nearby, criteria), candidates.join(targets.select(*TARGET, "quota"), TARGET)
+        )
+        leads = materialize(select_leads(found).select(*TARGET, "contact_id"))
         base = leads if base is None else base
         both = leads.withColumn("now", F.lit(1)).join(base.withColumn("before", F.lit(1)), [*TARGET, "contact_id"], "full")
         counts = both.groupBy(*TARGET).agg(
@@ -105,7 +153,7 @@ def campaign_scenarios(tables, scenarios: dict[str, Criteria]) -> DataFrame:
             F.count_if(F.col("before").isNull()).alias("gained"),
             F.count_if(F.col("now").isNull()).alias("lost"),
         )
-        found = inputs.targets.join(counts, TARGET, "left").select(
+        found = targets.join(counts, TARGET, "left").select(
             F.lit(name).alias("scenario"), *TARGET, "pull", "quota",
             *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("delivered", "gained", "lost")),
         )

@@ -31,7 +31,7 @@ def _ok(responses: DataFrame, endpoint: str) -> DataFrame:
     return responses.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200))
 
 
-def _elements(responses: DataFrame, path: str) -> DataFrame:
+def elements(responses: DataFrame, path: str) -> DataFrame:
     """One row per element of the array at ``path``, as it came: a field of an odd type loses nothing else."""
     _accept_repeated_keys(responses)
     parsed = responses.select("response_id", "fetched_at", _parsed(F.col("body")).alias("json"))
@@ -46,7 +46,7 @@ def _field(path: str, kind: str) -> Column:
 
 def search_page_hits(responses: DataFrame) -> DataFrame:
     """One row per hit of each successful contact search page, keyed by (response_id, position)."""
-    hits = _elements(_ok(responses, "search/contact"), "$.data")
+    hits = elements(_ok(responses, "search/contact"), "$.data")
     return hits.select(
         "response_id",
         F.col("position").cast("int").alias("position"),
@@ -69,7 +69,7 @@ def quarantined_responses(responses: DataFrame) -> DataFrame:
 
 def intent_page_signals(responses: DataFrame) -> DataFrame:
     """One row per signal of each successful intent search page."""
-    hits = _elements(_ok(responses, "search/intent"), "$.data")
+    hits = elements(_ok(responses, "search/intent"), "$.data")
     return hits.select(
         "response_id",
         F.col("position").cast("int").alias("position"),
@@ -87,7 +87,7 @@ def intent_page_signals(responses: DataFrame) -> DataFrame:
 
 def enrichment_records(responses: DataFrame) -> DataFrame:
     """One row per person in the first result of each successful enrichment response."""
-    rows = _elements(_ok(responses, "enrich/contact"), "$.data.result[0].data")
+    rows = elements(_ok(responses, "enrich/contact"), "$.data.result[0].data")
     return rows.select(
         "response_id",
         F.col("position").cast("int").alias("position"),

@@ -19,6 +19,7 @@ from leadforge.operators.details import (
     STALE_CONTACT_DETAILS_SQL,
 )
 from leadforge.operators.directory import DIRECTORY_REFRESH_SQL
+from leadforge.operators.erasure import PERSONAL_DATA_ERASURE_SQL
 from leadforge.operators.geo import BRANCH_NEARBY_ZIPS_SQL, BRANCH_OVERLAP_SQL, NEAREST_BRANCH_BY_COMPANY_SQL
 from leadforge.operators.search import (
     ELIGIBLE_CONTACTS_SQL,
@@ -57,6 +58,7 @@ from leadforge.plans.leads import (
     territory_leads_sql,
 )
 from leadforge.plans.months import lead_conversion_sql, marketing_upload_sql, missed_suppressions_sql, repeated_leads_sql
+from leadforge.plans.recipients import recipient_rows_sql
 from leadforge.plans.reports import (
     near_miss_titles_sql,
     suppression_rate_by_branch_sql,
@@ -137,5 +139,7 @@ STATEMENTS: dict[str, str] = {
     "campaign_month_diff": repeated_leads_sql(),
     "marketing_upload": marketing_upload_sql(),
     "lead_conversion": lead_conversion_sql(),
+    "recipient_lead_files": recipient_rows_sql(),
+    "personal_data_erasure": PERSONAL_DATA_ERASURE_SQL,
     "missed_suppressions": missed_suppressions_sql(),
 }
