@@ -3,9 +3,10 @@
 Documents are tokenized and cut into pieces of at most one sequence. Pieces are dealt into groups of
 bounded size, and each group is packed by best-fit decreasing: longest piece first, into the fullest
 sequence that still has room. Dual-feasible functions turn the pieces' lengths into a lower bound on
-the number of sequences that any packing needs. Where the sum over all groups is above the bound of
-the whole corpus, sequences with gaps give up their pieces; these are dealt anew, so that groups
-exchange them, and packed again.
+the number of sequences that any packing needs. A group that meets its own bound is certified: no packing
+of its pieces is better. In the other groups, sequences with gaps give up their pieces; these are dealt anew,
+so that groups exchange them, and packed again. Once that saves nothing more and the corpus is still above
+its bound, the sequences that certified groups could not fill take part as well.
 """
 
 from __future__ import annotations
@@ -132,13 +133,13 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = 20_000, max_excha
     """``pieces`` (each with a ``length`` of 1 to ``capacity``) with a ``sequence_id`` and an ``offset`` there.
 
     Sequences are filled without gaps from offset 0. Groups hold about ``group_pieces`` pieces. Pieces
-    are exchanged until the corpus's lower bound is met, an exchange saves no sequence, all fit into
-    one group, or ``max_exchanges`` have run; every piece is packed either way. Repeated rows are
+    are exchanged until the corpus's lower bound is met, an exchange among all groups saves no sequence,
+    or ``max_exchanges`` have run; every piece is packed either way. Repeated rows are
     packed each, and an empty table stays empty. Input columns named like the added ones are replaced.
     """
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     loose = materialize(pieces.select(columns).withColumn("_item", F.monotonically_increasing_id()))
-    fields = ", ".join(f"`{name}` {kind}" for name, kind in [*loose.dtypes, ("sequence_id", "long"), ("offset", "long"), ("_room", "long")])
+    fields = ", ".join(f"`{name}` {kind}" for name, kind in [*loose.dtypes, ("sequence_id", "long"), ("offset", "long"), ("_room", "long"), ("_certified", "boolean")])
     lengths = loose.groupBy("length").agg(F.count("*").alias("n")).collect()
     bound = fewest_sequences({r["length"]: r["n"] for r in lengths}, capacity)
 
@@ -146,7 +147,8 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = 20_000, max_excha
         def pack_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
             sequence, offset, room = best_fit_decreasing(group["length"].to_numpy(), capacity)
             number = (turn << 56) + (int(key[0]) << 24) + sequence
-            return group.drop(columns="_group").assign(sequence_id=number, offset=offset, _room=room)
+            certified = sequence.max() + 1 <= fewest_sequences(group["length"].value_counts().to_dict(), capacity)
+            return group.drop(columns="_group").assign(sequence_id=number, offset=offset, _room=room, _certified=certified)
 
         dealt = items.withColumn("_group", F.pmod(F.xxhash64("_item", F.lit(turn)), F.lit(groups)))
         return materialize(dealt.groupBy("_group").applyInPandas(pack_group, fields))
@@ -155,20 +157,20 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = 20_000, max_excha
         return items.where("offset = 0").count()
 
     groups = max(1, sum(r["n"] for r in lengths) // group_pieces)
-    final, last = [], packed(loose, 0, groups)
-    total = sequences(last)
+    last = packed(loose, 0, groups)
+    total, exchanged = sequences(last), "_room > 0 AND NOT _certified"
     for turn in range(1, max_exchanges + 1):
         if total <= bound or groups == 1:
             break
-        gaps = last.where("_room > 0")
-        groups = max(1, gaps.count() // group_pieces)
-        again = packed(gaps.drop("sequence_id", "offset", "_room"), turn, groups)
+        gaps = last.where(exchanged)
+        again = packed(gaps.drop("sequence_id", "offset", "_room", "_certified"), turn, max(1, gaps.count() // group_pieces))
         saved = sequences(gaps) - sequences(again)
-        if saved <= 0:
+        if saved > 0:
+            last, total = last.where(f"NOT ({exchanged})").unionByName(again), total - saved
+        elif exchanged == "_room > 0":
             break
-        final, last, total = [*final, last.where("_room = 0")], again, total - saved
-    for part in final:
-        last = last.unionByName(part)
+        else:
+            exchanged = "_room > 0"
     return last.select(*columns, "sequence_id", "offset")
 
 

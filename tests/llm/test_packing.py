@@ -33,6 +33,15 @@ def test_exchanges_close_gaps_between_groups(spark):
     assert found["sequence_id"].nunique() <= 1.01 * packing.fewest_sequences({n: lengths.count(n) for n in set(lengths)}, 100)
 
 
+def test_groups_that_meet_their_bound_keep_their_full_sequences(spark):
+    # Pairs fill a sequence, so every group meets its own bound; an odd group has half a sequence left.
+    pieces = spark.createDataFrame([(k, 50) for k in range(1000)], "doc_id long, length long")
+    found = packing.pack(pieces, 100, group_pieces=50).toPandas()
+    assert found["sequence_id"].nunique() == 500
+    exchanged = found[found["sequence_id"] >= 1 << 56]
+    assert len(exchanged) <= 20  # at most one piece of each of the 20 groups
+
+
 def test_bounds_and_empty_table(documents):
     assert packing.fewest_sequences({60: 5}, 100) == 5  # no two fit together
     assert packing.fewest_sequences({34: 6}, 100) == 3

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -31,3 +33,17 @@ def test_a_leak_drops_its_own_row_only(spark, documents, prose, tmp_path):
     docs = documents([(None, leaking), (None, clean[0]), (7, leaking), (7, clean[1]), (8, clean[2])])
     found = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert found.columns == docs.columns and sorted(r.text for r in found.collect()) == sorted(clean)
+
+
+def test_stages_return_columns_of_any_name_unchanged(spark, documents, prose, tmp_path):
+    rows = [(k, prose(k, 120)) for k in range(40)]
+    names = ["kept", "n_words", "_words", "_lines", "_text", "_host", "_removed", "_row", "row", "key", "clean_text", "a.b"]
+    docs = documents(rows).select("doc_id", "text", "source", *(F.concat(F.lit(n), "doc_id").alias(n) for n in names))
+    labels = [(k, k % 2) for k in range(40)]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, prose(77, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns, name
+        assert found.exceptAll(docs).isEmpty() and not found.isEmpty(), name
