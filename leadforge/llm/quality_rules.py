@@ -51,15 +51,15 @@ def _bound(value: str, name: str, body: str) -> str:
 
 def _repeated(w: str) -> str:
     """SQL for the number of ``w``'s words in 3-word windows that occur twice or more."""
-    # A window's hash in the high bits and its place in the low ones: sorted, equal windows are neighbours.
+    # Each window's hash and place: sorted, equal windows are neighbours.
     windows = (
-        f"array_sort(transform(sequence(0, size({w}) - 3), i ->"
-        f" shiftleft(xxhash64(get({w}, i), get({w}, i + 1), get({w}, i + 2)), 24) + i))"
+        f"sort_array(transform(sequence(0, size({w}) - 3), i ->"
+        f" struct(xxhash64(get({w}, i), get({w}, i + 1), get({w}, i + 2)) AS hash, i AS place)))"
     )
-    place, following = "cast(x & 16777215 AS int)", "cast(get(v, i + 1) & 16777215 AS int)"
+    place, following = "x.place", "get(v, i + 1).place"
     equal = " AND ".join(f"get({w}, {place} + {k}) = get({w}, {following} + {k})" for k in range(3))
     pairs = (
-        f"flatten(filter(transform(v, (x, i) -> if(shiftright(x, 24) = shiftright(get(v, i + 1), 24) AND {equal},"
+        f"flatten(filter(transform(v, (x, i) -> if(x.hash = get(v, i + 1).hash AND {equal},"
         f" array({place}, {following}), null)), p -> p IS NOT NULL))"
     )
     covered = "size(array_distinct(concat(s, transform(s, p -> p + 1), transform(s, p -> p + 2))))"
