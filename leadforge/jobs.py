@@ -470,6 +470,13 @@ def request_stream_leads(spark: SparkSession, path: str) -> DataFrame:
     return streams.request_stream_leads(spark, path)
 
 
+def saved_search_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """Contacts that came to match a request after it was made, found as the contacts stream in."""
+    from leadforge.streaming import jobs as streams
+
+    return streams.saved_search_alerts(spark, path)
+
+
 def near_miss_titles(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     return reports.near_miss_titles(t.contacts, t.region_plan)

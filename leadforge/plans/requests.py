@@ -256,6 +256,34 @@ def request_leads(requests: DataFrame, people: DataFrame, centroids: DataFrame,
     )
 
 
+def saved_search_matches(requests: DataFrame, contacts: DataFrame, companies: DataFrame, centroids: DataFrame, criteria: Criteria = DEFAULT) -> DataFrame:
+    """Every well-titled, reachable contact that satisfies a request and was updated after the request was made.
+
+    Of several versions of a contact, the newest counts. Requests that fill only titles are matched through the distinct
+    job titles, so no contact is paired with a request that its title does not fit.
+    """
+    newest = contacts.groupBy("contact_id").agg(F.max_by(F.struct(*contacts.columns), "updated_at").alias("c")).select("c.*")
+    newest = materialize(newest)
+    eligible = eligible_contacts(newest, companies, criteria).where("has_email OR has_mobile").select("contact_id", "job_title")
+    times = newest.select("contact_id", "updated_at")
+    people = materialize(directory(newest, companies).join(eligible.where("job_title IS NOT NULL"), "contact_id").join(times, "contact_id"))
+
+    reqs = materialize(normalized_requests(requests, criteria.radius_miles))
+    keyed = keyed_matches(reqs, people, centroids).select("request_id", "contact_id", "job_title", F.col("r_titles").alias("titles"))
+    keyed = with_best_title_score(materialize(keyed), "job_title", "titles").select("request_id", "contact_id", "title_score")
+
+    wanted = reqs.where(F.col("primary").isNull()).select("request_id", F.explode("r_titles").alias("title"))
+    pairs = people.select("job_title").distinct().crossJoin(wanted.select("title").distinct())
+    scored = score_pairs(pairs, "job_title", "title", "score").where(F.col("score") >= criteria.title_threshold)
+    by_title = wanted.join(scored, "title").groupBy("request_id", "job_title").agg(F.max("score").cast("int").alias("title_score"))
+    titled = by_title.join(people.select("contact_id", "job_title"), "job_title").select("request_id", "contact_id", "title_score")
+
+    made = requests.select("request_id", "requested_by", "submitted_at")
+    found = keyed.where(F.col("title_score") >= criteria.title_threshold).unionByName(titled).join(made, "request_id")
+    found = found.join(people.select("contact_id", "updated_at"), "contact_id").where("updated_at > submitted_at")
+    return found.select("request_id", "contact_id", "requested_by", "title_score", "updated_at")
+
+
 def request_summary_by_manager(tables, leads: DataFrame) -> DataFrame:
     """Requests made and answered per account manager."""
     r = tables.request_list.select("request_id", "requested_by")
@@ -337,6 +365,26 @@ SELECT request_id, contact_id, company_id, CAST(title_score AS INTEGER) AS title
 """
 
 
+def saved_search_alerts_sql() -> str:
+    from leadforge.functions.sqltext import scored_pairs_sql, split_sql
+    from leadforge.operators.search import ELIGIBLE_CONTACTS_SQL
+
+    return f"""
+WITH m AS ({request_matches_sql()}), el AS ({ELIGIBLE_CONTACTS_SQL}),
+u AS (SELECT DISTINCT contact_id, updated_at FROM contacts),
+rt AS (SELECT request_id, requested_by, submitted_at, unnest({split_sql('titles')}) AS title FROM request_list),
+cand AS (
+  SELECT rt.*, m.contact_id, el.job_title, u.updated_at
+  FROM m JOIN el USING (contact_id) JOIN u USING (contact_id) JOIN rt USING (request_id)
+  WHERE (coalesce(el.has_email, false) OR coalesce(el.has_mobile, false)) AND u.updated_at > rt.submitted_at
+),
+pairs AS (SELECT DISTINCT job_title AS a, title AS b FROM cand WHERE job_title IS NOT NULL),
+sc AS ({scored_pairs_sql("SELECT a, b FROM pairs")})
+SELECT request_id, contact_id, requested_by, CAST(max(score) AS INTEGER) AS title_score, updated_at
+FROM cand JOIN sc ON sc.a = cand.job_title AND sc.b = cand.title WHERE score >= 75 GROUP BY ALL
+"""
+
+
 def request_summary_by_manager_sql() -> str:
     return f"""
 WITH l AS (SELECT DISTINCT request_id FROM ({request_leads_sql()}))

@@ -45,7 +45,7 @@ from leadforge.sources.responses import (
     INTENT_PAGE_SIGNALS_SQL,
     SEARCH_PAGE_HITS_SQL,
 )
-from leadforge.plans.requests import request_leads_sql, request_matches_sql, request_summary_by_manager_sql
+from leadforge.plans.requests import request_leads_sql, request_matches_sql, request_summary_by_manager_sql, saved_search_alerts_sql
 from leadforge.plans.leads import (
     lead_file_export_sql,
     best_contacts_per_company_sql,
@@ -134,6 +134,7 @@ STATEMENTS: dict[str, str] = {
     "request_leads": request_leads_sql(),
     "request_stream_leads": request_leads_sql(),
     "request_summary_by_manager": request_summary_by_manager_sql(),
+    "saved_search_alerts": saved_search_alerts_sql(),
     "plan_checks": PLAN_CHECKS_SQL,
     "directory_refresh": DIRECTORY_REFRESH_SQL,
     "campaign_month_diff": repeated_leads_sql(),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from leadforge.operators.details import current_contact_details, current_details_table, detail_states
 from leadforge.params import DEFAULT, Criteria
-from leadforge.session import run_folder
+from leadforge.session import materialize, run_folder
 from leadforge.sources import responses as resp
 from leadforge.sources.tables import SCHEMAS, Tables, table_path
 from leadforge.sources.versioned import VersionedTable
@@ -301,6 +301,48 @@ def request_stream_leads(spark: SparkSession, base: str) -> DataFrame:
     return log.read(spark, "leads", schema).drop("batch_id")
 
 
+# -- saved searches ---------------------------------------------------------------------------
+
+
+def _first_matches(rows: DataFrame) -> DataFrame:
+    """One row per ``pair`` of a request and a contact: that of the contact's earliest version that matched."""
+    first = rows.groupBy("pair").agg(F.min(F.struct("updated_at", "title_score", "requested_by")).alias("m"))
+    return first.select("pair", "m.*")
+
+
+def run_saved_searches(
+    spark: SparkSession, base: str, out_root: str | None = None, criteria: Criteria = DEFAULT, files_per_trigger: int | None = None
+) -> tuple[VersionedTable, BatchLog]:
+    """Hold arriving contacts against all requests, and report each contact that comes to match one.
+
+    Returns the table of all matches so far and the log whose ``alerts`` hold each match once, in the batch
+    that found it first. A batch's alerts are written before the table takes the batch, so a stop between the two
+    repeats and loses none.
+    """
+    from leadforge.plans.requests import saved_search_matches
+
+    out = _folder(spark, out_root, "saved_searches")
+    schema = "pair struct<request_id: bigint, contact_id: bigint>, updated_at timestamp, title_score int, requested_by string"
+    table, log, tables = VersionedTable(spark, os.path.join(out, "matches"), "pair", schema, _first_matches), BatchLog(out), Tables(spark, base)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= table.version()[1]["applied"]:
+            return
+        found = saved_search_matches(tables.request_list, batch, tables.companies, tables.zip_centroids, criteria)
+        found = materialize(found.select(F.struct("request_id", "contact_id").alias("pair"), "updated_at", "title_score", "requested_by"))
+        log.write(found.join(table.read().select("pair"), "pair", "left_anti"), batch_id, "alerts")
+        table.update(found, batch_id)
+
+    _run(stream_table(spark, base, "contacts", files_per_trigger), out, "append", handle)
+    return table, log
+
+
+def saved_search_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Every match of a full run: one row per request and contact."""
+    matches = run_saved_searches(spark, base)[0].read()
+    return matches.select("pair.*", "requested_by", "title_score", "updated_at")
+
+
 # Plain-SQL statements of the final tables of full runs (DuckDB dialect, input tables as views).
 INTENT_ALERT_STREAM_SQL = """
 WITH s AS (
