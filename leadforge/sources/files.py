@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadforge.session import materialize
 from leadforge.sources.tables import SCHEMAS, read_table, table_path
 
 #: Options that keep values as they are: blanks at the ends, line breaks and quotes, which are doubled.
@@ -80,9 +81,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> bool:
 
     An empty ``df`` writes nothing, unless ``path`` holds an earlier delivery: that is replaced by a
     file with the header alone. ``single_file`` coalesces to one part file, meant for deliveries of
-    bounded size (a month's leads are capped by the budget).
+    bounded size (a month's leads are capped by the budget). The rows are computed before that, by many
+    tasks, so the one task that writes the file reads no more than them.
     """
-    flat = flat_for_csv(df)
+    flat = materialize(flat_for_csv(df)) if single_file else flat_for_csv(df)
     filled = not flat.isEmpty()
     if filled or _exists(df.sparkSession, path):
         out = flat.coalesce(1) if single_file else flat

@@ -7,6 +7,7 @@ import subprocess
 import sys
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadforge import jobs
@@ -29,6 +30,13 @@ def test_csv_keeps_blanks_quotes_and_line_breaks(spark, tmp_path):
     assert not files.write_csv(leads.limit(0), f"{tmp_path}/none") and not os.path.exists(f"{tmp_path}/none")
 
 
+def test_rows_of_a_single_csv_file_are_computed_by_many_tasks(spark, tmp_path):
+    rows = spark.range(0, 40, 1, 4).select("id", F.spark_partition_id().alias("task"))
+    files.write_csv(rows, f"{tmp_path}/rows")
+    (part,) = tmp_path.glob("rows/part-*.csv")
+    assert {line.split(",")[1] for line in part.read_text().splitlines()[1:]} == {"0", "1", "2", "3"}
+
+
 def test_an_odd_field_or_body_loses_nothing_else(spark):
     bodies = [
         '{"data":[{"id":"22","contactAccuracyScore":"n/a","company":null},{"id":5,"company":{"id":7,"name":"x"}}]}',
