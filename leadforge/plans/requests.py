@@ -3,7 +3,8 @@
 ``IS NULL OR =`` conditions on several optional fields would force a nested-loop join. Requests
 are therefore split by their most selective filled field (email, phone, name, company, ZIP,
 industry) and each group is an equi-join on that key; the other filled fields are residual
-filters. Only requests that fill nothing but titles have no key: for those, ``request_leads``
+filters. Matches may be far more than contacts and requests together, so no step shuffles or stores
+them: they are tested, and reduced to the best where only that is wanted, where they are found. Only requests that fill nothing but titles have no key: for those, ``request_leads``
 works on the job-title vocabulary (distinct titles) instead of on every contact.
 """
 
@@ -13,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadforge.functions.text import blank_to_null, name_key, split_list
-from leadforge.functions.zips import normalize_zip
+from leadforge.functions.zips import haversine_miles, normalize_zip
 from leadforge.operators.geo import zips_within
 from leadforge.operators.search import eligible_contacts
 from leadforge.operators.titles import score_pairs, with_best_title_score
 from leadforge.params import DEFAULT, Criteria
 from leadforge.plans.leads import unsuppressed
-from leadforge.session import materialize
+from leadforge.session import joinable, materialize
 
 KEYS = ["email", "phone", "name", "company", "zip", "industry"]
 
@@ -50,10 +51,11 @@ def normalized_requests(requests: DataFrame, default_radius: float = DEFAULT.rad
 
 
 def directory(contacts: DataFrame, companies: DataFrame) -> DataFrame:
-    """Distinct contacts with the comparison keys of their own and their company's fields."""
-    c = contacts.select(
-        "contact_id", "company_id", "email", "phone", "full_name", "person_zip"
-    ).dropDuplicates(["contact_id"])
+    """Distinct contacts with the comparison keys of their own and their company's fields.
+
+    Repeats are removed last, which deals the contacts of a very large company over all tasks.
+    """
+    c = contacts.select("contact_id", "company_id", "email", "phone", "full_name", "person_zip")
     comp = companies.select("company_id", "company_name", "industry_code", "hq_zip")
     return c.join(comp, "company_id", "left").select(
         "contact_id",
@@ -65,7 +67,7 @@ def directory(contacts: DataFrame, companies: DataFrame) -> DataFrame:
         F.lower(F.trim("industry_code")).alias("c_code"),
         normalize_zip("person_zip").alias("c_person_zip"),
         normalize_zip("hq_zip").alias("c_hq_zip"),
-    )
+    ).dropDuplicates(["contact_id"])
 
 
 def _residual(key: str) -> Column:
@@ -75,12 +77,16 @@ def _residual(key: str) -> Column:
     return F.col(f"r_{key}").isNull() | F.coalesce(F.col(f"r_{key}") == F.col(f"c_{key}"), F.lit(False))
 
 
-def _zip_ok(pairs: DataFrame, near: DataFrame) -> DataFrame:
-    """(request_id, contact_id) of pairs whose person or HQ ZIP is within the request radius."""
-    sides = pairs.select(
-        "request_id", "contact_id", F.explode(F.array("c_person_zip", "c_hq_zip")).alias("zip")
-    ).where(F.col("zip").isNotNull())
-    return sides.join(near, ["request_id", "zip"], "left_semi").select("request_id", "contact_id").distinct()
+def _located(df: DataFrame, centroids: DataFrame, zip_col: str, out: str) -> DataFrame:
+    """``df`` with the centroid of ``zip_col`` as ``out``, NULL if it has none."""
+    points = centroids.dropDuplicates(["zip"]).select(F.col("zip").alias(zip_col), F.struct("lat", "lon").alias(out))
+    return df.join(F.broadcast(points), zip_col, "left")
+
+
+def _in_radius(point: str) -> Column:
+    """Is the contact's ``point`` within the radius of the request's?"""
+    miles = haversine_miles(F.col("r_point.lat"), F.col("r_point.lon"), F.col(f"{point}.lat"), F.col(f"{point}.lon"))
+    return F.coalesce(miles <= F.col("r_radius"), F.lit(False))
 
 
 def _near(reqs: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -115,7 +121,7 @@ def request_keys(reqs: DataFrame, near: DataFrame) -> DataFrame:
 
 
 def people_keys(people: DataFrame) -> DataFrame:
-    """(contact_id, key_type, key) for every searchable field of a contact; NULLs are dropped."""
+    """``people`` with a row for each searchable field (key_type, key) that a contact fills in."""
     entries = [
         F.struct(F.lit("email").alias("key_type"), F.col("c_email").alias("key")),
         F.struct(F.lit("phone").alias("key_type"), F.col("c_phone").alias("key")),
@@ -125,11 +131,8 @@ def people_keys(people: DataFrame) -> DataFrame:
         F.struct(F.lit("zip").alias("key_type"), F.col("c_hq_zip").alias("key")),
         F.struct(F.lit("industry").alias("key_type"), F.col("c_code").alias("key")),
     ]
-    return (
-        people.select("contact_id", F.explode(F.array_distinct(F.array(*entries))).alias("k"))
-        .select("contact_id", "k.key_type", "k.key")
-        .where(F.col("key").isNotNull())
-    )
+    found = people.select("*", F.explode(F.array_distinct(F.array(*entries))).alias("k"))
+    return found.select(*people.columns, "k.key_type", "k.key").where(F.col("key").isNotNull())
 
 
 def keyed_matches(reqs: DataFrame, people: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -137,19 +140,20 @@ def keyed_matches(reqs: DataFrame, people: DataFrame, centroids: DataFrame) -> D
 
     One equi-join on (key_type, key) finds each request's candidates through its primary field
     (one scan of the directory for all request kinds); the request's other filled fields are
-    then applied as residual filters, the ZIP radius through a semi-join on nearby ZIPs.
+    then applied as residual filters, the ZIP radius as a distance. A contact whose two ZIPs are both
+    within the radius is kept where its own ZIP found it, so no step has to remove repeated pairs.
     """
-    near = _near(reqs, centroids)
-    found = request_keys(reqs, near).join(people_keys(people), ["key_type", "key"]).select(
-        "request_id", "contact_id"
-    ).distinct()
-    pairs = found.join(reqs.where(F.col("primary").isNotNull()), "request_id").join(people, "contact_id")
+    reqs = reqs.where(F.col("primary").isNotNull() & F.col("request_id").isNotNull())
+    keys = joinable(request_keys(reqs, _near(reqs.where(F.col("primary") == "zip"), centroids)))
+    people = _located(people.where(F.col("contact_id").isNotNull()), centroids, "c_person_zip", "person_point")
+    people = _located(people, centroids, "c_hq_zip", "hq_point")
+    pairs = people_keys(people).join(keys, ["key_type", "key"])
+    pairs = pairs.join(joinable(_located(reqs, centroids, "r_zip", "r_point")), "request_id")
     for key in ("email", "phone", "name", "company", "industry"):
         pairs = pairs.where(_residual(key))
-    zip_ok = _zip_ok(pairs.where(F.col("r_zip").isNotNull()), near)
-    no_zip = pairs.where(F.col("r_zip").isNull())
-    with_zip = pairs.where(F.col("r_zip").isNotNull()).join(zip_ok, ["request_id", "contact_id"], "left_semi")
-    return no_zip.unionByName(with_zip)
+    own, hq = _in_radius("person_point"), _in_radius("hq_point")
+    by_hq = (F.col("key_type") == "zip") & ~F.col("key").eqNullSafe(F.col("c_person_zip"))
+    return pairs.where(F.col("r_zip").isNull() | F.when(by_hq, hq & ~own).otherwise(own | hq))
 
 
 def request_matches(tables, criteria: Criteria = DEFAULT) -> DataFrame:
@@ -158,12 +162,12 @@ def request_matches(tables, criteria: Criteria = DEFAULT) -> DataFrame:
     A request that fills only titles pairs with every contact, so its share of the output is as
     large as the directory; that part is a broadcast of the (few) title-only requests.
     """
-    reqs = normalized_requests(tables.request_list, criteria.radius_miles)
+    reqs = materialize(normalized_requests(tables.request_list, criteria.radius_miles))
     people = directory(tables.contacts, tables.companies)
     keyed = keyed_matches(reqs, people, tables.zip_centroids).select("request_id", "contact_id", "company_id")
     open_reqs = reqs.where(F.col("primary").isNull()).select("request_id")
-    everyone = F.broadcast(open_reqs).crossJoin(people.select("contact_id", "company_id"))
-    return keyed.unionByName(everyone)
+    everyone = tables.contacts.select("contact_id", "company_id").dropDuplicates(["contact_id"])
+    return keyed.unionByName(F.broadcast(open_reqs).crossJoin(everyone).select("request_id", "contact_id", "company_id"))
 
 
 def lead_directory(tables, criteria: Criteria = DEFAULT) -> DataFrame:
@@ -186,7 +190,7 @@ def single_field_matches(reqs: DataFrame, people: DataFrame, centroids: DataFram
     """
     titled = people.where("job_title IS NOT NULL").select("contact_id", "company_id", "job_title", F.col("d_street").alias("street"), F.col("d_zip").alias("zip"))
     lowest = F.min(F.struct("contact_id", "company_id", "street", "zip")).alias("p")
-    rollup = people_keys(people).join(titled, "contact_id").groupBy("key_type", "key", "job_title").agg(lowest)
+    rollup = people_keys(people).select("contact_id", "key_type", "key").join(titled, "contact_id").groupBy("key_type", "key", "job_title").agg(lowest)
     found = request_keys(reqs, _near(reqs, centroids)).join(rollup, ["key_type", "key"]).groupBy("request_id", "job_title").agg(F.min("p").alias("p"))
     return found.join(reqs.select("request_id", F.col("r_titles").alias("titles")), "request_id").select("request_id", "p.*", "job_title", "titles")
 

@@ -1,8 +1,13 @@
 """Requests that fill one field are answered from a rollup, not from one row per contact."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from leadforge import session
 from leadforge.operators.titles import with_best_title_score
 from leadforge.plans import requests as plan
-from leadforge.sources.tables import Tables
+from leadforge.sources.tables import SCHEMAS, Tables
 
 
 def test_rollup_gives_the_leads_of_the_full_search(spark, small):
@@ -23,3 +28,40 @@ def test_rollup_gives_the_leads_of_the_full_search(spark, small):
 
     assert best(rollup) == best(pairs.withColumnRenamed("r_titles", "titles")) != {}
     assert rollup.groupBy("request_id", "job_title").count().where("count > 1").isEmpty()
+
+
+def crowd(spark, n):
+    """``n`` contacts of one company and ``n`` requests that all of them match, by company name and ZIP."""
+    def rows(table, base, key):
+        fields = dict.fromkeys(SCHEMAS[table].names) | base
+        return spark.createDataFrame([tuple((fields | {key: k}).values()) for k in range(n if table != "companies" else 1)], SCHEMAS[table])
+
+    day = dt.datetime(2022, 9, 1)
+    fit = {"department": "Operations", "country": "US", "management_level": "Manager", "accuracy": 90, "has_email": True}
+    contacts = rows("contacts", fit | {"company_id": 0, "job_title": "Plant Manager", "person_zip": "00002", "updated_at": day}, "contact_id")
+    companies = rows("companies", {"company_name": "Acme", "hq_zip": "00003", "revenue": 5_000_000}, "company_id")
+    asked = {"company_name": "acme", "zip": "00001", "radius": 10, "titles": "Plant Manager", "submitted_at": day}
+    zips = spark.createDataFrame([("00001", 40.0, -90.0), ("00002", 40.1, -90.0), ("00003", 40.0, -90.1)], "zip string, lat double, lon double")
+    return rows("request_list", asked, "request_id"), contacts, companies, zips
+
+
+def test_matches_are_not_shuffled(spark):
+    requests, contacts, companies, zips = crowd(spark, 30)
+    people = plan.materialize(plan.directory(contacts, companies))
+    by_zip = requests.withColumn("company_name", F.lit(None).cast("string"))
+    for asked in (requests, by_zip):
+        pairs = plan.keyed_matches(plan.materialize(plan.normalized_requests(asked)), people, zips).select("request_id", "contact_id")
+        assert pairs.count() == pairs.distinct().count() == 900
+        shuffles = pairs._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(request_id" not in shuffles and "hashpartitioning(contact_id" not in shuffles
+
+
+def test_a_zip_counts_by_either_side(spark):
+    requests, contacts, companies, zips = crowd(spark, 3)
+    sides = F.when(F.col("contact_id") == 0, "00002").when(F.col("contact_id") == 1, "00009")
+    people = plan.directory(contacts.withColumn("person_zip", sides), companies)
+    # The headquarters are 5.3 miles away, the first contact's own ZIP 6.9; the others' are unknown.
+    for radius, found in ((10, [0, 1, 2]), (6, [0, 1, 2]), (5, [])):
+        asked = requests.where("request_id = 0").withColumns({"radius": F.lit(radius), "company_name": F.lit(None).cast("string")})
+        pairs = plan.keyed_matches(plan.normalized_requests(asked), people, zips)
+        assert sorted(r.contact_id for r in pairs.collect()) == found
