@@ -60,6 +60,20 @@ def with_best_title_score(df: DataFrame, title_col: str, wanted_col: str, out: s
     )
 
 
+def fitting_titles(people: DataFrame, lists: DataFrame, threshold: int) -> DataFrame:
+    """The job titles of ``people`` that fit a list in ``lists`` (column ``titles``), with their ``title_score``.
+
+    The score is the highest against the list's titles, as in ``with_best_title_score``. Here it is known before
+    people are paired with lists, so pairs that don't fit need not be kept.
+    """
+    lists = lists.select("titles").distinct()
+    wanted = lists.select("titles", F.explode("titles").alias("title"))
+    held = people.where(F.col("job_title").isNotNull()).select("job_title").distinct()
+    pairs = held.crossJoin(F.broadcast(wanted.select("title").distinct()))
+    scored = score_pairs(pairs, "job_title", "title", "score").where(F.col("score") >= threshold)
+    return wanted.join(scored, "title").groupBy("titles", "job_title").agg(F.max("score").cast("int").alias("title_score"))
+
+
 # Plain-SQL statement (DuckDB dialect, input tables as views).
 TITLE_MATCH_SCORES_SQL = f"""
 WITH jt AS (SELECT DISTINCT job_title FROM contacts WHERE job_title IS NOT NULL),

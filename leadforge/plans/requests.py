@@ -17,7 +17,7 @@ from leadforge.functions.text import blank_to_null, name_key, split_list
 from leadforge.functions.zips import haversine_miles, normalize_zip
 from leadforge.operators.geo import zips_within
 from leadforge.operators.search import eligible_contacts
-from leadforge.operators.titles import score_pairs, with_best_title_score
+from leadforge.operators.titles import fitting_titles, score_pairs, with_best_title_score
 from leadforge.params import DEFAULT, Criteria
 from leadforge.plans.leads import unsuppressed
 from leadforge.session import joinable, materialize
@@ -188,11 +188,10 @@ def single_field_matches(reqs: DataFrame, people: DataFrame, centroids: DataFram
     Such a request may match a large share of the directory, but its lead depends on the title and the id only. So it
     joins a rollup of the directory by search key and job title instead of the contacts.
     """
-    titled = people.where("job_title IS NOT NULL").select("contact_id", "company_id", "job_title", F.col("d_street").alias("street"), F.col("d_zip").alias("zip"))
-    lowest = F.min(F.struct("contact_id", "company_id", "street", "zip")).alias("p")
-    rollup = people_keys(people).select("contact_id", "key_type", "key").join(titled, "contact_id").groupBy("key_type", "key", "job_title").agg(lowest)
-    found = request_keys(reqs, _near(reqs, centroids)).join(rollup, ["key_type", "key"]).groupBy("request_id", "job_title").agg(F.min("p").alias("p"))
-    return found.join(reqs.select("request_id", F.col("r_titles").alias("titles")), "request_id").select("request_id", "p.*", "job_title", "titles")
+    titled = people_keys(people.where("job_title IS NOT NULL"))
+    rollup = titled.groupBy("key_type", "key", "job_title").agg(F.min("contact_id").alias("contact_id"))
+    found = request_keys(reqs, _near(reqs, centroids)).join(rollup, ["key_type", "key"]).groupBy("request_id", "job_title").agg(F.min("contact_id").alias("contact_id"))
+    return found.join(reqs.select("request_id", F.col("r_titles").alias("titles")), "request_id")
 
 
 def request_leads(requests: DataFrame, people: DataFrame, centroids: DataFrame, criteria: Criteria = DEFAULT) -> DataFrame:
@@ -202,62 +201,23 @@ def request_leads(requests: DataFrame, people: DataFrame, centroids: DataFrame,
     """
     reqs = materialize(normalized_requests(requests, criteria.radius_miles))
     filled = sum(F.col(f"r_{k}").isNotNull().cast("int") for k in ("email", "phone", "name", "company", "zip", "codes"))
-    narrow = reqs.where(F.col("primary").isNull() | (filled > 1))
-    keyed = keyed_matches(narrow, people, centroids).select(
-        "request_id",
-        "contact_id",
-        "company_id",
-        "job_title",
-        F.col("d_street").alias("street"),
-        F.col("d_zip").alias("zip"),
-        F.col("r_titles").alias("titles"),
-    )
-    keyed = keyed.unionByName(single_field_matches(reqs.where(F.col("primary").isNotNull() & (filled == 1)), people, centroids))
-    keyed = with_best_title_score(materialize(keyed), "job_title", "titles").where(
-        F.col("title_score") >= criteria.title_threshold
-    )
+    fits = joinable(fitting_titles(people, reqs.select(F.col("r_titles").alias("titles")), criteria.title_threshold))
 
-    # Title-only requests: score the job-title vocabulary, not every contact.
+    columns = ["request_id", "contact_id", "job_title", "titles"]
+    keyed = keyed_matches(reqs.where(filled > 1), people, centroids).withColumnRenamed("r_titles", "titles").select(columns)
+    keyed = keyed.unionByName(single_field_matches(reqs.where(F.col("primary").isNotNull() & (filled == 1)), people, centroids).select(columns))
+    # Title-only requests: the lowest contact of each job title stands for all who have it.
+    by_title = people.groupBy("job_title").agg(F.min("contact_id").alias("contact_id"))
     open_reqs = reqs.where(F.col("primary").isNull()).select("request_id", F.col("r_titles").alias("titles"))
-    wanted = open_reqs.select(F.explode("titles").alias("title")).distinct()
-    by_title = people.groupBy("job_title").agg(F.min("contact_id").alias("contact_id")).where(
-        F.col("job_title").isNotNull()
-    )
-    vocab = by_title.select("job_title").crossJoin(F.broadcast(wanted))
-    scored = score_pairs(vocab, "job_title", "title", "score").where(F.col("score") >= criteria.title_threshold)
-    lists = open_reqs.select("titles").distinct()
-    per_list = (
-        lists.select("titles", F.explode("titles").alias("title"))
-        .join(scored, "title")
-        .groupBy("titles", "job_title")
-        .agg(F.max("score").alias("title_score"))
-        .join(by_title, "job_title")
-    )
-    best_per_list = per_list.groupBy("titles").agg(
-        F.min(F.struct((-F.col("title_score")).alias("neg"), "contact_id")).alias("b")
-    ).select("titles", (-F.col("b.neg")).alias("title_score"), F.col("b.contact_id").alias("contact_id"))
-    open_leads = (
-        open_reqs.join(best_per_list, "titles")
-        .join(people.select("contact_id", "company_id", F.col("d_street").alias("street"), F.col("d_zip").alias("zip")), "contact_id")
-        .select("request_id", "contact_id", "company_id", "title_score", "street", "zip")
-    )
-
-    # One pick per request: an aggregate of the best (score, id) struct combines map-side, so a
-    # request matching a huge share of the directory never lands whole in one task.
-    best = keyed.groupBy("request_id").agg(
-        F.min(F.struct((-F.col("title_score")).alias("neg"), "contact_id", "company_id", "street", "zip")).alias("b")
-    )
-    picked = best.select(
-        "request_id",
-        F.col("b.contact_id").alias("contact_id"),
-        F.col("b.company_id").alias("company_id"),
-        (-F.col("b.neg")).alias("title_score"),
-        F.col("b.street").alias("street"),
-        F.col("b.zip").alias("zip"),
-    )
-    return picked.unionByName(open_leads).select(
-        "request_id", "contact_id", "company_id", F.col("title_score").cast("int").alias("title_score"), "street", "zip"
-    )
+    open_matches = open_reqs.join(fits, "titles").join(by_title, "job_title").select("request_id", "title_score", "contact_id")
+
+    # The lowest id per request and score combines map-side in a small hash table, so a request
+    # matching a huge share of the directory never lands whole in one task.
+    matches = keyed.join(fits, ["titles", "job_title"]).select("request_id", "title_score", "contact_id").unionByName(open_matches)
+    lowest = matches.groupBy("request_id", "title_score").agg(F.min("contact_id").alias("contact_id"))
+    best = lowest.groupBy("request_id").agg(F.max_by(F.struct("contact_id", "title_score"), "title_score").alias("b")).select("request_id", "b.*")
+    chosen = people.select("contact_id", "company_id", F.col("d_street").alias("street"), F.col("d_zip").alias("zip"))
+    return best.join(chosen, "contact_id").select("request_id", "contact_id", "company_id", "title_score", "street", "zip")
 
 
 def saved_search_matches(requests: DataFrame, contacts: DataFrame, companies: DataFrame, centroids: DataFrame, criteria: Criteria = DEFAULT) -> DataFrame:

@@ -65,3 +65,26 @@ def test_a_zip_counts_by_either_side(spark):
         asked = requests.where("request_id = 0").withColumns({"radius": F.lit(radius), "company_name": F.lit(None).cast("string")})
         pairs = plan.keyed_matches(plan.normalized_requests(asked), people, zips)
         assert sorted(r.contact_id for r in pairs.collect()) == found
+
+
+def stored_rows(monkeypatch):
+    """The sizes of the tables that requests are answered through."""
+    sizes, write = [], session.materialize
+
+    def counted(df):
+        written = write(df)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(session, "materialize", counted)
+    monkeypatch.setattr(plan, "materialize", counted)
+    return sizes
+
+
+def test_leads_are_found_without_storing_all_matches(spark, monkeypatch):
+    requests, contacts, companies, zips = crowd(spark, 30)
+    people = plan.directory(contacts, companies).withColumns({"job_title": F.lit("Plant Manager"), "d_street": F.lit("1 Main St"), "d_zip": F.lit("00002")})
+    sizes = stored_rows(monkeypatch)
+    leads = plan.request_leads(requests, people, zips).collect()
+    assert sorted((r.request_id, r.contact_id, r.title_score, r.street) for r in leads) == [(k, 0, 100, "1 Main St") for k in range(30)]
+    assert max(sizes) <= 90
