@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from leadforge.functions.text import blank_to_null, name_key, split_list
 from leadforge.functions.zips import haversine_miles, normalize_zip
 from leadforge.operators.geo import zips_within
-from leadforge.operators.search import eligible_contacts
-from leadforge.operators.titles import fitting_titles, score_pairs, with_best_title_score
+from leadforge.operators.search import contact_criteria, eligible_contacts
+from leadforge.operators.titles import fitting_titles
 from leadforge.params import DEFAULT, Criteria
 from leadforge.plans.leads import unsuppressed
 from leadforge.session import joinable, materialize
@@ -226,26 +226,23 @@ def saved_search_matches(requests: DataFrame, contacts: DataFrame, companies: Da
     Of several versions of a contact, the newest counts. Requests that fill only titles are matched through the distinct
     job titles, so no contact is paired with a request that its title does not fit.
     """
-    newest = contacts.groupBy("contact_id").agg(F.max_by(F.struct(*contacts.columns), "updated_at").alias("c")).select("c.*")
-    newest = materialize(newest)
+    # Only the versions that meet the search criteria need their fields; the others just outdate earlier ones.
+    fields = F.when(contact_criteria(criteria), F.struct(*contacts.columns))
+    newest = contacts.groupBy("contact_id").agg(F.max_by(F.struct(fields.alias("c")), "updated_at").alias("v"))
+    newest = materialize(newest.where("v.c IS NOT NULL").select("v.c.*"))
     eligible = eligible_contacts(newest, companies, criteria).where("has_email OR has_mobile").select("contact_id", "job_title")
     times = newest.select("contact_id", "updated_at")
     people = materialize(directory(newest, companies).join(eligible.where("job_title IS NOT NULL"), "contact_id").join(times, "contact_id"))
 
-    reqs = materialize(normalized_requests(requests, criteria.radius_miles))
-    keyed = keyed_matches(reqs, people, centroids).select("request_id", "contact_id", "job_title", F.col("r_titles").alias("titles"))
-    keyed = with_best_title_score(materialize(keyed), "job_title", "titles").select("request_id", "contact_id", "title_score")
-
-    wanted = reqs.where(F.col("primary").isNull()).select("request_id", F.explode("r_titles").alias("title"))
-    pairs = people.select("job_title").distinct().crossJoin(wanted.select("title").distinct())
-    scored = score_pairs(pairs, "job_title", "title", "score").where(F.col("score") >= criteria.title_threshold)
-    by_title = wanted.join(scored, "title").groupBy("request_id", "job_title").agg(F.max("score").cast("int").alias("title_score"))
-    titled = by_title.join(people.select("contact_id", "job_title"), "job_title").select("request_id", "contact_id", "title_score")
-
     made = requests.select("request_id", "requested_by", "submitted_at")
-    found = keyed.where(F.col("title_score") >= criteria.title_threshold).unionByName(titled).join(made, "request_id")
-    found = found.join(people.select("contact_id", "updated_at"), "contact_id").where("updated_at > submitted_at")
-    return found.select("request_id", "contact_id", "requested_by", "title_score", "updated_at")
+    reqs = materialize(normalized_requests(requests, criteria.radius_miles).join(made, "request_id"))
+    fits = joinable(fitting_titles(people, reqs.select(F.col("r_titles").alias("titles")), criteria.title_threshold))
+    columns = ["request_id", "contact_id", "requested_by", "title_score", "updated_at"]
+    later = F.col("updated_at") > F.col("submitted_at")
+    keyed = keyed_matches(reqs, people, centroids).where(later).withColumnRenamed("r_titles", "titles").join(fits, ["titles", "job_title"])
+    open_reqs = reqs.where(F.col("primary").isNull()).withColumnRenamed("r_titles", "titles").join(fits, "titles")
+    titled = people.join(joinable(open_reqs.select("request_id", "requested_by", "submitted_at", "job_title", "title_score")), "job_title").where(later)
+    return keyed.select(columns).unionByName(titled.select(columns))
 
 
 def request_summary_by_manager(tables, leads: DataFrame) -> DataFrame:

@@ -88,3 +88,12 @@ def test_leads_are_found_without_storing_all_matches(spark, monkeypatch):
     leads = plan.request_leads(requests, people, zips).collect()
     assert sorted((r.request_id, r.contact_id, r.title_score, r.street) for r in leads) == [(k, 0, 100, "1 Main St") for k in range(30)]
     assert max(sizes) <= 90
+
+
+def test_saved_searches_store_no_match_that_is_not_reported(spark, monkeypatch):
+    requests, contacts, companies, zips = crowd(spark, 30)
+    later = F.when(F.col("contact_id") == 7, F.col("updated_at") + F.expr("interval 1 day")).otherwise(F.col("updated_at"))
+    sizes = stored_rows(monkeypatch)
+    found = plan.saved_search_matches(requests, contacts.withColumn("updated_at", later), companies, zips).collect()
+    assert sorted((r.request_id, r.contact_id, r.title_score) for r in found) == [(k, 7, 100) for k in range(30)]
+    assert max(sizes) <= 90
