@@ -179,7 +179,8 @@ def lead_directory(tables, criteria: Criteria = DEFAULT) -> DataFrame:
     eligible = materialize(eligible.where("has_email OR has_mobile").select("contact_id", "job_title"))
     addresses = unsuppressed(tables, criteria, eligible)
     addresses = addresses.select("contact_id", F.col("street").alias("d_street"), F.col("zip").alias("d_zip"))
-    return materialize(directory(tables.contacts, tables.companies).join(eligible.join(addresses, "contact_id"), "contact_id"))
+    people = directory(tables.contacts.where(contact_criteria(criteria)), tables.companies)
+    return materialize(people.join(eligible.join(addresses, "contact_id"), "contact_id"))
 
 
 def single_field_matches(reqs: DataFrame, people: DataFrame, centroids: DataFrame) -> DataFrame:
