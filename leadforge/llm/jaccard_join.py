@@ -33,6 +33,8 @@ _LOWER = bytes(32 if 9 <= b <= 13 else b for b in range(256)).lower()
 _BYTE_VALUES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
 #: The table of counts has between these numbers of cells (as powers of two), and is handled in slices.
 CELL_BITS, SLICE = (20, 26), 1 << 16
+#: Tables of counts of a slice that are left after a first round of adding up; each is shuffled once more.
+COUNT_PARTS = 8
 BITMAP_BITS = 1024
 #: Documents of a shared shingle that are compared in one piece; more are compared block by block.
 BLOCK_DOCUMENTS = 4096
@@ -97,7 +99,7 @@ def _frequency_classes(texts: DataFrame, words: int) -> np.ndarray:
         return pd.DataFrame({"slice": [key[0]], "cells": [zstandard.compress(total.tobytes())]})
 
     schema = "slice long, cells binary"
-    counted = texts.select("text").mapInPandas(count, schema).withColumn("part", F.spark_partition_id() % 256)
+    counted = texts.select("text").mapInPandas(count, schema).withColumn("part", F.spark_partition_id() % COUNT_PARTS)
     counted = counted.groupBy("slice", "part").applyInPandas(add, schema).groupBy("slice").applyInPandas(add, schema)
     classes = np.zeros(1 << bits, np.uint8)
     for row in counted.toLocalIterator():
@@ -153,14 +155,15 @@ def _sets(texts: DataFrame, keys: DataFrame, words: int) -> DataFrame:
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, text in batch.drop_duplicates("key").itertuples(index=False):
+            for key, text in batch.itertuples(index=False):
                 shingles = shingle_set(text, words)
                 cells = np.bincount((shingles % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS)
                 rows.append((key, len(shingles), shingles.view(np.int64), np.packbits(cells & 1).tobytes()))
             yield pd.DataFrame(rows, columns=["key", "n", "shingles", "bitmap"])
 
-    chosen = texts.join(_small(keys), "key", "left_semi").select("key", "text")
-    return materialize(chosen.mapInPandas(build, "key long, n long, shingles array<long>, bitmap binary").dropDuplicates(["key"]))
+    # Copies are removed from the texts, which take less room in a shuffle than their sets.
+    chosen = texts.join(_small(keys), "key", "left_semi").select("key", "text").dropDuplicates(["key"])
+    return materialize(chosen.mapInPandas(build, "key long, n long, shingles array<long>, bitmap binary"))
 
 
 def possible_pairs(
