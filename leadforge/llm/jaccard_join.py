@@ -109,7 +109,10 @@ def _frequency_classes(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _prefixes(texts: DataFrame, classes: np.ndarray, percent: int, words: int) -> DataFrame:
-    """``doc_id``, ``key``, ``n`` (size of the set), ``prefix`` and ``grp``, the hash of prefix and size."""
+    """``doc_id``, ``key``, ``n`` (size of the set), ``prefix``, ``grp`` (the hash of prefix and size) and ``bitmap``.
+
+    The bitmap says for each cell whether an odd number of shingles falls there.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(classes)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,10 +125,12 @@ def _prefixes(texts: DataFrame, classes: np.ndarray, percent: int, words: int) -
                 ordered = classes[shingles >> shift].astype(np.uint64) << np.uint64(58) | shingles >> np.uint64(6)
                 length = len(ordered) + (-len(ordered) * percent // 100) + 1 if len(ordered) else 0
                 prefix = np.sort(ordered)[:length]
-                rows.append((doc_id, key, len(ordered), prefix.view(np.int64), xxhash.xxh64_intdigest(prefix.tobytes(), len(ordered)) >> 1))
-            yield pd.DataFrame(rows, columns=["doc_id", "key", "n", "prefix", "grp"]).astype({"doc_id": "Int64"})
+                grp = xxhash.xxh64_intdigest(prefix.tobytes(), len(ordered)) >> 1
+                cells = np.bincount((shingles % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS)
+                rows.append((doc_id, key, len(ordered), prefix.view(np.int64), grp, np.packbits(cells & 1).tobytes()))
+            yield pd.DataFrame(rows, columns=["doc_id", "key", "n", "prefix", "grp", "bitmap"]).astype({"doc_id": "Int64"})
 
-    return texts.mapInPandas(find, "doc_id long, key long, n long, prefix array<long>, grp long")
+    return texts.mapInPandas(find, "doc_id long, key long, n long, prefix array<long>, grp long, bitmap binary")
 
 
 def _small(table: DataFrame) -> DataFrame:
@@ -149,21 +154,26 @@ def _shared_lists(found: DataFrame) -> DataFrame:
     return materialize(lists.join(_small(kept.select("token", "size")), "token"))
 
 
-def _sets(texts: DataFrame, keys: DataFrame, words: int) -> DataFrame:
-    """``key``, ``n``, ``shingles`` and ``bitmap`` (for each cell, whether an odd number of shingles falls there)."""
+def _sets(texts: DataFrame, pairs: DataFrame, built: DataFrame | None, words: int) -> DataFrame:
+    """``key`` and ``shingles`` of each text in ``pairs``, besides the sets that are ``built`` already.
+
+    Sets take more room than texts, so only texts that may be similar to another get theirs.
+    """
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key, text in batch.itertuples(index=False):
-                shingles = shingle_set(text, words)
-                cells = np.bincount((shingles % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS)
-                rows.append((key, len(shingles), shingles.view(np.int64), np.packbits(cells & 1).tobytes()))
-            yield pd.DataFrame(rows, columns=["key", "n", "shingles", "bitmap"])
+                rows.append((key, shingle_set(text, words).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["key", "shingles"])
 
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    if built is not None:
+        keys = keys.join(built.select("key"), "key", "left_anti")
     # Copies are removed from the texts, which take less room in a shuffle than their sets.
     chosen = texts.join(_small(keys), "key", "left_semi").select("key", "text").dropDuplicates(["key"])
-    return materialize(chosen.mapInPandas(build, "key long, n long, shingles array<long>, bitmap binary"))
+    sets = materialize(chosen.mapInPandas(build, "key long, shingles array<long>"))
+    return sets if built is None else built.unionByName(sets)
 
 
 def possible_pairs(
@@ -196,10 +206,11 @@ def possible_pairs(
             yield some[a], b
 
 
-def _members(lists: DataFrame, sets: DataFrame) -> DataFrame:
+def _members(lists: DataFrame, found: DataFrame) -> DataFrame:
     """The texts of each list with what is needed to compare them, dealt into blocks ``i`` and ``j`` of bounded size."""
+    listed = found.join(_small(lists.select("key").distinct()), "key", "left_semi").select("key", "n", "bitmap").dropDuplicates(["key"])
     rows = lists.withColumn("blocks", F.ceil(F.col("size") / BLOCK_DOCUMENTS)).withColumn("block", F.expr("pmod(xxhash64(key), blocks)"))
-    rows = rows.withColumn("with", F.explode(F.expr("sequence(0L, blocks - 1)"))).join(sets.select("key", "n", "bitmap"), "key")
+    rows = rows.withColumn("with", F.explode(F.expr("sequence(0L, blocks - 1)"))).join(listed, "key")
     return materialize(rows.select("token", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "key", "grp", "n", "bitmap"))
 
 
@@ -254,11 +265,11 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Dat
     content = F.col("text").cast("string")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(content).alias("key"), content.cast("binary").alias("text"))
     found = materialize(_prefixes(texts, _frequency_classes(texts, words), percent, words))
-    lists = _shared_lists(found)
-    sets = _sets(texts, lists.select("key").distinct(), words)
-    members, links, component = _members(lists, sets), None, None
+    members, sets, links, component = _members(_shared_lists(found), found), None, None, None
     for nearest in (True, False):
-        new = _verified(_candidates(members, component, percent, nearest), sets, percent)
+        pairs = _candidates(members, component, percent, nearest)
+        sets = _sets(texts, pairs, sets, words)
+        new = _verified(pairs, sets, percent)
         links = materialize(new if links is None else links.unionByName(new))
         component = materialize(components(links))
     grouped = found.select("doc_id", "n", "key").join(component.withColumnRenamed("node", "key"), "key", "left")

@@ -47,5 +47,22 @@ def test_equals_brute_force(documents, prose, odd, monkeypatch, block):
     assert all(r.component_id is None for r in found if r.doc_id is None)
 
 
+def test_only_texts_that_may_be_similar_get_sets(documents, prose, monkeypatch):
+    sizes, write = [], jaccard_join.materialize
+
+    def counted(df):
+        written = write(df)
+        sizes.extend([written.count()] if "shingles" in written.columns else [])
+        return written
+
+    monkeypatch.setattr(jaccard_join, "materialize", counted)
+    passage = prose(99, 12)
+    rows = [(k, passage + " " + prose(300 + k, 100)) for k in range(40)]  # all share a passage, none is similar
+    rows += [(100, prose(1, 200)), (101, edited(prose(1, 200), 2, 5))]
+    found = jaccard_join.similar_documents(documents(rows)).collect()
+    assert sorted(tuple(r) for r in found) == plain_components(rows)
+    assert 2 <= sum(sizes) < 10
+
+
 def test_empty_table(documents):
     assert jaccard_join.similar_documents(documents([])).collect() == []
