@@ -179,8 +179,10 @@ def lead_directory(tables, criteria: Criteria = DEFAULT) -> DataFrame:
     eligible = materialize(eligible.where("has_email OR has_mobile").select("contact_id", "job_title"))
     addresses = unsuppressed(tables, criteria, eligible)
     addresses = addresses.select("contact_id", F.col("street").alias("d_street"), F.col("zip").alias("d_zip"))
-    people = directory(tables.contacts.where(contact_criteria(criteria)), tables.companies)
-    return materialize(people.join(eligible.join(addresses, "contact_id"), "contact_id"))
+    found = joinable(eligible.join(addresses, "contact_id"))
+    # Few contacts are left now. Only they need the fields that requests search.
+    contacts = tables.contacts.where(contact_criteria(criteria)).join(found.select("contact_id"), "contact_id", "left_semi")
+    return materialize(directory(contacts, tables.companies).join(found, "contact_id"))
 
 
 def single_field_matches(reqs: DataFrame, people: DataFrame, centroids: DataFrame) -> DataFrame:

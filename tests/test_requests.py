@@ -67,6 +67,18 @@ def test_a_zip_counts_by_either_side(spark):
         assert sorted(r.contact_id for r in pairs.collect()) == found
 
 
+def test_only_possible_leads_get_their_search_fields(spark, small, monkeypatch):
+    given, build = [], plan.directory
+
+    def seen(contacts, companies):
+        given.append({r.contact_id for r in contacts.select("contact_id").collect()})
+        return build(contacts, companies)
+
+    monkeypatch.setattr(plan, "directory", seen)
+    people = plan.lead_directory(Tables(spark, small))
+    assert given == [{r.contact_id for r in people.collect()}] != [set()]
+
+
 def stored_rows(monkeypatch):
     """The sizes of the tables that requests are answered through."""
     sizes, write = [], session.materialize
